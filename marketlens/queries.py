@@ -307,3 +307,43 @@ def approx_category_median_price(spark: SparkSession, data_dir: str) -> DataFram
         s.order_items.dropDuplicates(), enrich.translated_products(s.products,
                                                                     s.category_translation))
 
+
+
+# Streams: each keeps its checkpoint and sink in a folder per input and per
+# state layout version, so a rerun resumes from where the last run stopped.
+STREAM_STATE_VERSION = "v1"
+
+
+def _stream_folders(spark: SparkSession, name: str, data_dir: str) -> tuple[str, str]:
+    base = job_folder(spark, name, STREAM_STATE_VERSION, path_token(data_dir))
+    return f"{base}/checkpoint", f"{base}/sink"
+
+
+def streaming_item_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    from marketlens.streaming import queries as sq
+
+    ck, sink = _stream_folders(spark, "streaming_item_dedup", data_dir)
+    return sq.run_item_dedup(spark, tables.table_path(data_dir, "order_items"), ck, sink)
+
+
+def streaming_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    from marketlens.streaming import queries as sq
+
+    ck, sink = _stream_folders(spark, "streaming_daily_revenue", data_dir)
+    orders = _table(spark, data_dir, "shop_orders")
+    return sq.run_daily_revenue(spark, tables.table_path(data_dir, "order_items"), orders, ck,
+                                sink)
+
+
+def streaming_review_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    from marketlens.streaming import queries as sq
+
+    ck, sink = _stream_folders(spark, "streaming_review_scores", data_dir)
+    return sq.run_review_scores(spark, tables.table_path(data_dir, "order_reviews"), ck, sink)
+
+
+def streaming_payment_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    from marketlens.streaming import queries as sq
+
+    ck, sink = _stream_folders(spark, "streaming_payment_totals", data_dir)
+    return sq.run_payment_totals(spark, tables.table_path(data_dir, "order_payments"), ck, sink)

@@ -52,8 +52,7 @@ def checkpoint_root(spark: SparkSession) -> str:
             "executor can reach before running jobs that store state")
     root = tempfile.mkdtemp(prefix="marketlens-ckpt-")
     spark.sparkContext.setCheckpointDir(root)
-    spark.conf.set("spark.checkpoint.dir", root)
-    return root
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def job_folder(spark: SparkSession, name: str, *parts: str) -> str:
