@@ -347,3 +347,27 @@ def streaming_payment_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ck, sink = _stream_folders(spark, "streaming_payment_totals", data_dir)
     return sq.run_payment_totals(spark, tables.table_path(data_dir, "order_payments"), ck, sink)
+
+
+# Models
+
+def customer_segments_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
+    from marketlens.operators import models
+
+    return models.customer_segments(analytics.customer_rfm(_plan(spark, data_dir).fact))
+
+
+def low_review_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    from marketlens.operators import models
+
+    s = tables.load_sources(spark, data_dir)
+    feats = models.review_order_features(s.shop_orders, s.order_items, s.order_payments,
+                                         s.order_reviews)
+    model, train, test = models.train_low_review_model(feats)
+    return models.score_low_review(model, train.unionByName(test))
+
+
+def monthly_revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    from marketlens.operators import models
+
+    return models.monthly_revenue_forecast(reports.monthly_trend(_plan(spark, data_dir).fact))

@@ -25,8 +25,13 @@ def available() -> list[str]:
 
 def reference_sql(name: str) -> str:
     """Complete DuckDB SQL for query ``name``."""
+    return with_sales_stages(_read(f"{name}.sql"))
+
+
+def with_sales_stages(body: str) -> str:
+    """Prepend the named sales stages to a final SELECT (or WITH) body."""
     stages = _read("sales_stages.sql").strip()
-    body = _read(f"{name}.sql").strip()
+    body = body.strip()
     if body.upper().startswith("WITH "):
         return f"WITH {stages},\n{body[5:]}"
     return f"WITH {stages}\n{body}"
