@@ -79,11 +79,6 @@ def price_segment(price: str | Column) -> Column:
     return expr.when(c > F.lit(PRICE_EDGES[-1]), F.lit(PRICE_SEGMENTS[-1]))
 
 
-def price_segment_ordinal(segment: str | Column) -> Column:
-    """Bin order of a price segment label (Budget 0 ... Luxury 3)."""
-    return map_labels(segment, [(str(i), (s,)) for i, s in enumerate(PRICE_SEGMENTS)]).cast("int")
-
-
 def delivery_category(days: str | Column) -> Column:
     """Delivery speed class of whole delivery days."""
     return bucketize(days, [("<=", 7, "Fast"), ("<=", 14, "Normal"), ("<=", 21, "Slow")],

@@ -43,21 +43,22 @@ def exact_median(df: DataFrame, value: str | Column, name: str = "median",
 
 
 def most_frequent(df: DataFrame, value: str | Column, name: str,
-                  group_by: Sequence[str] = (), order_key: Column | None = None) -> DataFrame:
+                  group_by: Sequence[str] = (), labels: Sequence[str] | None = None) -> DataFrame:
     """Most frequent non-NULL value per group; ties go to the smallest.
 
-    The smallest is by ``order_key`` when given (for example a bin ordinal),
-    else by the value itself, strings in code-point order. Values are counted
-    per (group, value) with a partial aggregate, then the best count per group
-    is taken with ``max_by`` over a struct, so no group is collected whole.
+    Strings compare in code-point order. With ``labels`` the values are ranked
+    by their position in that list instead (for ordered categories, so the
+    lower bin wins a tie). Spark's ``mode`` keeps a map of distinct values per
+    group and merges the partial maps, so its size is bounded by the number of
+    distinct values of a group (payment types, categories, bins), not rows.
     """
     v = F.col(value) if isinstance(value, str) else value
-    key = order_key if order_key is not None else v
-    counted = (df.select(*group_by, v.alias("_v"), key.alias("_k"))
-               .where(F.col("_v").isNotNull())
-               .groupBy(*group_by, "_v", "_k").agg(F.count(F.lit(1)).alias("_n")))
-    # The smallest (-count, key) is the highest count with the smallest key.
-    best = F.min_by(F.col("_v"), F.struct((-F.col("_n")).alias("n"), F.col("_k").alias("k")))
+    if labels is None:
+        best = F.mode(v, deterministic=True)
+    else:
+        ordinal = F.array_position(F.array(*[F.lit(x) for x in labels]), v)
+        pick = F.mode(F.when(ordinal > 0, ordinal), deterministic=True)
+        best = F.element_at(F.array(*[F.lit(x) for x in labels]), pick.cast("int"))
     if group_by:
-        return counted.groupBy(*group_by).agg(best.alias(name))
-    return counted.agg(best.alias(name))
+        return df.groupBy(*group_by).agg(best.alias(name))
+    return df.agg(best.alias(name))

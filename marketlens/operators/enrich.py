@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.config import DEFAULT_CONFIG, CleaningConfig
-from marketlens.functions.stats import most_frequent
 from marketlens.sources.schemas import ITEM_COLUMNS
 
 PRODUCT_COLUMNS = ("product_category_name_english", "product_weight_g", "product_length_cm",
@@ -80,17 +79,16 @@ def payment_summary(payments: DataFrame, default_type: str = "credit_card") -> D
     """Per order: total value (0.00 when all are NULL), most instalments, and
     the most frequent type (ties to the smallest, ``default_type`` when none).
 
-    Rows are taken as stored, so an exact repeat counts twice. The sums are a
-    partial aggregate per task; the type mode counts (order, type) pairs first.
+    Rows are taken as stored, so an exact repeat counts twice. One grouped
+    aggregate with a partial (map-side) step; the type mode keeps a small map
+    of payment types per order.
     """
     p = payments.where(F.col("order_id").isNotNull())
-    totals = p.groupBy("order_id").agg(
+    mode = F.mode("payment_type", deterministic=True)
+    return p.groupBy("order_id").agg(
         F.coalesce(F.sum("payment_value"), F.lit(0).cast("decimal(28,2)")).alias("payment_value"),
-        F.max("payment_installments").alias("payment_installments"))
-    modes = most_frequent(p, "payment_type", "_mode", group_by=["order_id"])
-    return (totals.join(modes, "order_id", "left")
-            .select("order_id", "payment_value", "payment_installments",
-                    F.coalesce(F.col("_mode"), F.lit(default_type)).alias("payment_type")))
+        F.max("payment_installments").alias("payment_installments"),
+        F.coalesce(mode, F.lit(default_type)).alias("payment_type"))
 
 
 def build_sales_fact(items: DataFrame, products: DataFrame, orders: DataFrame, buyers: DataFrame,
@@ -107,11 +105,16 @@ def build_sales_fact(items: DataFrame, products: DataFrame, orders: DataFrame, b
     ns = config.null_safe_joins
     chosen = filter_categories(translate_categories(products, translation, ns), config.categories)
     product_side = chosen.select("product_id", *PRODUCT_COLUMNS)
+    # Buyers join the order rows (before items multiply them), so every join on
+    # the item side after the product lookup is keyed by order_id: the item rows
+    # are shuffled by order_id once, and the full-row de-duplication downstream
+    # reuses that partitioning instead of shuffling again.
+    order_side = key_join(orders.select("order_id", *ORDER_COLUMNS),
+                          buyers.select("customer_id", *BUYER_COLUMNS), "customer_id", "left", ns)
     fact = key_join(items.select(*ITEM_COLUMNS), product_side, "product_id", "inner", ns)
-    fact = key_join(fact, orders.select("order_id", *ORDER_COLUMNS), "order_id", "left", ns)
+    fact = key_join(fact, order_side, "order_id", "left", ns)
     fact = key_join(fact, reviews.select("order_id", *REVIEW_COLUMNS), "order_id", "left", ns)
     fact = key_join(fact, payment_summary(payments, config.payment_type_default),
                     "order_id", "left", ns)
-    fact = key_join(fact, buyers.select("customer_id", *BUYER_COLUMNS), "customer_id", "left", ns)
     return fact.select(*FACT_COLUMNS)
 

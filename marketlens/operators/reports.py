@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.functions import formatting as fmt
-from marketlens.functions.labels import price_segment_ordinal
+from marketlens.functions.labels import PRICE_SEGMENTS
 from marketlens.functions.stats import most_frequent
 
 CATEGORY = "product_category_name_english"
@@ -61,8 +61,7 @@ def most_common_values(fact: DataFrame) -> DataFrame:
     """Most frequent category (ties to the smallest name) and price segment
     (ties to the lower bin)."""
     cat = most_frequent(fact, CATEGORY, "category")
-    seg = most_frequent(fact, "price_segment", "price_segment",
-                        order_key=price_segment_ordinal("price_segment"))
+    seg = most_frequent(fact, "price_segment", "price_segment", labels=PRICE_SEGMENTS)
     return cat.crossJoin(seg)
 
 

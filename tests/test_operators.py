@@ -43,7 +43,7 @@ def test_most_frequent_breaks_ties_to_smallest(spark):
     df = spark.createDataFrame([(1, "voucher"), (1, "boleto"), (2, None), (3, "b"), (3, "a"),
                                 (3, "b")], "k int, v string")
     got = {r.k: r.m for r in most_frequent(df, "v", "m", ["k"]).collect()}
-    assert got == {1: "boleto", 3: "b"}
+    assert got == {1: "boleto", 2: None, 3: "b"}
 
 
 def test_payment_summary_rules(spark):
