@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -62,3 +62,23 @@ def most_frequent(df: DataFrame, value: str | Column, name: str,
     if group_by:
         return df.groupBy(*group_by).agg(best.alias(name))
     return df.agg(best.alias(name))
+
+
+def top_k_per_group(df: DataFrame, group_by: Sequence[str], order: Sequence[Column], k: int,
+                    rank_name: str = "rank", split_on: str | None = None,
+                    splits: int = 64) -> DataFrame:
+    """The first ``k`` rows of each group under ``order``, numbered 1..k.
+
+    A group can be very large (one category holding most products), so the
+    ranking runs in two phases: rows are first ranked within
+    (group, hash bucket of ``split_on``) and only each bucket's first ``k``
+    survive; the final ranking then sees at most ``splits * k`` rows per
+    group. ``order`` must be a total order for the result to be unique.
+    """
+    if split_on is not None:
+        salt = F.pmod(F.xxhash64(F.col(split_on)), F.lit(splits))
+        w1 = Window.partitionBy(*group_by, salt).orderBy(*order)
+        df = df.withColumn("_r1", F.row_number().over(w1)).where(F.col("_r1") <= k).drop("_r1")
+    w = Window.partitionBy(*group_by).orderBy(*order)
+    return (df.withColumn(rank_name, F.row_number().over(w).cast("int"))
+            .where(F.col(rank_name) <= k))

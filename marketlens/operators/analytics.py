@@ -3,8 +3,9 @@
 Grouped figures use partial aggregation before the shuffle. Rankings (top
 products per category, top sellers) aggregate first, so the window sees one
 row per (category, product) or per seller, never raw rows; the per-category
-window holds that category's products, and the seller ranking keeps the
-top rows of each partition before the final global ranking.
+ranking is split by a hash of the product so no task ranks a whole large
+category, and the seller ranking keeps the top rows of each partition before
+the final global ranking.
 Month-over-month and running figures work on the monthly table, which is
 bounded by the calendar (one row per month).
 """
@@ -14,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlens.functions.stats import exact_percentiles
+from marketlens.functions.stats import exact_percentiles, top_k_per_group
 from marketlens.operators.reports import CATEGORY, mean, total_of
 
 
@@ -95,9 +96,9 @@ def top_products_by_category(fact: DataFrame, k: int = 10) -> DataFrame:
     per = (fact.where(F.col(CATEGORY).isNotNull())
            .groupBy(F.col(CATEGORY).alias("category"), "product_id")
            .agg(total_of("revenue").alias("revenue"), F.count(F.lit(1)).alias("rows")))
-    w = Window.partitionBy("category").orderBy(F.desc("revenue"), F.asc("product_id"))
-    return (per.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-            .select("category", F.col("rank").cast("int"), "product_id", "revenue", "rows"))
+    ranked = top_k_per_group(per, ["category"], [F.desc("revenue"), F.asc("product_id")], k,
+                             split_on="product_id")
+    return ranked.select("category", "rank", "product_id", "revenue", "rows")
 
 
 def top_sellers(fact: DataFrame, k: int = 20) -> DataFrame:

@@ -249,17 +249,29 @@ def duplicate_key_audit(tables: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
+def dedupe_within(df: DataFrame, key: str) -> DataFrame:
+    """Full-row de-duplication of a table partitioned by one of its columns.
+
+    Equal rows share every column, so partitioning by ``key`` puts them in
+    one task; the de-duplication and any later grouping or join by ``key``
+    then need no further shuffle.
+    """
+    return df.repartition(key).dropDuplicates()
+
+
 def payment_reconciliation(items: DataFrame, payments: DataFrame) -> DataFrame:
     """Orders whose paid total differs from their items' price plus freight.
 
     Both sides are de-duplicated and reduced to one row per order before the
-    join, so the join is one-to-one on ``order_id``.
+    join, so the join is one-to-one on ``order_id``. Each side is partitioned
+    by ``order_id`` once: the full-row de-duplication, the per-order sum and
+    the join all reuse that partitioning.
     """
     zero = F.lit(0).cast("decimal(18,2)")
-    item_tot = (items.dropDuplicates().groupBy("order_id").agg(
+    item_tot = (dedupe_within(items, "order_id").groupBy("order_id").agg(
         F.sum(F.coalesce(F.col("price"), zero) + F.coalesce(F.col("freight_value"), zero))
         .alias("items_total")))
-    paid = (payments.dropDuplicates().groupBy("order_id")
+    paid = (dedupe_within(payments, "order_id").groupBy("order_id")
             .agg(F.coalesce(F.sum("payment_value"), F.lit(0).cast("decimal(28,2)"))
                  .alias("paid_total")))
     both = item_tot.join(paid, "order_id", "inner").where(F.col("order_id").isNotNull())

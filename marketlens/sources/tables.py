@@ -44,16 +44,23 @@ def conform(df: DataFrame, name: str) -> DataFrame:
     return df.select(*cols)
 
 
-def load_table(spark: SparkSession, data_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
-    """Read one raw table from ``data_dir`` and conform it to its schema."""
+# Tables whose text fields can hold line breaks; only these are read with
+# multi-line CSV parsing, which cannot split a file between tasks.
+FREE_TEXT_TABLES = ("order_reviews",)
+
+
+def load_table(spark: SparkSession, data_dir: str, name: str, fmt: str = "parquet",
+               path: str | None = None) -> DataFrame:
+    """Read one raw table from ``data_dir`` (or an explicit ``path``) and
+    conform it to its schema."""
     if name not in SCHEMAS:
         raise SourceError(f"unknown table {name!r}")
-    path = table_path(data_dir, name, fmt)
+    path = path or table_path(data_dir, name, fmt)
     try:
         if fmt == "csv":
             from marketlens.sources.csv_io import scan_csv
 
-            df = scan_csv(spark, path, SCHEMAS[name])
+            df = scan_csv(spark, path, SCHEMAS[name], multiline=name in FREE_TEXT_TABLES)
         else:
             df = spark.read.parquet(path)
     except Exception as exc:  # the reader reports a missing path as AnalysisException
@@ -79,9 +86,16 @@ class Sources:
         return getattr(self, name)
 
 
-def load_sources(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> Sources:
-    """Load and check all seven tables; any failure stops the job."""
-    return Sources(**{name: load_table(spark, data_dir, name, fmt) for name in TABLES})
+def load_sources(spark: SparkSession, data_dir: str, fmt: str = "parquet",
+                 paths: dict[str, str] | None = None) -> Sources:
+    """Load and check all seven tables; any failure stops the job.
+
+    ``paths`` may name the file or folder of any table explicitly (for
+    exports whose file names differ from the table names).
+    """
+    paths = paths or {}
+    return Sources(**{name: load_table(spark, data_dir, name, fmt, paths.get(name))
+                      for name in TABLES})
 
 
 def source_row_counts(sources: Sources) -> DataFrame:

@@ -153,3 +153,21 @@ def test_stream_payment_totals_upserts(spark, sf001, tmp_dir):
     want = _batch_rows(duck(sf001), "payment_summary")
     assert not compare.diff_multisets(got, want)
     assert not compare.diff_multisets(rerun, want)
+
+
+def test_csv_sources_give_the_same_reports(spark, sf001, tmp_dir):
+    from marketlens.operators import reports
+    from marketlens.plans.sales import SalesPlan
+    from marketlens.sources.tables import TABLES, load_sources, source_row_counts
+
+    parquet = load_sources(spark, sf001)
+    for name in TABLES:
+        write_fact_csv(parquet.table(name).coalesce(1), f"{tmp_dir}/{name}.csv")
+    csv = load_sources(spark, tmp_dir, "csv")
+    def counts(s):
+        return sorted(tuple(r) for r in source_row_counts(s).collect())
+
+    assert counts(csv) == counts(parquet)
+    want = reports.category_summary(SalesPlan(parquet).fact).collect()
+    got = reports.category_summary(SalesPlan(csv).fact).collect()
+    assert [tuple(r) for r in got] == [tuple(r) for r in want]
