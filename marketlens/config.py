@@ -29,6 +29,9 @@ class CleaningConfig:
     payment_type_default: payment type of an order whose types are all missing.
     timestamp_format: the one accepted shape of purchase and delivery texts.
     null_safe_joins: match NULL keys to NULL keys in the lookups.
+    percentile_split_buckets: compute the exact percentiles and the median by
+        range selection over about this many value ranges (for columns with
+        very many distinct values); None counts by value and merges once.
     """
 
     categories: tuple[str, ...] = DEFAULT_CATEGORIES
@@ -40,6 +43,7 @@ class CleaningConfig:
     payment_type_default: str = "credit_card"
     timestamp_format: str = "yyyy-MM-dd HH:mm:ss"
     null_safe_joins: bool = False
+    percentile_split_buckets: int | None = None
     extra: dict = field(default_factory=dict, compare=False, hash=False)
 
 

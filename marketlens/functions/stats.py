@@ -16,18 +16,29 @@ from pyspark.sql import functions as F
 
 
 def exact_percentiles(df: DataFrame, value: str | Column, probs: Sequence[float],
-                      names: Sequence[str], group_by: Sequence[str] = ()) -> DataFrame:
+                      names: Sequence[str], group_by: Sequence[str] = (),
+                      split_buckets: int | None = None) -> DataFrame:
     """Linearly interpolated percentiles of the non-NULL values of ``value``.
 
     For sorted x1..xn and probability p, with h = (n - 1) p, the result is
     x[floor h + 1] + (h - floor h)(x[floor h + 2] - x[floor h + 1]).
     Values are compared as doubles. One row per group (one row in total
     without groups); NULL when a group has no value.
+
+    By default the values are counted first and the counts passed to
+    ``percentile`` as frequencies: the final merge then holds each distinct
+    value once, which suits bounded domains (money in cents, scores). With
+    ``split_buckets`` the distinct values are split into about that many value
+    ranges per group and only the ranges holding the needed ranks are sorted,
+    so no task holds all distinct values of a group (for high-cardinality
+    columns).
     """
     v = (F.col(value) if isinstance(value, str) else value).cast("double")
     keyed = df.select(*group_by, v.alias("_v"))
     counted = (keyed.where(F.col("_v").isNotNull())
                .groupBy(*group_by, "_v").agg(F.count(F.lit(1)).alias("_n")))
+    if split_buckets:
+        return _bucketed_percentiles(counted, probs, names, list(group_by), split_buckets)
     pct = F.percentile(F.col("_v"), F.array(*[F.lit(float(p)) for p in probs]), F.col("_n"))
     if group_by:
         out = counted.groupBy(*group_by).agg(pct.alias("_p"))
@@ -36,6 +47,62 @@ def exact_percentiles(df: DataFrame, value: str | Column, probs: Sequence[float]
     return out.select(*group_by, *[F.col("_p")[i].alias(n) for i, n in enumerate(names)])
 
 
+def _bucketed_percentiles(counted: DataFrame, probs: Sequence[float], names: Sequence[str],
+                          group_by: list[str], buckets: int) -> DataFrame:
+    """Exact percentiles from (group, value, count) rows by range selection.
+
+    1. Approximate split points of the distinct values per group (a mergeable
+       sketch) define value ranges; each distinct value gets its range number.
+    2. Counts per range (at most ``buckets`` rows per group) give each range's
+       first rank with a window per group over those few rows.
+    3. The two ranks around each p (n - 1) p are located in their ranges; only
+       those ranges' distinct values are ranked, with a window per
+       (group, range).
+    """
+    g = group_by
+    probe = [float(i) / buckets for i in range(1, buckets)]
+    splits = counted.groupBy(*g).agg(
+        F.percentile_approx("_v", probe, 10 * buckets).alias("_splits"),
+        F.sum("_n").alias("_total"))
+    ranged = (counted.join(splits, g, "inner") if g else counted.crossJoin(splits))
+    ranged = ranged.withColumn(
+        "_range", F.size(F.filter("_splits", lambda s: s < F.col("_v")))).drop("_splits")
+    per_range = ranged.groupBy(*g, "_range", "_total").agg(F.sum("_n").alias("_rn"))
+    w = Window.partitionBy(*g).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    per_range = per_range.withColumn("_start", F.coalesce(F.sum("_rn").over(w), F.lit(0)))
+    # Zero-based positions needed per probability: floor(h) and floor(h) + 1.
+    want = F.explode(F.array(*[
+        F.struct(F.lit(i).alias("_pi"), F.lit(j).alias("_side"),
+                 F.least(F.floor((F.col("_total") - 1) * F.lit(float(p))) + F.lit(j),
+                         F.col("_total") - 1).alias("_pos"))
+        for i, p in enumerate(probs) for j in (0, 1)]))
+    positions = per_range.select(*g, "_range", "_start", "_rn", "_total", want.alias("_w")) \
+        .select(*g, "_range", "_start", "_rn", "_total", "_w.*") \
+        .where((F.col("_pos") >= F.col("_start")) & (F.col("_pos") < F.col("_start") + F.col("_rn")))
+    needed = positions.select(*g, "_range").distinct()
+    wv = Window.partitionBy(*g, "_range").orderBy("_v")
+    ranked = (ranged.join(needed, [*g, "_range"], "left_semi")
+              .withColumn("_end", F.sum("_n").over(wv.rowsBetween(Window.unboundedPreceding, 0))))
+    located = (positions.join(ranked.select(*g, "_range", "_v", "_n", "_end"), [*g, "_range"])
+               .where((F.col("_pos") - F.col("_start") < F.col("_end"))
+                      & (F.col("_pos") - F.col("_start") >= F.col("_end") - F.col("_n"))))
+    picked = located.groupBy(*g, "_total").pivot("_pi", list(range(len(probs)))).agg(
+        F.max(F.when(F.col("_side") == 0, F.col("_v"))).alias("lo"),
+        F.max(F.when(F.col("_side") == 1, F.col("_v"))).alias("hi"))
+    cols = []
+    for i, (p, n) in enumerate(zip(probs, names)):
+        h = (F.col("_total") - 1) * F.lit(float(p))
+        frac = h - F.floor(h)
+        lo, hi = F.col(f"{i}_lo"), F.col(f"{i}_hi")
+        cols.append((lo + frac * (hi - lo)).alias(n))
+    result = picked.select(*g, *cols)
+    if g:
+        return result
+    # Keep one row (of NULLs) when there is no value at all.
+    one = counted.sparkSession.range(1).select()
+    return one.join(result, how="left")
+
+
 def exact_median(df: DataFrame, value: str | Column, name: str = "median",
                  group_by: Sequence[str] = ()) -> DataFrame:
     """Exact median (mean of the two middle values for an even count)."""

@@ -48,9 +48,10 @@ def drop_duplicate_rows(df: DataFrame) -> DataFrame:
 
 
 def price_bounds(df: DataFrame, col: str = "price", low: float = 0.01,
-                 high: float = 0.99) -> DataFrame:
+                 high: float = 0.99, split_buckets: int | None = None) -> DataFrame:
     """Exact, linearly interpolated percentiles of ``col`` as one row (p_low, p_high)."""
-    return exact_percentiles(df, col, [low, high], ["_p_low", "_p_high"])
+    return exact_percentiles(df, col, [low, high], ["_p_low", "_p_high"],
+                             split_buckets=split_buckets)
 
 
 def trim_by_bounds(df: DataFrame, bounds: DataFrame, col: str = "price") -> DataFrame:
@@ -103,9 +104,11 @@ def clean_stages(joined: DataFrame, config: CleaningConfig = DEFAULT_CONFIG) ->
     delivered = filter_status(parsed, config.status)
     complete = drop_missing(delivered, config.critical_columns)
     distinct = drop_duplicate_rows(complete)
-    bounds = price_bounds(distinct, "price", config.price_low, config.price_high)
+    bounds = price_bounds(distinct, "price", config.price_low, config.price_high,
+                          config.percentile_split_buckets)
     trimmed = trim_by_bounds(distinct, bounds, "price")
-    median = exact_median(trimmed, "review_score", "_median")
+    median = exact_percentiles(trimmed, "review_score", [0.5], ["_median"],
+                               split_buckets=config.percentile_split_buckets)
     cleaned = fill_payment_value(fill_with_median(trimmed, median, "review_score"))
     return CleaningStages(joined, parsed, delivered, complete, distinct, bounds, trimmed,
                           median, cleaned.select(*joined.columns))

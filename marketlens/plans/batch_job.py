@@ -73,9 +73,11 @@ def run_sales_cleaning_job(spark: SparkSession, data_dir: str, output_dir: str,
     try:
         stages = plan.stages
         distinct = _stage(stages.distinct, f"{stage_dir}/distinct")
-        bounds = clean.price_bounds(distinct, "price", config.price_low, config.price_high)
+        bounds = clean.price_bounds(distinct, "price", config.price_low, config.price_high,
+                                    config.percentile_split_buckets)
         trimmed = clean.trim_by_bounds(distinct, bounds, "price")
-        median = clean.exact_median(trimmed, "review_score", "_median")
+        median = clean.exact_percentiles(trimmed, "review_score", [0.5], ["_median"],
+                                         split_buckets=config.percentile_split_buckets)
         cleaned = clean.fill_payment_value(clean.fill_with_median(trimmed, median))
         fact = _stage(features.add_features(cleaned.select(*stages.joined.columns), config),
                       f"{stage_dir}/fact")

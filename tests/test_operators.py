@@ -172,3 +172,35 @@ def test_reports_sorted_and_consistent(spark, sf001):
     assert sum(r.total_revenue for r in cats) == total == sum(r.revenue for r in months)
     assert sum(r.order_count for r in cats) == fact.count()
     assert sum(r.orders for r in months) == fact.select("order_id").distinct().count()
+
+
+def test_range_selected_percentiles_equal_counted_ones(spark):
+    import random
+
+    rng = random.Random(3)
+    rows = [(rng.choice("abc"), rng.random() * 100 if rng.random() > 0.1 else None)
+            for _ in range(5000)]
+    rows += [("a", 5.0)] * 800 + [("d", 1.0)]
+    df = spark.createDataFrame(rows, "g string, x double")
+    probs, names = [0.01, 0.5, 0.99], ["p1", "p50", "p99"]
+    for groups in ([], ["g"]):
+        a = {tuple(r[:len(groups)]): r[len(groups):]
+             for r in exact_percentiles(df, "x", probs, names, groups).collect()}
+        b = {tuple(r[:len(groups)]): r[len(groups):]
+             for r in exact_percentiles(df, "x", probs, names, groups, split_buckets=8).collect()}
+        assert a.keys() == b.keys()
+        for k in a:
+            assert all(abs(u - w) < 1e-9 for u, w in zip(a[k], b[k]))
+
+
+def test_cleaning_with_range_selection_matches(spark, sf001):
+    import dataclasses
+
+    from marketlens.config import DEFAULT_CONFIG
+
+    plain = SalesPlan.load(spark, sf001)
+    ranged = SalesPlan.load(spark, sf001,
+                            dataclasses.replace(DEFAULT_CONFIG, percentile_split_buckets=16))
+    assert plain.cleaned.count() == ranged.cleaned.count()
+    a, b = plain.stages.bounds.first(), ranged.stages.bounds.first()
+    assert abs(a._p_low - b._p_low) < 1e-9 and abs(a._p_high - b._p_high) < 1e-9
