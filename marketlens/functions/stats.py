@@ -109,9 +109,8 @@ def exact_median(df: DataFrame, value: str | Column, name: str = "median",
     return exact_percentiles(df, value, [0.5], [name], group_by)
 
 
-def most_frequent(df: DataFrame, value: str | Column, name: str,
-                  group_by: Sequence[str] = (), labels: Sequence[str] | None = None) -> DataFrame:
-    """Most frequent non-NULL value per group; ties go to the smallest.
+def most_frequent_value(value: str | Column, labels: Sequence[str] | None = None) -> Column:
+    """Aggregate: the most frequent non-NULL value; ties go to the smallest.
 
     Strings compare in code-point order. With ``labels`` the values are ranked
     by their position in that list instead (for ordered categories, so the
@@ -121,11 +120,17 @@ def most_frequent(df: DataFrame, value: str | Column, name: str,
     """
     v = F.col(value) if isinstance(value, str) else value
     if labels is None:
-        best = F.mode(v, deterministic=True)
-    else:
-        ordinal = F.array_position(F.array(*[F.lit(x) for x in labels]), v)
-        pick = F.mode(F.when(ordinal > 0, ordinal), deterministic=True)
-        best = F.element_at(F.array(*[F.lit(x) for x in labels]), pick.cast("int"))
+        return F.mode(v, deterministic=True)
+    names = F.array(*[F.lit(x) for x in labels])
+    ordinal = F.array_position(names, v)
+    pick = F.mode(F.when(ordinal > 0, ordinal), deterministic=True)
+    return F.element_at(names, pick.cast("int"))
+
+
+def most_frequent(df: DataFrame, value: str | Column, name: str,
+                  group_by: Sequence[str] = (), labels: Sequence[str] | None = None) -> DataFrame:
+    """``most_frequent_value`` per group (one row in total without groups)."""
+    best = most_frequent_value(value, labels)
     if group_by:
         return df.groupBy(*group_by).agg(best.alias(name))
     return df.agg(best.alias(name))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from marketlens.functions import formatting as fmt
 from marketlens.functions.timestamps import whole_days_between
 from marketlens.operators.clean import CleaningStages
-from marketlens.operators.reports import mean, retention_rate, total_of
+from marketlens.operators.reports import mean, total_of
 from marketlens.sources.schemas import NATURAL_KEYS, SCHEMAS, TABLES
 
 PROFILE_COLUMNS = ("price", "revenue", "review_score", "delivery_days")
@@ -69,11 +69,12 @@ def dataset_summary(fact: DataFrame, chosen_items: DataFrame) -> DataFrame:
                    F.max("order_purchase_timestamp").alias("_last"),
                    total_of("revenue").alias("total_revenue"),
                    mean("revenue").alias("mean_revenue"))
-    ret = retention_rate(fact, chosen_items).select("retention_pct")
-    return agg.crossJoin(ret).select(
+    chosen = chosen_items.agg(F.count(F.lit(1)).alias("_chosen"))
+    return agg.crossJoin(chosen).select(
         "rows", F.lit(len(fact.columns)).alias("columns"),
         whole_days_between("_first", "_last").alias("span_days"),
-        "retention_pct", "total_revenue", "mean_revenue")
+        F.try_divide(F.col("rows") * F.lit(100.0), F.col("_chosen")).alias("retention_pct"),
+        "total_revenue", "mean_revenue")
 
 
 def quality_report(fact: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from marketlens.functions import formatting as fmt
 from marketlens.functions.labels import PRICE_SEGMENTS
-from marketlens.functions.stats import most_frequent
+from marketlens.functions.stats import most_frequent_value
 
 CATEGORY = "product_category_name_english"
 
@@ -57,22 +57,33 @@ def revenue_totals(fact: DataFrame) -> DataFrame:
                     F.avg("review_score").alias("avg_review_score"))
 
 
+def _category_mode() -> Column:
+    return most_frequent_value(CATEGORY)
+
+
+def _segment_mode() -> Column:
+    return most_frequent_value("price_segment", labels=PRICE_SEGMENTS)
+
+
 def most_common_values(fact: DataFrame) -> DataFrame:
     """Most frequent category (ties to the smallest name) and price segment
-    (ties to the lower bin)."""
-    cat = most_frequent(fact, CATEGORY, "category")
-    seg = most_frequent(fact, "price_segment", "price_segment", labels=PRICE_SEGMENTS)
-    return cat.crossJoin(seg)
+    (ties to the lower bin), in one aggregate."""
+    return fact.agg(_category_mode().alias("category"), _segment_mode().alias("price_segment"))
+
+
+def _chosen_rows(chosen_items: DataFrame) -> DataFrame:
+    return chosen_items.agg(F.count(F.lit(1)).alias("chosen_rows"))
+
+
+def _retention(final_rows: Column) -> Column:
+    return F.try_divide(final_rows * F.lit(100.0), F.col("chosen_rows"))
 
 
 def retention_rate(fact: DataFrame, chosen_items: DataFrame) -> DataFrame:
     """Final rows, chosen item rows and their ratio in percent."""
     final = fact.agg(F.count(F.lit(1)).alias("final_rows"))
-    chosen = chosen_items.agg(F.count(F.lit(1)).alias("chosen_rows"))
-    return final.crossJoin(chosen).select(
-        "final_rows", "chosen_rows",
-        F.try_divide(F.col("final_rows") * F.lit(100.0), F.col("chosen_rows"))
-        .alias("retention_pct"))
+    return final.crossJoin(_chosen_rows(chosen_items)).select(
+        "final_rows", "chosen_rows", _retention(F.col("final_rows")).alias("retention_pct"))
 
 
 SUMMARY_METRICS = (
@@ -83,7 +94,11 @@ SUMMARY_METRICS = (
 
 
 def summary_statistics(fact: DataFrame, chosen_items: DataFrame) -> DataFrame:
-    """Ten formatted headline figures as (Metric, Value) text, in fixed order."""
+    """Ten formatted headline figures as (Metric, Value) text, in fixed order.
+
+    Every figure of the fact comes from one fused aggregate (one pass); only
+    the chosen-items count for the retention rate is a second aggregate.
+    """
     figures = fact.agg(
         F.count_distinct("order_id").alias("orders"),
         F.count_distinct("customer_id").alias("customers"),
@@ -92,9 +107,11 @@ def summary_statistics(fact: DataFrame, chosen_items: DataFrame) -> DataFrame:
         F.max("order_purchase_timestamp").alias("last_ts"),
         total_of("revenue").alias("revenue"),
         mean("revenue").alias("avg_revenue"),
-        F.avg("review_score").alias("avg_score"))
-    both = (figures.crossJoin(most_common_values(fact))
-            .crossJoin(retention_rate(fact, chosen_items).select("retention_pct")))
+        F.avg("review_score").alias("avg_score"),
+        _category_mode().alias("category"),
+        _segment_mode().alias("price_segment"),
+        F.count(F.lit(1)).alias("final_rows"))
+    both = figures.crossJoin(_chosen_rows(chosen_items))
     values = [
         fmt.grouped_integer("orders"),
         fmt.grouped_integer("customers"),
@@ -105,7 +122,7 @@ def summary_statistics(fact: DataFrame, chosen_items: DataFrame) -> DataFrame:
         fmt.score_of_five("avg_score"),
         F.col("category"),
         F.col("price_segment"),
-        fmt.percent("retention_pct", 1),
+        fmt.percent(_retention(F.col("final_rows")), 1),
     ]
     rows = F.array(*[F.struct(F.lit(i).alias("pos"), F.lit(m).alias("Metric"), v.alias("Value"))
                      for i, (m, v) in enumerate(zip(SUMMARY_METRICS, values))])

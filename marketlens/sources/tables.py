@@ -49,13 +49,43 @@ def conform(df: DataFrame, name: str) -> DataFrame:
 FREE_TEXT_TABLES = ("order_reviews",)
 
 
+def _file_stamp(spark: SparkSession, path: str):
+    """(modification time, length) of a path, or None if it does not exist."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return None
+    status = fs.getFileStatus(hpath)
+    return status.getModificationTime(), status.getLen()
+
+
 def load_table(spark: SparkSession, data_dir: str, name: str, fmt: str = "parquet",
-               path: str | None = None) -> DataFrame:
+               path: str | None = None, reuse: bool = True) -> DataFrame:
     """Read one raw table from ``data_dir`` (or an explicit ``path``) and
-    conform it to its schema."""
+    conform it to its schema.
+
+    With ``reuse`` the conformed DataFrame is remembered for the session and
+    returned again while the path's modification time and length are
+    unchanged, which saves listing files and reading Parquet footers when
+    several queries read the same tables.
+    """
     if name not in SCHEMAS:
         raise SourceError(f"unknown table {name!r}")
     path = path or table_path(data_dir, name, fmt)
+    if not reuse:
+        return _read_table(spark, name, fmt, path)
+    stamp = _file_stamp(spark, path)
+    if stamp is None:
+        raise SourceError(f"table {name!r} not found at {path}")
+    memo = spark.__dict__.setdefault("_marketlens_tables", {})
+    key = (name, fmt, path, stamp)
+    if key not in memo:
+        memo[key] = _read_table(spark, name, fmt, path)
+    return memo[key]
+
+
+def _read_table(spark: SparkSession, name: str, fmt: str, path: str) -> DataFrame:
     try:
         if fmt == "csv":
             from marketlens.sources.csv_io import scan_csv
