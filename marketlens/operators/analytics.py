@@ -194,3 +194,39 @@ def category_price_stats(distinct_items: DataFrame, translated: DataFrame) -> Da
     med = exact_percentiles(priced, "price", [0.5], ["median_price"], group_by=["category"])
     return basic.join(med, "category").select("category", "items", "min_price",
                                               "median_price", "max_price")
+
+
+def seller_scorecard(fact: DataFrame, slow_days: int = 21) -> DataFrame:
+    """Per seller: rows, distinct orders, revenue, mean rating over rows, and
+    mean delivery days and slow share over the seller's distinct orders.
+
+    Row figures are one partially aggregated grouping; delivery figures
+    count each (seller, order) once, as delivery time belongs to the order.
+    """
+    rows = fact.groupBy("seller_id").agg(
+        F.count(F.lit(1)).alias("rows"), F.count_distinct("order_id").alias("orders"),
+        total_of("revenue").alias("revenue"), F.avg("review_score").alias("avg_rating"))
+    d = F.col("delivery_days")
+    per_order = fact.select("seller_id", "order_id", "delivery_days").distinct()
+    delivery = per_order.groupBy("seller_id").agg(
+        mean(d).alias("avg_delivery_days"),
+        F.try_divide(F.count_if(d > slow_days).cast("double"), F.count(d)).alias("slow_share"))
+    return rows.join(delivery, "seller_id", "left").select(
+        "seller_id", "rows", "orders", "revenue", "avg_rating", "avg_delivery_days", "slow_share")
+
+
+def freight_share_by_state(fact: DataFrame) -> DataFrame:
+    """Per customer state: rows, price and freight totals, freight's share of
+    price plus freight, and mean freight per row (NULL state is one group)."""
+    price = F.col("price").cast("double")
+    freight = F.col("freight_value").cast("double")
+    agg = fact.groupBy("customer_state").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.coalesce(F.sum("price"), F.lit(0)).alias("price_total"),
+        F.coalesce(F.sum("freight_value"), F.lit(0)).alias("freight_total"),
+        mean(freight).alias("avg_freight"),
+        F.sum(F.when(price.isNotNull() & freight.isNotNull(), freight)).alias("_f"),
+        F.sum(F.when(price.isNotNull() & freight.isNotNull(), price + freight)).alias("_pf"))
+    return agg.select("customer_state", "rows", "price_total", "freight_total",
+                      F.when(F.col("_pf") != 0, F.col("_f") / F.col("_pf")).alias("freight_share"),
+                      "avg_freight")

@@ -284,6 +284,14 @@ def running_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.running_revenue(monthly)
 
 
+def seller_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.seller_scorecard(_plan(spark, data_dir).fact)
+
+
+def freight_share_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.freight_share_by_state(_plan(spark, data_dir).fact)
+
+
 def category_price_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     s = tables.load_sources(spark, data_dir)
     return analytics.category_price_stats(
