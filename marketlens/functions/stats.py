@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 def exact_percentiles(df: DataFrame, value: str | Column, probs: Sequence[float],
                       names: Sequence[str], group_by: Sequence[str] = (),
-                      split_buckets: int | None = None) -> DataFrame:
+                      split_buckets: int | None = None, count_first: bool = True) -> DataFrame:
     """Linearly interpolated percentiles of the non-NULL values of ``value``.
 
     For sorted x1..xn and probability p, with h = (n - 1) p, the result is
@@ -31,10 +31,17 @@ def exact_percentiles(df: DataFrame, value: str | Column, probs: Sequence[float]
     ``split_buckets`` the distinct values are split into about that many value
     ranges per group and only the ranges holding the needed ranks are sorted,
     so no task holds all distinct values of a group (for high-cardinality
-    columns).
+    columns). ``count_first=False`` skips the counting shuffle for columns of
+    a handful of values (review scores), where each task's partial map is
+    already tiny.
     """
     v = (F.col(value) if isinstance(value, str) else value).cast("double")
     keyed = df.select(*group_by, v.alias("_v"))
+    if not count_first and not split_buckets:
+        pct = F.percentile(F.col("_v"), F.array(*[F.lit(float(p)) for p in probs]))
+        grouped = keyed.groupBy(*group_by) if group_by else keyed
+        out = grouped.agg(pct.alias("_p"))
+        return out.select(*group_by, *[F.col("_p")[i].alias(n) for i, n in enumerate(names)])
     counted = (keyed.where(F.col("_v").isNotNull())
                .groupBy(*group_by, "_v").agg(F.count(F.lit(1)).alias("_n")))
     if split_buckets:

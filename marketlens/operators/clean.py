@@ -108,7 +108,7 @@ def clean_stages(joined: DataFrame, config: CleaningConfig = DEFAULT_CONFIG) ->
                           config.percentile_split_buckets)
     trimmed = trim_by_bounds(distinct, bounds, "price")
     median = exact_percentiles(trimmed, "review_score", [0.5], ["_median"],
-                               split_buckets=config.percentile_split_buckets)
+                               split_buckets=config.percentile_split_buckets, count_first=False)
     cleaned = fill_payment_value(fill_with_median(trimmed, median, "review_score"))
     return CleaningStages(joined, parsed, delivered, complete, distinct, bounds, trimmed,
                           median, cleaned.select(*joined.columns))

@@ -77,7 +77,8 @@ def run_sales_cleaning_job(spark: SparkSession, data_dir: str, output_dir: str,
                                     config.percentile_split_buckets)
         trimmed = clean.trim_by_bounds(distinct, bounds, "price")
         median = clean.exact_percentiles(trimmed, "review_score", [0.5], ["_median"],
-                                         split_buckets=config.percentile_split_buckets)
+                                         split_buckets=config.percentile_split_buckets,
+                                         count_first=False)
         cleaned = clean.fill_payment_value(clean.fill_with_median(trimmed, median))
         fact = _stage(features.add_features(cleaned.select(*stages.joined.columns), config),
                       f"{stage_dir}/fact")

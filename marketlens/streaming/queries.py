@@ -69,18 +69,31 @@ def daily_revenue(distinct_items: DataFrame, delivered: DataFrame) -> DataFrame:
                             F.lit(0).cast("decimal(29,2)")).alias("revenue")))
 
 
+def store_delivered_orders(orders: DataFrame, path: str) -> DataFrame:
+    """Write the delivered-order lookup (order_id, day) once and read it back.
+
+    The static side of a stream-static join is evaluated in every micro-batch;
+    storing the two-column lookup means each batch scans it instead of
+    re-parsing and de-duplicating the whole orders table.
+    """
+    delivered_orders(orders).write.mode("overwrite").parquet(path)
+    return orders.sparkSession.read.parquet(path)
+
+
 def start_daily_revenue(spark: SparkSession, items_path: str, orders: DataFrame, checkpoint: str,
                         sink: str, once: bool = True,
                         max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Keep daily revenue of delivered orders current as items arrive.
 
     Items are de-duplicated (state keeps every distinct row), joined to the
-    static delivered orders, and aggregated per day; the day table is bounded
-    by the calendar, so complete mode rewrites it idempotently per batch.
+    stored delivered-order lookup, and aggregated per day; the day table is
+    bounded by the calendar, so complete mode rewrites it idempotently per
+    batch. The lookup is stored next to the sink and refreshed at each start.
     """
     use_rocksdb_state(spark)
     items = read_table_stream(spark, items_path, "order_items", max_files_per_trigger)
-    agg = daily_revenue(items.dropDuplicates(ITEM_COLUMNS), delivered_orders(orders))
+    lookup = store_delivered_orders(orders, f"{sink.rstrip('/')}_delivered_orders")
+    agg = daily_revenue(items.dropDuplicates(ITEM_COLUMNS), lookup)
     writer = (agg.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
               .foreachBatch(overwrite_each_batch(sink)))
     return _trigger(writer, once).start()
