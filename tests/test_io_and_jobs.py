@@ -171,3 +171,35 @@ def test_csv_sources_give_the_same_reports(spark, sf001, tmp_dir):
     want = reports.category_summary(SalesPlan(parquet).fact).collect()
     got = reports.category_summary(SalesPlan(csv).fact).collect()
     assert [tuple(r) for r in got] == [tuple(r) for r in want]
+
+
+def _batches(spark, data_dir, n):
+    from marketlens.sources.tables import TABLES, load_sources
+
+    s = load_sources(spark, data_dir)
+    out = []
+    for b in range(n):
+        part = {}
+        for t in TABLES:
+            df = s.table(t)
+            part[t] = df.where(F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(n)) == b)
+        out.append(part)
+    return out
+
+
+def test_incremental_merge_survives_a_stop_and_reruns(spark, sf001, tmp_dir):
+    from marketlens.plans.incremental import IncrementalSalesStore
+
+    store = IncrementalSalesStore(spark, f"{tmp_dir}/store", buckets=8)
+    parts = _batches(spark, sf001, 3)
+    store.merge_batch("b0", parts[0])
+    # A stop part-way through b1: its raw rows landed, its rebuild never ran.
+    for table, rows in parts[1].items():
+        store._write_raw("b1", table, rows)
+    store.merge_batch("b1", parts[1])
+    store.merge_batch("b2", parts[2])
+    store.merge_batch("b0", parts[0])
+    got = compare.rows_of([tuple(r) for r in store.read_fact().collect()])
+    want = compare.rows_of(duck(sf001).sql(sql.reference_sql("build_sales_fact")).fetchall())
+    assert not compare.diff_multisets(got, want)
+    assert sorted(r.batch_id for r in store.merged_batches().collect()) == ["b0", "b1", "b2"]

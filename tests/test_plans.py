@@ -78,3 +78,71 @@ def test_approximations_within_stated_bounds(spark, sf01):
     for p, v in ((0.01, ap.p01), (0.99, ap.p99)):
         ranks = [i + 1 for i, x in enumerate(prices) if x == v]
         assert ranks and min(abs(r - p * n) for r in ranks) <= 0.01 * n
+
+
+def test_approx_category_median_within_rank_error(spark, sf01):
+    from pyspark.sql import functions as F
+
+    from marketlens.operators import enrich
+    from marketlens.sources.tables import load_sources
+
+    s = load_sources(spark, sf01)
+    items = s.order_items.dropDuplicates().where(F.col("price").isNotNull())
+    cats = enrich.translated_products(s.products, s.category_translation)
+    priced = (items.join(cats, "product_id")
+              .where(F.col("product_category_name_english").isNotNull())
+              .select(F.col("product_category_name_english").alias("category"),
+                      F.col("price").cast("double").alias("price")).collect())
+    by_cat = {}
+    for r in priced:
+        by_cat.setdefault(r.category, []).append(r.price)
+    for r in queries.approx_category_median_price(spark, sf01).collect():
+        values = sorted(by_cat[r.category])
+        n = len(values)
+        assert r["items"] == n
+        ranks = [i + 1 for i, x in enumerate(values) if x == r.median_price]
+        assert ranks and min(abs(k - n / 2) for k in ranks) <= max(0.01 * n, 1)
+
+
+def test_segments_are_a_kmeans_fixed_point(spark, sf01):
+    import math
+
+    seg = queries.customer_segments_kmeans(spark, sf01).collect()
+
+    def feat(r):
+        return [math.log1p(max(r.recency_days, 0)), math.log1p(r.frequency),
+                math.log1p(max(float(r.monetary), 0.0))]
+
+    xs = [feat(r) for r in seg]
+    cols = list(zip(*xs))
+    mu = [sum(c) / len(c) for c in cols]
+    sd = [math.sqrt(sum((v - m) ** 2 for v in c) / (len(c) - 1)) or 1.0 for c, m in zip(cols, mu)]
+    zs = [[(v - m) / s for v, m, s in zip(x, mu, sd)] for x in xs]
+    groups = {}
+    for z, r in zip(zs, seg):
+        groups.setdefault(r.segment, []).append(z)
+    centres = {k: [sum(c) / len(v) for c in zip(*v)] for k, v in groups.items()}
+
+    def nearest(z):
+        return min(centres, key=lambda k: sum((a - b) ** 2 for a, b in zip(z, centres[k])))
+
+    agree = sum(nearest(z) == r.segment for z, r in zip(zs, seg)) / len(seg)
+    assert len(centres) == 4 and agree >= 0.98
+
+
+def test_forecast_beats_last_month_on_held_out_months(spark, sf01):
+    from pyspark.sql import functions as F
+
+    from marketlens.operators import models
+
+    monthly = queries.monthly_trend(spark, sf01).withColumn(
+        "i", F.col("year") * 12 + F.col("month"))
+    rows = {r.i: float(r.revenue) for r in monthly.collect()}
+    last = max(rows)
+    train = monthly.where(F.col("i") <= last - 3).drop("i")
+    fc = models.monthly_revenue_forecast(train, horizon=2, drop_last=False).collect()
+    errors = [abs(r.forecast_revenue - rows[r.year * 12 + r.month]) / rows[r.year * 12 + r.month]
+              for r in fc]
+    naive = [abs(rows[last - 3] - rows[i]) / rows[i] for i in (last - 2, last - 1)]
+    assert sum(errors) / 2 <= 0.2
+    assert sum(errors) <= sum(naive)
