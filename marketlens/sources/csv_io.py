@@ -84,3 +84,25 @@ def write_report_csv(report: DataFrame, path: str, order_by: list | None = None)
     if order_by:
         one = one.sortWithinPartitions(*order_by)
     _csv_writer(one).csv(path)
+
+
+# Marks a quoted empty field while reading, so that it can be told apart from
+# an unquoted empty field (NULL); it is turned back into the empty string.
+_QUOTED_EMPTY = "\u0000quoted-empty\u0000"
+
+
+def read_written_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read CSV written by ``write_fact_csv`` / ``write_report_csv`` back with
+    its schema: an unquoted empty field is NULL, a quoted empty field is the
+    empty string, and quoted fields may span lines."""
+    raw = (spark.read.schema(schema)
+           .option("header", "true").option("quote", '"').option("escape", '"')
+           .option("multiLine", "true").option("emptyValue", _QUOTED_EMPTY)
+           .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
+           .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss").option("dateFormat", "yyyy-MM-dd")
+           .option("mode", "FAILFAST")
+           .csv(path))
+    cols = [F.when(F.col(f.name) == F.lit(_QUOTED_EMPTY), F.lit("")).otherwise(F.col(f.name))
+            .alias(f.name) if isinstance(f.dataType, T.StringType) else F.col(f.name)
+            for f in schema.fields]
+    return raw.select(*cols)

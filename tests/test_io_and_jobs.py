@@ -203,3 +203,18 @@ def test_incremental_merge_survives_a_stop_and_reruns(spark, sf001, tmp_dir):
     want = compare.rows_of(duck(sf001).sql(sql.reference_sql("build_sales_fact")).fetchall())
     assert not compare.diff_multisets(got, want)
     assert sorted(r.batch_id for r in store.merged_batches().collect()) == ["b0", "b1", "b2"]
+
+
+def test_written_fact_reads_back_exactly(spark, sf01, tmp_dir):
+    from marketlens.sources.csv_io import read_written_csv
+
+    fact = queries.sales_fact_features(spark, sf01)
+    out = f"{tmp_dir}/fact"
+    write_fact_csv(fact, out)
+    back = read_written_csv(spark, out, fact.schema)
+    got = compare.rows_of([tuple(r) for r in back.collect()])
+    want = compare.rows_of([tuple(r) for r in fact.collect()])
+    assert not compare.diff_multisets(got, want)
+    comments = [r.review_comment_message for r in back.select("review_comment_message").collect()]
+    assert any(c is not None and "\n" in c for c in comments)
+    assert any(c == "" for c in comments) and any(c is None for c in comments)
