@@ -21,6 +21,7 @@ from marketlens.config import DEFAULT_CONFIG, CleaningConfig
 from marketlens.operators import clean, features, quality, reports
 from marketlens.plans.sales import SalesPlan
 from marketlens.session import fresh_folder
+from marketlens.sources import fs
 from marketlens.sources.csv_io import write_fact_csv, write_report_csv
 
 log = logging.getLogger(__name__)
@@ -43,13 +44,6 @@ def _stage(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def _remove_own_folder(spark: SparkSession, path: str) -> None:
-    """Delete a stage folder created by this run."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
-
-
 def written_row_counts(spark: SparkSession, output_dir: str) -> DataFrame:
     """Data rows of each written output, counted from the files themselves."""
     parts = [spark.read.option("header", "true").option("multiLine", "true")
@@ -102,4 +96,4 @@ def run_sales_cleaning_job(spark: SparkSession, data_dir: str, output_dir: str,
                      row["rows"], row["value"])
         return JobResult(written_row_counts(spark, out), quality_rows, log_rows)
     finally:
-        _remove_own_folder(spark, stage_dir)
+        fs.remove_tree(spark, stage_dir)

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from marketlens.config import DEFAULT_CONFIG, CleaningConfig
 from marketlens.operators.enrich import FACT_COLUMNS, build_sales_fact
+from marketlens.sources import fs
 from marketlens.sources.schemas import SCHEMAS, TABLES
 
 ORDER_KEYED = ("shop_orders", "order_items", "order_reviews", "order_payments")
@@ -50,10 +51,7 @@ class IncrementalSalesStore:
         return f"{self.root}/raw/{table}"
 
     def _exists(self, path: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(path)
-        fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return fs.exists(hpath)
+        return fs.exists(self.spark, path)
 
     def _raw(self, table: str) -> DataFrame:
         """All merged rows of a raw table (empty before the first merge)."""

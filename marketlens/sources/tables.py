@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlens.sources import fs
 from marketlens.sources.schemas import SCHEMAS, TABLES
 
 
@@ -49,17 +50,6 @@ def conform(df: DataFrame, name: str) -> DataFrame:
 FREE_TEXT_TABLES = ("order_reviews",)
 
 
-def _file_stamp(spark: SparkSession, path: str):
-    """(modification time, length) of a path, or None if it does not exist."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
-        return None
-    status = fs.getFileStatus(hpath)
-    return status.getModificationTime(), status.getLen()
-
-
 def load_table(spark: SparkSession, data_dir: str, name: str, fmt: str = "parquet",
                path: str | None = None, reuse: bool = True) -> DataFrame:
     """Read one raw table from ``data_dir`` (or an explicit ``path``) and
@@ -75,7 +65,7 @@ def load_table(spark: SparkSession, data_dir: str, name: str, fmt: str = "parque
     path = path or table_path(data_dir, name, fmt)
     if not reuse:
         return _read_table(spark, name, fmt, path)
-    stamp = _file_stamp(spark, path)
+    stamp = fs.stamp(spark, path)
     if stamp is None:
         raise SourceError(f"table {name!r} not found at {path}")
     memo = spark.__dict__.setdefault("_marketlens_tables", {})

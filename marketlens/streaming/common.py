@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from marketlens.sources import fs
 from marketlens.sources.schemas import SCHEMAS
 
 # State store for unbounded keyed state (de-duplication, per-order totals):
@@ -14,17 +15,10 @@ ROCKSDB_PROVIDER = ("org.apache.spark.sql.execution.streaming.state."
                     "RocksDBStateStoreProvider")
 
 
-def _is_file(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath) and fs.getFileStatus(hpath).isFile()
-
-
 def source_glob(spark: SparkSession, path: str) -> str:
     """A file-stream path for ``path``: a folder as is; a single file becomes
     a glob that also matches later files named after it (``name.parquet*``)."""
-    return f"{path}*" if _is_file(spark, path) else path
+    return f"{path}*" if fs.is_file(spark, path) else path
 
 
 def read_table_stream(spark: SparkSession, path: str, table: str,
