@@ -319,7 +319,7 @@ def approx_category_median_price(spark: SparkSession, data_dir: str) -> DataFram
 
 # Streams: each keeps its checkpoint and sink in a folder per input and per
 # state layout version, so a rerun resumes from where the last run stopped.
-STREAM_STATE_VERSION = "v1"
+STREAM_STATE_VERSION = "v2"
 
 
 def _stream_folders(spark: SparkSession, name: str, data_dir: str) -> tuple[str, str]:

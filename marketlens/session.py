@@ -10,12 +10,16 @@ from pyspark.sql import SparkSession
 
 # Settings the jobs are tuned for. AQE re-plans joins from real sizes (it only
 # broadcasts a side whose measured size is under the threshold), splits skewed
-# join partitions and coalesces small shuffle partitions.
+# join partitions and coalesces small shuffle partitions toward the advisory
+# size; scans read 256 MB splits. On a cluster, set spark.sql.shuffle.partitions
+# to a few times the total cores and let AQE coalesce from there.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "64MB",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256MB",
+    "spark.sql.files.maxPartitionBytes": "256MB",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
     "spark.ui.enabled": "false",

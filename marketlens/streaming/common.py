@@ -30,6 +30,21 @@ def read_table_stream(spark: SparkSession, path: str, table: str,
     return reader.parquet(source_glob(spark, path))
 
 
+def row_digest(columns: list[str]):
+    """SHA-256 of a row's values (NULLs and types kept apart by the JSON
+    encoding). De-duplicating on this digest keeps 32 bytes of state per
+    distinct row instead of the row itself (reviews hold long free text);
+    distinct rows colliding would need a SHA-256 collision."""
+    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in columns])), 256)
+
+
+def drop_repeated_rows(stream: DataFrame) -> DataFrame:
+    """Each distinct row once, however late its repeats arrive (state keeps
+    one digest per distinct row, without a watermark)."""
+    cols = stream.columns
+    return stream.withColumn("_digest", row_digest(cols)).dropDuplicates(["_digest"]).select(*cols)
+
+
 def use_rocksdb_state(spark: SparkSession) -> None:
     """Select the RocksDB state store for queries started after this call
     (a checkpoint keeps the provider it was created with)."""

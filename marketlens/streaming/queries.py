@@ -13,7 +13,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from marketlens.functions.timestamps import parse_date, parse_timestamp
 from marketlens.sources.schemas import SCHEMAS
-from marketlens.streaming.common import (overwrite_each_batch, read_table_stream,
+from marketlens.streaming.common import (drop_repeated_rows, overwrite_each_batch,
+                                         read_table_stream,
                                          read_upserted, run_until_caught_up, upsert_log_writer,
                                          use_rocksdb_state)
 
@@ -31,13 +32,13 @@ def start_item_dedup(spark: SparkSession, items_path: str, checkpoint: str, sink
                      once: bool = True, max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Append each distinct item row (all seven columns) to ``sink`` once.
 
-    Without a watermark the de-duplication state keeps every distinct row, so
-    a repeat is dropped however late it arrives; the file sink's commit log
-    makes the appends exactly-once across restarts.
+    Without a watermark the de-duplication state keeps a digest of every
+    distinct row, so a repeat is dropped however late it arrives; the file
+    sink's commit log makes the appends exactly-once across restarts.
     """
     use_rocksdb_state(spark)
     items = read_table_stream(spark, items_path, "order_items", max_files_per_trigger)
-    distinct = items.dropDuplicates(ITEM_COLUMNS)
+    distinct = drop_repeated_rows(items)
     writer = (distinct.writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", checkpoint).option("path", sink))
     return _trigger(writer, once).start()
@@ -85,7 +86,7 @@ def start_daily_revenue(spark: SparkSession, items_path: str, orders: DataFrame,
                         max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Keep daily revenue of delivered orders current as items arrive.
 
-    Items are de-duplicated (state keeps every distinct row), joined to the
+    Items are de-duplicated (state keeps a digest per distinct row), joined to the
     stored delivered-order lookup, and aggregated per day; the day table is
     bounded by the calendar, so complete mode rewrites it idempotently per
     batch. The lookup is stored next to the sink and refreshed at each start.
@@ -93,7 +94,7 @@ def start_daily_revenue(spark: SparkSession, items_path: str, orders: DataFrame,
     use_rocksdb_state(spark)
     items = read_table_stream(spark, items_path, "order_items", max_files_per_trigger)
     lookup = store_delivered_orders(orders, f"{sink.rstrip('/')}_delivered_orders")
-    agg = daily_revenue(items.dropDuplicates(ITEM_COLUMNS), lookup)
+    agg = daily_revenue(drop_repeated_rows(items), lookup)
     writer = (agg.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
               .foreachBatch(overwrite_each_batch(sink)))
     return _trigger(writer, once).start()
@@ -132,7 +133,7 @@ def start_review_scores(spark: SparkSession, reviews_path: str, checkpoint: str,
     """Keep per-day review figures current; exact repeats count once."""
     use_rocksdb_state(spark)
     reviews = read_table_stream(spark, reviews_path, "order_reviews", max_files_per_trigger)
-    agg = review_day_scores(reviews.dropDuplicates(SCHEMAS["order_reviews"].fieldNames()))
+    agg = review_day_scores(drop_repeated_rows(reviews))
     writer = (agg.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
               .foreachBatch(overwrite_each_batch(sink)))
     return _trigger(writer, once).start()
