@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketlens.config import DEFAULT_CONFIG, CleaningConfig
 from marketlens.functions import formatting as fmt
 from marketlens.functions.timestamps import whole_days_between
 from marketlens.operators.clean import CleaningStages
@@ -117,18 +118,17 @@ def duplicate_count(complete: DataFrame) -> DataFrame:
     return n.crossJoin(d).select((F.col("_n") - F.col("_d")).alias("duplicates"))
 
 
-def cleaning_log(stages: CleaningStages) -> DataFrame:
+def cleaning_log(stages: CleaningStages, config: CleaningConfig = DEFAULT_CONFIG) -> DataFrame:
     """Rows removed or filled by each cleaning step, with the bounds and median.
 
     Two aggregates: one over the joined rows (the status and completeness
     filters are charged in order with conditional counts) and one over the
     de-duplicated rows (the trim and the fills, using the one-row statistics).
     """
-    critical = None
-    for c in ("customer_id", "price", "order_purchase_timestamp"):
-        cond = F.col(c).isNull()
-        critical = cond if critical is None else critical | cond
-    delivered = F.coalesce(F.col("order_status") == F.lit("delivered"), F.lit(False))
+    critical = F.lit(False)
+    for c in config.critical_columns:
+        critical = critical | F.col(c).isNull()
+    delivered = F.coalesce(F.col("order_status") == F.lit(config.status), F.lit(False))
     first = stages.parsed.agg(
         F.count(F.lit(1)).alias("joined"),
         F.count_if(~delivered).alias("not_delivered"),
@@ -143,8 +143,8 @@ def cleaning_log(stages: CleaningStages) -> DataFrame:
                    F.count_if(F.coalesce(kept, F.lit(False)) & F.col("payment_value").isNull()
                               & F.col("price").isNotNull() & F.col("freight_value").isNotNull())
                    .alias("payment_filled"),
-                   F.first("_p_low").alias("p_low"), F.first("_p_high").alias("p_high"),
-                   F.first("_median").alias("median")))
+                   F.max("_p_low").alias("p_low"), F.max("_p_high").alias("p_high"),
+                   F.max("_median").alias("median")))
     both = first.crossJoin(second)
     removed_dup = F.col("joined") - F.col("not_delivered") - F.col("missing_critical") - F.col(
         "distinct_rows")

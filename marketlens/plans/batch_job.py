@@ -88,7 +88,7 @@ def run_sales_cleaning_job(spark: SparkSession, data_dir: str, output_dir: str,
                                       stages.complete, distinct, bounds, trimmed, median,
                                       cleaned)
         quality_rows = quality.quality_report(fact).collect()
-        log_rows = quality.cleaning_log(staged).collect()
+        log_rows = quality.cleaning_log(staged, config).collect()
         for row in quality_rows:
             log.info("quality %s = %s", row["check"], row["value"])
         for row in log_rows:

@@ -92,7 +92,8 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cleaning_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.cleaning_log(_plan(spark, data_dir).stages)
+    p = _plan(spark, data_dir)
+    return quality.cleaning_log(p.stages, p.config)
 
 
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:

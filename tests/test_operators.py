@@ -204,3 +204,16 @@ def test_cleaning_with_range_selection_matches(spark, sf001):
     assert plain.cleaned.count() == ranged.cleaned.count()
     a, b = plain.stages.bounds.first(), ranged.stages.bounds.first()
     assert abs(a._p_low - b._p_low) < 1e-9 and abs(a._p_high - b._p_high) < 1e-9
+
+
+def test_cleaning_log_follows_the_config(spark):
+    import dataclasses
+
+    from marketlens.config import DEFAULT_CONFIG
+
+    src = _shop(spark, [(5, "a")], prices=("10.00", "11.00", "12.00"))
+    config = dataclasses.replace(DEFAULT_CONFIG, status="shipped")
+    plan = SalesPlan(src, config)
+    log = {r.step: r.rows for r in quality.cleaning_log(plan.stages, config).collect()}
+    assert log["joined"] == 3 and log["not_delivered"] == 3
+    assert plan.cleaned.count() == 0
