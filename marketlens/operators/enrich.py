@@ -75,6 +75,17 @@ def chosen_items(items: DataFrame, chosen_products: DataFrame) -> DataFrame:
                       how="left_semi").select(*ITEM_COLUMNS)
 
 
+def payment_summary_aggregates(default_type: str = "credit_card") -> list:
+    """The per-order payment figures as aggregate expressions (shared by the
+    batch summary and the streaming one)."""
+    mode = F.mode("payment_type", deterministic=True)
+    return [
+        F.coalesce(F.sum("payment_value"), F.lit(0).cast("decimal(28,2)")).alias("payment_value"),
+        F.max("payment_installments").alias("payment_installments"),
+        F.coalesce(mode, F.lit(default_type)).alias("payment_type"),
+    ]
+
+
 def payment_summary(payments: DataFrame, default_type: str = "credit_card") -> DataFrame:
     """Per order: total value (0.00 when all are NULL), most instalments, and
     the most frequent type (ties to the smallest, ``default_type`` when none).
@@ -84,11 +95,7 @@ def payment_summary(payments: DataFrame, default_type: str = "credit_card") -> D
     of payment types per order.
     """
     p = payments.where(F.col("order_id").isNotNull())
-    mode = F.mode("payment_type", deterministic=True)
-    return p.groupBy("order_id").agg(
-        F.coalesce(F.sum("payment_value"), F.lit(0).cast("decimal(28,2)")).alias("payment_value"),
-        F.max("payment_installments").alias("payment_installments"),
-        F.coalesce(mode, F.lit(default_type)).alias("payment_type"))
+    return p.groupBy("order_id").agg(*payment_summary_aggregates(default_type))
 
 
 def build_sales_fact(items: DataFrame, products: DataFrame, orders: DataFrame, buyers: DataFrame,

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from marketlens.functions.timestamps import parse_date, parse_timestamp
+from marketlens.operators.enrich import payment_summary_aggregates
 from marketlens.sources.schemas import SCHEMAS
 from marketlens.streaming.common import (drop_repeated_rows, overwrite_each_batch,
                                          read_table_stream,
@@ -155,11 +156,7 @@ def start_payment_totals(spark: SparkSession, payments_path: str, checkpoint: st
     use_rocksdb_state(spark)
     payments = read_table_stream(spark, payments_path, "order_payments", max_files_per_trigger)
     p = payments.where(F.col("order_id").isNotNull())
-    agg = p.groupBy("order_id").agg(
-        F.coalesce(F.sum("payment_value"), F.lit(0).cast("decimal(28,2)")).alias("payment_value"),
-        F.max("payment_installments").alias("payment_installments"),
-        F.coalesce(F.mode("payment_type", deterministic=True), F.lit("credit_card"))
-        .alias("payment_type"))
+    agg = p.groupBy("order_id").agg(*payment_summary_aggregates())
     writer = (agg.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
               .foreachBatch(upsert_log_writer(sink)))
     return _trigger(writer, once).start()
