@@ -37,11 +37,11 @@ def _key(row):
                  for v in row)
 
 
-def _close(a, b, rel=1e-9, abs_=1e-9):
+def _close(a, b, tolerance: float):
     if a is None or b is None:
         return a is None and b is None
     if isinstance(a, float) and isinstance(b, float):
-        return math.isclose(a, b, rel_tol=rel, abs_tol=abs_)
+        return math.isclose(a, b, rel_tol=tolerance, abs_tol=tolerance) if tolerance else a == b
     return a == b
 
 
@@ -50,15 +50,16 @@ def rows_of(records) -> list[tuple]:
 
 
 def diff_multisets(left: list[tuple], right: list[tuple], ordered: bool = False,
-                   limit: int = 5) -> list[str]:
-    """Differences between two row lists ([] when equal)."""
+                   limit: int = 5, tolerance: float = 1e-9) -> list[str]:
+    """Differences between two row lists ([] when equal); doubles may differ
+    by ``tolerance`` (relative or absolute), 0 asks for identical values."""
     problems = []
     if len(left) != len(right):
         problems.append(f"row counts differ: {len(left)} vs {len(right)}")
     a = left if ordered else sorted(left, key=_key)
     b = right if ordered else sorted(right, key=_key)
     for x, y in zip(a, b):
-        if len(x) != len(y) or not all(_close(p, q) for p, q in zip(x, y)):
+        if len(x) != len(y) or not all(_close(p, q, tolerance) for p, q in zip(x, y)):
             problems.append(f"{x} != {y}")
             if len(problems) >= limit:
                 break

@@ -25,9 +25,10 @@ def exact_percentiles(df: DataFrame, value: str | Column, probs: Sequence[float]
     Values are compared as doubles. One row per group (one row in total
     without groups); NULL when a group has no value.
 
-    By default the values are counted first and the counts passed to
-    ``percentile`` as frequencies: the final merge then holds each distinct
-    value once, which suits bounded domains (money in cents, scores). With
+    By default the values are counted first (a distributed, partially
+    aggregated shuffle) and the two values around each rank are picked by a
+    running count over the distinct values, which then appear once each:
+    this suits bounded domains (money in cents, scores). With
     ``split_buckets`` the distinct values are split into about that many value
     ranges per group and only the ranges holding the needed ranks are sorted,
     so no task holds all distinct values of a group (for high-cardinality
@@ -46,12 +47,41 @@ def exact_percentiles(df: DataFrame, value: str | Column, probs: Sequence[float]
                .groupBy(*group_by, "_v").agg(F.count(F.lit(1)).alias("_n")))
     if split_buckets:
         return _bucketed_percentiles(counted, probs, names, list(group_by), split_buckets)
-    pct = F.percentile(F.col("_v"), F.array(*[F.lit(float(p)) for p in probs]), F.col("_n"))
-    if group_by:
-        out = counted.groupBy(*group_by).agg(pct.alias("_p"))
-    else:
-        out = counted.agg(pct.alias("_p"))
-    return out.select(*group_by, *[F.col("_p")[i].alias(n) for i, n in enumerate(names)])
+    return _selected_percentiles(counted, probs, names, list(group_by))
+
+
+def _interpolate(lo: Column, hi: Column, total: Column, p: float) -> Column:
+    """lo + (h - floor h)(hi - lo) with h = (n - 1) p, in double arithmetic."""
+    h = (total - 1).cast("double") * F.lit(float(p))
+    return lo + (hi - lo) * (h - F.floor(h))
+
+
+def _selected_percentiles(counted: DataFrame, probs: Sequence[float], names: Sequence[str],
+                          group_by: list[str]) -> DataFrame:
+    """Exact percentiles from (group, value, count) rows: a running count over
+    the distinct values of each group gives every value its rank range, the
+    two values around each (n - 1) p are picked, and interpolated.
+
+    The window holds each distinct value of a group once, so its size is
+    bounded by the value domain, like the count-first merge it replaces.
+    """
+    g = group_by
+    running = Window.partitionBy(*g).orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
+    whole = Window.partitionBy(*g)
+    ranked = (counted.withColumn("_end", F.sum("_n").over(running))
+              .withColumn("_total", F.sum("_n").over(whole)))
+    picks = []
+    for i, p in enumerate(probs):
+        k_lo = F.floor((F.col("_total") - 1).cast("double") * F.lit(float(p)))
+        k_hi = F.least(k_lo + 1, F.col("_total") - 1)
+        start = F.col("_end") - F.col("_n")
+        picks.append(F.max(F.when((k_lo >= start) & (k_lo < F.col("_end")), F.col("_v")))
+                     .alias(f"_lo{i}"))
+        picks.append(F.max(F.when((k_hi >= start) & (k_hi < F.col("_end")), F.col("_v")))
+                     .alias(f"_hi{i}"))
+    agg = (ranked.groupBy(*g) if g else ranked).agg(F.max("_total").alias("_total"), *picks)
+    return agg.select(*g, *[_interpolate(F.col(f"_lo{i}"), F.col(f"_hi{i}"), F.col("_total"), p)
+                            .alias(n) for i, (p, n) in enumerate(zip(probs, names))])
 
 
 def _bucketed_percentiles(counted: DataFrame, probs: Sequence[float], names: Sequence[str],
@@ -96,12 +126,8 @@ def _bucketed_percentiles(counted: DataFrame, probs: Sequence[float], names: Seq
     picked = located.groupBy(*g, "_total").pivot("_pi", list(range(len(probs)))).agg(
         F.max(F.when(F.col("_side") == 0, F.col("_v"))).alias("lo"),
         F.max(F.when(F.col("_side") == 1, F.col("_v"))).alias("hi"))
-    cols = []
-    for i, (p, n) in enumerate(zip(probs, names)):
-        h = (F.col("_total") - 1) * F.lit(float(p))
-        frac = h - F.floor(h)
-        lo, hi = F.col(f"{i}_lo"), F.col(f"{i}_hi")
-        cols.append((lo + frac * (hi - lo)).alias(n))
+    cols = [_interpolate(F.col(f"{i}_lo"), F.col(f"{i}_hi"), F.col("_total"), p).alias(n)
+            for i, (p, n) in enumerate(zip(probs, names))]
     result = picked.select(*g, *cols)
     if g:
         return result

@@ -217,16 +217,18 @@ def seller_scorecard(fact: DataFrame, slow_days: int = 21) -> DataFrame:
 
 def freight_share_by_state(fact: DataFrame) -> DataFrame:
     """Per customer state: rows, price and freight totals, freight's share of
-    price plus freight, and mean freight per row (NULL state is one group)."""
-    price = F.col("price").cast("double")
-    freight = F.col("freight_value").cast("double")
+    price plus freight, and mean freight per row (NULL state is one group).
+
+    Sums are exact decimals, divided as doubles at the end, so the figures do
+    not depend on how rows are partitioned."""
+    both = F.col("price").isNotNull() & F.col("freight_value").isNotNull()
     agg = fact.groupBy("customer_state").agg(
         F.count(F.lit(1)).alias("rows"),
         F.coalesce(F.sum("price"), F.lit(0)).alias("price_total"),
         F.coalesce(F.sum("freight_value"), F.lit(0)).alias("freight_total"),
-        mean(freight).alias("avg_freight"),
-        F.sum(F.when(price.isNotNull() & freight.isNotNull(), freight)).alias("_f"),
-        F.sum(F.when(price.isNotNull() & freight.isNotNull(), price + freight)).alias("_pf"))
+        mean("freight_value").alias("avg_freight"),
+        F.sum(F.when(both, F.col("freight_value"))).alias("_f"),
+        F.sum(F.when(both, F.col("price") + F.col("freight_value"))).alias("_pf"))
+    share = F.when(F.col("_pf") != 0, F.col("_f").cast("double") / F.col("_pf").cast("double"))
     return agg.select("customer_state", "rows", "price_total", "freight_total",
-                      F.when(F.col("_pf") != 0, F.col("_f") / F.col("_pf")).alias("freight_share"),
-                      "avg_freight")
+                      share.alias("freight_share"), "avg_freight")

@@ -63,10 +63,29 @@ complete AS (
   WHERE customer_id IS NOT NULL AND price IS NOT NULL AND order_purchase_timestamp IS NOT NULL
 ),
 deduped AS (SELECT DISTINCT * FROM complete),
+price_ranked AS (
+  SELECT CAST(price AS DOUBLE) AS x,
+         row_number() OVER (ORDER BY CAST(price AS DOUBLE)) - 1 AS k,
+         count(*) OVER () AS n
+  FROM deduped WHERE price IS NOT NULL
+),
+price_pos AS (
+  SELECT max(n) AS n,
+         CAST(max(n) - 1 AS DOUBLE) * CAST(0.01 AS DOUBLE) AS h1,
+         floor(CAST(max(n) - 1 AS DOUBLE) * CAST(0.01 AS DOUBLE)) AS f1,
+         CAST(max(n) - 1 AS DOUBLE) * CAST(0.99 AS DOUBLE) AS h2,
+         floor(CAST(max(n) - 1 AS DOUBLE) * CAST(0.99 AS DOUBLE)) AS f2
+  FROM price_ranked
+),
 bounds AS (
-  SELECT quantile_cont(CAST(price AS DOUBLE), 0.01) AS p01,
-         quantile_cont(CAST(price AS DOUBLE), 0.99) AS p99
-  FROM deduped
+  SELECT lo1 + (hi1 - lo1) * (h1 - f1) AS p01, lo2 + (hi2 - lo2) * (h2 - f2) AS p99
+  FROM (SELECT p.h1, p.f1, p.h2, p.f2,
+               max(CASE WHEN r.k = p.f1 THEN r.x END) AS lo1,
+               max(CASE WHEN r.k = least(p.f1 + 1, p.n - 1) THEN r.x END) AS hi1,
+               max(CASE WHEN r.k = p.f2 THEN r.x END) AS lo2,
+               max(CASE WHEN r.k = least(p.f2 + 1, p.n - 1) THEN r.x END) AS hi2
+        FROM price_pos p LEFT JOIN price_ranked r ON TRUE
+        GROUP BY p.h1, p.f1, p.h2, p.f2)
 ),
 trimmed AS (
   SELECT d.* FROM deduped d, bounds b

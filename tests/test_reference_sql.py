@@ -1,4 +1,5 @@
-"""Every query with reference SQL returns the same rows as that SQL in DuckDB."""
+"""Every query with reference SQL returns the same rows as that SQL in DuckDB,
+doubles included to the last bit."""
 
 import pytest
 
@@ -11,7 +12,7 @@ NAMES = sql.available()
 def _check(spark, data_dir, name):
     got = compare.rows_of([tuple(r) for r in getattr(queries, name)(spark, data_dir).collect()])
     want = compare.rows_of(duck(data_dir).sql(sql.reference_sql(name)).fetchall())
-    problems = compare.diff_multisets(got, want)
+    problems = compare.diff_multisets(got, want, tolerance=0)
     assert not problems, f"{name}: {problems}"
 
 
