@@ -218,3 +218,21 @@ def test_written_fact_reads_back_exactly(spark, sf01, tmp_dir):
     comments = [r.review_comment_message for r in back.select("review_comment_message").collect()]
     assert any(c is not None and "\n" in c for c in comments)
     assert any(c == "" for c in comments) and any(c is None for c in comments)
+
+
+def test_continuous_payment_stream_keeps_totals_current(spark, sf001, tmp_dir):
+    pieces = _split_into_files(f"{sf001}/order_payments.parquet", tmp_dir, 3, repeat_late=False)
+    src, ck, sink = f"{tmp_dir}/payments", f"{tmp_dir}/ck", f"{tmp_dir}/sink"
+    os.makedirs(src)
+    pq.write_table(pieces[0], f"{src}/part-000.parquet")
+    q = streams.start_payment_totals(spark, src, ck, sink, once=False)
+    try:
+        q.processAllAvailable()
+        for i, p in enumerate(pieces[1:], start=1):
+            pq.write_table(p, f"{src}/part-{i:03d}.parquet")
+        q.processAllAvailable()
+    finally:
+        q.stop()
+    got = compare.rows_of([tuple(r) for r in streams.read_upserted(
+        spark, sink, ["order_id"], streams.PAYMENT_COLUMNS).collect()])
+    assert not compare.diff_multisets(got, _batch_rows(duck(sf001), "payment_summary"))
