@@ -88,8 +88,10 @@ def _bucketed_percentiles(counted: DataFrame, probs: Sequence[float], names: Seq
                           group_by: list[str], buckets: int) -> DataFrame:
     """Exact percentiles from (group, value, count) rows by range selection.
 
-    1. Approximate split points of the distinct values per group (a mergeable
-       sketch) define value ranges; each distinct value gets its range number.
+    1. Each group's [min, max] is cut into ``buckets`` equal-width value
+       ranges; a value's range number is a monotone function of the value, so
+       ranges are ordered like their values, and it is deterministic, so every
+       use of it agrees.
     2. Counts per range (at most ``buckets`` rows per group) give each range's
        first rank with a window per group over those few rows.
     3. The two ranks around each p (n - 1) p are located in their ranges; only
@@ -97,13 +99,14 @@ def _bucketed_percentiles(counted: DataFrame, probs: Sequence[float], names: Seq
        (group, range).
     """
     g = group_by
-    probe = [float(i) / buckets for i in range(1, buckets)]
-    splits = counted.groupBy(*g).agg(
-        F.percentile_approx("_v", probe, 10 * buckets).alias("_splits"),
-        F.sum("_n").alias("_total"))
-    ranged = (counted.join(splits, g, "inner") if g else counted.crossJoin(splits))
+    extent = counted.groupBy(*g).agg(F.min("_v").alias("_min"), F.max("_v").alias("_max"),
+                                     F.sum("_n").alias("_total"))
+    ranged = counted.join(extent, g, "inner") if g else counted.crossJoin(extent)
+    width = F.col("_max") - F.col("_min")
+    scaled = F.floor((F.col("_v") - F.col("_min")) / width * F.lit(float(buckets)))
     ranged = ranged.withColumn(
-        "_range", F.size(F.filter("_splits", lambda s: s < F.col("_v")))).drop("_splits")
+        "_range", F.when(width > 0, F.least(scaled, F.lit(buckets - 1))).otherwise(F.lit(0))
+    ).drop("_min", "_max")
     per_range = ranged.groupBy(*g, "_range", "_total").agg(F.sum("_n").alias("_rn"))
     w = Window.partitionBy(*g).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     per_range = per_range.withColumn("_start", F.coalesce(F.sum("_rn").over(w), F.lit(0)))

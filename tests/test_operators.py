@@ -193,6 +193,26 @@ def test_range_selected_percentiles_equal_counted_ones(spark):
             assert all(abs(u - w) < 1e-9 for u, w in zip(a[k], b[k]))
 
 
+def test_range_selection_is_exact_on_many_distinct_values(spark):
+    import math
+    import random
+
+    rng = random.Random(5)
+    xs = [rng.expovariate(1.0) ** 6 for _ in range(20000)]
+    df = spark.createDataFrame([(x,) for x in xs], "x double")
+    ys = sorted(xs)
+
+    def brute(p):
+        h = (len(ys) - 1) * p
+        f = math.floor(h)
+        return ys[f] + (ys[min(f + 1, len(ys) - 1)] - ys[f]) * (h - f)
+
+    for buckets in (16, 500):
+        r = exact_percentiles(df, "x", [0.01, 0.5, 0.99], ["a", "m", "b"],
+                              split_buckets=buckets).first()
+        assert (r.a, r.m, r.b) == (brute(0.01), brute(0.5), brute(0.99))
+
+
 def test_cleaning_with_range_selection_matches(spark, sf001):
     import dataclasses
 
