@@ -67,3 +67,15 @@ class SalesPlan:
     def fact(self) -> DataFrame:
         """The cleaned table with its nineteen derived columns."""
         return features.add_features(self.cleaned, self.config)
+
+
+def store_fact(fact: DataFrame, path: str) -> DataFrame:
+    """Write the 43-column sales table once as Parquet, partitioned by purchase
+    year and month, and return it read back in its column order.
+
+    Many reports over the same data then scan only the columns and months
+    they need, instead of each recomputing the joins and the cleaning. The
+    write overwrites ``path``, so a rerun replaces a partial table.
+    """
+    fact.write.mode("overwrite").partitionBy("order_year", "order_month").parquet(path)
+    return fact.sparkSession.read.parquet(path).select(*fact.columns)

@@ -236,3 +236,16 @@ def test_continuous_payment_stream_keeps_totals_current(spark, sf001, tmp_dir):
     got = compare.rows_of([tuple(r) for r in streams.read_upserted(
         spark, sink, ["order_id"], streams.PAYMENT_COLUMNS).collect()])
     assert not compare.diff_multisets(got, _batch_rows(duck(sf001), "payment_summary"))
+
+
+def test_reports_over_the_stored_fact_equal_the_lazy_ones(spark, sf001, tmp_dir):
+    from marketlens.operators import reports
+    from marketlens.plans.sales import SalesPlan, store_fact
+
+    plan = SalesPlan.load(spark, sf001)
+    stored = store_fact(plan.fact, f"{tmp_dir}/fact")
+    assert stored.columns == plan.fact.columns
+    for report in (reports.category_summary, reports.monthly_trend, reports.revenue_totals):
+        got = compare.rows_of([tuple(r) for r in report(stored).collect()])
+        want = compare.rows_of([tuple(r) for r in report(plan.fact).collect()])
+        assert not compare.diff_multisets(got, want, ordered=True, tolerance=0)
