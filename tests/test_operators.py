@@ -132,8 +132,12 @@ def test_most_common_segment_ties_to_lower_bin(spark):
 
 
 def test_empty_selection_gives_empty_tables_and_null_ratio(spark):
+    import dataclasses
+
+    from marketlens.config import DEFAULT_CONFIG
+
     src = _shop(spark, [(5, "a")])
-    plan = SalesPlan(src, config=SalesPlan(src).config.__class__(categories=("no_such",)))
+    plan = SalesPlan(src, dataclasses.replace(DEFAULT_CONFIG, categories=("no_such",)))
     assert plan.fact.count() == 0
     assert reports.category_summary(plan.fact).count() == 0
     assert reports.retention_rate(plan.fact, plan.chosen_items).first().retention_pct is None
