@@ -146,3 +146,22 @@ def test_forecast_beats_last_month_on_held_out_months(spark, sf01):
     naive = [abs(rows[last - 3] - rows[i]) / rows[i] for i in (last - 2, last - 1)]
     assert sum(errors) / 2 <= 0.2
     assert sum(errors) <= sum(naive)
+
+
+def test_deduplication_reuses_the_order_partitioning(spark, sf001):
+    """With no broadcasts (as for large tables) the item-side joins are
+    sort-merge joins on order_id and the full-row de-duplication adds no
+    shuffle of its own: no exchange hashes by the review comment column."""
+    keys = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold")
+    before = {k: spark.conf.get(k) for k in keys}
+    try:
+        for k in keys:
+            spark.conf.set(k, "-1")
+        text = plan_text(queries.clean_sales(spark, sf001))
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    exchanges = [ln for ln in text.splitlines() if "Exchange hashpartitioning" in ln]
+    assert exchanges
+    assert not any("review_comment_message" in ln for ln in exchanges)
+    assert "SortMergeJoin [order_id" in text
