@@ -165,3 +165,48 @@ def test_deduplication_reuses_the_order_partitioning(spark, sf001):
     assert exchanges
     assert not any("review_comment_message" in ln for ln in exchanges)
     assert "SortMergeJoin [order_id" in text
+
+
+def test_hot_product_join_is_split(spark, sf01, tmp_dir):
+    """One product holds about a tenth of all items. With the items spread
+    over several files (as at scale) and broadcasts off, adaptive execution
+    splits that product's partition of the product join."""
+    import os
+
+    import pyarrow.parquet as pq
+
+    from marketlens.sources.schemas import TABLES
+
+    for t in TABLES:
+        if t != "order_items":
+            os.symlink(f"{sf01}/{t}.parquet", f"{tmp_dir}/{t}.parquet")
+    items = pq.read_table(f"{sf01}/order_items.parquet")
+    os.makedirs(f"{tmp_dir}/order_items.parquet")
+    step = (items.num_rows + 7) // 8
+    for i in range(8):
+        pq.write_table(items.slice(i * step, step), f"{tmp_dir}/order_items.parquet/part-{i}.parquet")
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.shuffle.partitions": "32",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1KB",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4KB",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    before = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        df = queries.build_sales_fact(spark, tmp_dir)
+        rows = df.count()
+        df.collect()
+        text = plan_text(df)
+    finally:
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+    assert rows == queries.build_sales_fact(spark, sf01).count()
+    assert "SortMergeJoin(skew=true) [product_id" in text
