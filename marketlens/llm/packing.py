@@ -24,7 +24,7 @@ from marketlens.llm.token_store import with_end
 from marketlens.llm.words import TokenizerFile, library_ids
 
 K1, B = 1.2, 0.75
-SHARD_TOKENS = 2_000_000
+SHARD_TOKENS = 1_000_000
 QUERY_TERMS = 24
 
 

@@ -28,7 +28,7 @@ _NOT_LETTERS = r"'(?:s|t|re|ve|m|ll|d)|[^\s\p{L}\p{N}]+|\p{N}"
 # White space outside ASCII, as the tokenizers' own patterns define it.
 _WIDE_SPACE = re.compile("[\x85\xa0  -     　]")
 
-KEPT_WORDS = 1_000_000
+KEPT_WORDS = 300_000
 
 
 def default_tokenizer() -> str:
