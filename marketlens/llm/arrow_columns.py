@@ -15,13 +15,15 @@ SLICE_BYTES = 8 << 20
 
 
 def slices(batch: pa.RecordBatch, column: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut a batch so that ``column`` holds at most ``limit`` bytes or items
-    in each part; a single larger row stays whole."""
+    """Cut a batch so that ``column``, of texts or lists, holds at most ``limit``
+    bytes in each part (8 for a list item); a single larger row stays whole."""
     values = batch.column(column)
     if not len(batch):
         return
     offsets = np.frombuffer(values.buffers()[1], np.int64 if "large" in str(values.type) else np.int32)
     offsets = offsets[values.offset:values.offset + len(values) + 1].astype(np.int64)
+    if pa.types.is_list(values.type):
+        offsets *= 8
     start = 0
     while start < len(batch):
         stop = int(np.searchsorted(offsets, offsets[start] + limit, "right")) - 1
