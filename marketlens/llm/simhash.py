@@ -70,15 +70,17 @@ def ball(bits: int, radius: int) -> list[int]:
 
 
 def _compare_runs(distance: int, crowd: int):
-    """For rows sorted by variant: a link (a, b) for near fingerprints that
-    share one, and (a, null) for each member of a crowded variant."""
-    def near_pairs(fp: np.ndarray, node: np.ndarray, key: np.ndarray) -> Iterator[tuple]:
+    """For rows sorted by variant: a link (a, b) from each fingerprint to the
+    first one that near ones sharing the variant connect it with, and (a, null)
+    for each member of a crowded variant."""
+    def near_pairs(fp: np.ndarray, key: np.ndarray) -> Iterator[tuple]:
         for step in range(1, len(key)):
             same = np.flatnonzero(key[step:] == key[:-step])
             if not len(same):
                 break
             close = same[np.bitwise_count(fp[same] ^ fp[same + step]) <= distance]
-            yield node[close], node[close + step]
+            if len(close):
+                yield close, close + step
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def out(a, b=None) -> pa.RecordBatch:
@@ -113,9 +115,16 @@ def _compare_runs(distance: int, crowd: int):
         if many.any():
             yield out(rows[2][many])
         rows = rows[:, ~many & (size[at] > 1)] if len(at) else rows
-        for a, b in near_pairs(rows[1].view(np.uint64), rows[2], rows[0]):
-            if len(a):
-                yield out(a, b)
+        fp, first, before = rows[1].view(np.uint64), np.arange(rows.shape[1]), None
+        while before is None or (first != before).any():
+            before = first.copy()
+            for i, j in near_pairs(fp, rows[0]):
+                least = np.minimum(first[i], first[j])
+                np.minimum.at(first, i, least)
+                np.minimum.at(first, j, least)
+        moved = first != np.arange(len(first))
+        if moved.any():
+            yield out(rows[2][moved], rows[2][first[moved]])
 
     return run
 
