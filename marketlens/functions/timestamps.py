@@ -2,27 +2,33 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Regular expressions for the accepted text shapes, keyed by datetime pattern.
-_SHAPES = {
-    "yyyy-MM-dd HH:mm:ss": r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$",
-    "yyyy-MM-dd": r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$",
-}
+ISO_SECONDS = "yyyy-MM-dd HH:mm:ss"
+
+
+def text_shape(fmt: str) -> str:
+    """The regular expression of texts in a datetime pattern of digits: each
+    pattern letter stands for one digit, everything else for itself."""
+    if re.search("[^yMdHmsS]", re.sub("[^A-Za-z]", "", fmt)):
+        raise ValueError(f"timestamp pattern {fmt!r} has parts that are not digits")
+    return "^" + "".join("[0-9]" if c.isalpha() else re.escape(c) for c in fmt) + r"\z"
 
 
-def parse_timestamp(col: str | Column, fmt: str = "yyyy-MM-dd HH:mm:ss") -> Column:
+def parse_timestamp(col: str | Column, fmt: str = ISO_SECONDS) -> Column:
     """Parse text of exactly one shape into a timestamp without time zone.
 
-    Any other shape (date only, a ``T`` separator, surrounding spaces, words,
-    empty text) and impossible values such as Feb 30 or hour 24 give NULL.
-    The shape check comes first because a bare cast would also accept
+    Any other shape (date only, a ``T`` separator, surrounding white space,
+    words, empty text) and impossible values such as Feb 30 or hour 24 give
+    NULL. The shape check comes first because a cast would also accept
     date-only text.
     """
     c = F.col(col) if isinstance(col, str) else col
-    shape = _SHAPES[fmt]
-    return F.when(c.rlike(shape), c.try_cast("timestamp_ntz"))
+    parsed = c if fmt == ISO_SECONDS else F.try_to_timestamp(c, F.lit(fmt))
+    return F.when(c.rlike(text_shape(fmt)), parsed.try_cast("timestamp_ntz"))
 
 
 def parse_date(col: str | Column) -> Column:

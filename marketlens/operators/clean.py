@@ -6,14 +6,14 @@ repeats, trim price outliers by exact percentiles, fill review scores with
 the median of the trimmed rows, fill payment values from price plus freight.
 
 The two global statistics (price bounds, review median) are one-row
-aggregates joined back to every row. A one-row side is broadcast by the
-planner, and the shared de-duplicated subplan is computed once per query and
-reused through the exchange cache.
+aggregates joined back to every row; a one-row side is broadcast by the
+planner. Bounds, median and final rows all need the de-duplicated rows, so a
+caller can have these stored once (``store``) instead of worked out each time.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -98,12 +98,16 @@ class CleaningStages:
     cleaned: DataFrame
 
 
-def clean_stages(joined: DataFrame, config: CleaningConfig = DEFAULT_CONFIG) -> CleaningStages:
-    """Run the cleaning steps lazily and keep every stage."""
+def clean_stages(joined: DataFrame, config: CleaningConfig = DEFAULT_CONFIG,
+                 store: Callable[[DataFrame], DataFrame] | None = None) -> CleaningStages:
+    """Run the cleaning steps and keep every stage; all of it is lazy, except
+    that ``store`` gets the de-duplicated rows and returns them stored."""
     parsed = parse_timestamps(joined, TIME_COLUMNS, config.timestamp_format)
     delivered = filter_status(parsed, config.status)
     complete = drop_missing(delivered, config.critical_columns)
     distinct = drop_duplicate_rows(complete)
+    if store:
+        distinct = store(distinct)
     bounds = price_bounds(distinct, "price", config.price_low, config.price_high,
                           config.percentile_split_buckets)
     trimmed = trim_by_bounds(distinct, bounds, "price")

@@ -113,9 +113,8 @@ def quality_report(fact: DataFrame) -> DataFrame:
 
 def duplicate_count(complete: DataFrame) -> DataFrame:
     """Rows minus distinct rows (all columns, NULL equal to NULL)."""
-    n = complete.agg(F.count(F.lit(1)).alias("_n"))
-    d = complete.dropDuplicates().agg(F.count(F.lit(1)).alias("_d"))
-    return n.crossJoin(d).select((F.col("_n") - F.col("_d")).alias("duplicates"))
+    copies = complete.groupBy(*complete.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    return copies.agg(F.coalesce(F.sum(F.col("_copies") - 1), F.lit(0)).alias("duplicates"))
 
 
 def cleaning_log(stages: CleaningStages, config: CleaningConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -124,6 +123,8 @@ def cleaning_log(stages: CleaningStages, config: CleaningConfig = DEFAULT_CONFIG
     Two aggregates: one over the joined rows (the status and completeness
     filters are charged in order with conditional counts) and one over the
     de-duplicated rows (the trim and the fills, using the one-row statistics).
+    The fills count the missing cells they met, also those for which the median
+    or the freight value is missing too.
     """
     critical = F.lit(False)
     for c in config.critical_columns:
@@ -138,10 +139,9 @@ def cleaning_log(stages: CleaningStages, config: CleaningConfig = DEFAULT_CONFIG
     second = (stages.distinct.crossJoin(stages.bounds).crossJoin(stages.median)
               .agg(F.count(F.lit(1)).alias("distinct_rows"),
                    F.count_if(~F.coalesce(kept, F.lit(False))).alias("price_outliers"),
-                   F.count_if(F.coalesce(kept, F.lit(False)) & F.col("review_score").isNull()
-                              & F.col("_median").isNotNull()).alias("score_filled"),
-                   F.count_if(F.coalesce(kept, F.lit(False)) & F.col("payment_value").isNull()
-                              & F.col("price").isNotNull() & F.col("freight_value").isNotNull())
+                   F.count_if(F.coalesce(kept, F.lit(False)) & F.col("review_score").isNull())
+                   .alias("score_filled"),
+                   F.count_if(F.coalesce(kept, F.lit(False)) & F.col("payment_value").isNull())
                    .alias("payment_filled"),
                    F.max("_p_low").alias("p_low"), F.max("_p_high").alias("p_high"),
                    F.max("_median").alias("median")))
@@ -225,15 +225,15 @@ def duplicate_key_audit(tables: dict[str, DataFrame]) -> DataFrame:
     """Per raw table: rows, distinct rows, repeats, distinct keys and keys
     carried by two or more distinct rows.
 
-    One shuffle per table: distinct rows are counted per key, and every figure
-    follows from that per-key table.
+    Each table is partitioned by its key once: equal rows share their key, so
+    distinct rows and then keys are counted without another shuffle.
     """
     parts = []
     for name in TABLES:
         df = tables[name]
         key = list(NATURAL_KEYS[name])
         cols = SCHEMAS[name].fieldNames()
-        per_row = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
+        per_row = df.repartition(*key).groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
         per_key = per_row.groupBy(*key).agg(F.count(F.lit(1)).alias("_variants"),
                                             F.sum("_copies").alias("_rows"))
         parts.append(per_key.agg(

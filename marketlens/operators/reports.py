@@ -96,8 +96,8 @@ SUMMARY_METRICS = (
 def summary_statistics(fact: DataFrame, chosen_items: DataFrame) -> DataFrame:
     """Ten formatted headline figures as (Metric, Value) text, in fixed order.
 
-    Every figure of the fact comes from one fused aggregate (one pass); only
-    the chosen-items count for the retention rate is a second aggregate.
+    The counts and sums come from one aggregate. The two modes have their own:
+    beside distinct counts, Spark would carry a mode's map for every id.
     """
     figures = fact.agg(
         F.count_distinct("order_id").alias("orders"),
@@ -108,10 +108,8 @@ def summary_statistics(fact: DataFrame, chosen_items: DataFrame) -> DataFrame:
         total_of("revenue").alias("revenue"),
         mean("revenue").alias("avg_revenue"),
         F.avg("review_score").alias("avg_score"),
-        _category_mode().alias("category"),
-        _segment_mode().alias("price_segment"),
         F.count(F.lit(1)).alias("final_rows"))
-    both = figures.crossJoin(_chosen_rows(chosen_items))
+    both = figures.crossJoin(most_common_values(fact)).crossJoin(_chosen_rows(chosen_items))
     values = [
         fmt.grouped_integer("orders"),
         fmt.grouped_integer("customers"),

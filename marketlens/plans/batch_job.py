@@ -1,9 +1,9 @@
 """The batch job: raw tables in, cleaned sales table and three reports out.
 
-Lineage is cut twice by writing Parquet stages to a fresh folder under the
-session's shared checkpoint folder: after de-duplication (the two global
-statistics and the trim read it) and after the features (every output reads
-it). A lost executor then recomputes from a stored stage, not from the raw
+Lineage is cut by writing Parquet stages to a fresh folder under the session's
+shared checkpoint folder: after the joins (the log reads them), after
+de-duplication (the two global statistics and the trim read it) and after the
+features (every output reads it). A lost executor then recomputes from a stored stage, not from the raw
 joins. Every output is written with overwrite, so a rerun after a stop
 replaces partial output; the stage folder is private to the run and is
 removed when the run ends.
@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.config import DEFAULT_CONFIG, CleaningConfig
-from marketlens.operators import clean, features, quality, reports
+from marketlens.operators import features, quality, reports
 from marketlens.plans.sales import SalesPlan
 from marketlens.session import fresh_folder
 from marketlens.sources import fs
@@ -58,37 +58,28 @@ def written_row_counts(spark: SparkSession, output_dir: str) -> DataFrame:
 
 def run_sales_cleaning_job(spark: SparkSession, data_dir: str, output_dir: str,
                            config: CleaningConfig = DEFAULT_CONFIG,
-                           fmt: str = "parquet") -> JobResult:
+                           fmt: str = "parquet", paths: dict[str, str] | None = None) -> JobResult:
     """Run the whole job and write ``sales_fact`` (CSV part files) and the
     three reports (one headed CSV file each, in row order) under ``output_dir``.
+    ``paths`` names the files of tables whose names differ from the tables'.
     """
-    plan = SalesPlan.load(spark, data_dir, config, fmt)
     stage_dir = fresh_folder(spark, "sales_cleaning_job")
+    plan = SalesPlan.load(spark, data_dir, config, fmt, paths, stage_dir)
     try:
-        stages = plan.stages
-        distinct = _stage(stages.distinct, f"{stage_dir}/distinct")
-        bounds = clean.price_bounds(distinct, "price", config.price_low, config.price_high,
-                                    config.percentile_split_buckets)
-        trimmed = clean.trim_by_bounds(distinct, bounds, "price")
-        median = clean.exact_percentiles(trimmed, "review_score", [0.5], ["_median"],
-                                         split_buckets=config.percentile_split_buckets,
-                                         count_first=False)
-        cleaned = clean.fill_payment_value(clean.fill_with_median(trimmed, median))
-        fact = _stage(features.add_features(cleaned.select(*stages.joined.columns), config),
-                      f"{stage_dir}/fact")
+        stages = plan.counted_stages
+        fact = _stage(features.add_features(stages.cleaned, config), f"{stage_dir}/fact")
 
         out = output_dir.rstrip("/")
         write_fact_csv(fact, f"{out}/sales_fact")
-        write_report_csv(reports.category_summary(fact), f"{out}/category_summary")
-        write_report_csv(reports.monthly_trend(fact), f"{out}/monthly_trend")
+        write_report_csv(reports.category_summary(fact), f"{out}/category_summary",
+                         [F.desc("total_revenue"), F.asc("category")])
+        write_report_csv(reports.monthly_trend(fact), f"{out}/monthly_trend", ["year", "month"])
         write_report_csv(reports.summary_statistics(fact, plan.chosen_items),
-                         f"{out}/summary_statistics")
+                         f"{out}/summary_statistics",
+                         [F.array_position(F.lit(list(reports.SUMMARY_METRICS)), F.col("Metric"))])
 
-        staged = clean.CleaningStages(stages.joined, stages.parsed, stages.delivered,
-                                      stages.complete, distinct, bounds, trimmed, median,
-                                      cleaned)
         quality_rows = quality.quality_report(fact).collect()
-        log_rows = quality.cleaning_log(staged, config).collect()
+        log_rows = quality.cleaning_log(stages, config).collect()
         for row in quality_rows:
             log.info("quality %s = %s", row["check"], row["value"])
         for row in log_rows:

@@ -20,6 +20,8 @@ writes the same partitions again and leaves the table unchanged.
 
 from __future__ import annotations
 
+from urllib.parse import quote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,6 +46,18 @@ class IncrementalSalesStore:
         self.root = root.rstrip("/")
         self.buckets = buckets
         self.config = config
+        self._check_settings()
+
+    def _check_settings(self) -> None:
+        """Keep the bucket count and config with the store; refuse others, as
+        rows merged under different ones would not meet."""
+        path, own = f"{self.root}/settings", (self.buckets, repr(self.config))
+        if not self._exists(path):
+            self.spark.createDataFrame([own], "buckets int, config string").coalesce(1).write.parquet(path)
+            return
+        found = tuple(self.spark.read.parquet(path).first())
+        if found != own:
+            raise ValueError(f"the store at {self.root} was built with {found}, not {own}")
 
     # Paths and reads
 
@@ -77,14 +91,23 @@ class IncrementalSalesStore:
 
     # Merging
 
+    def _batch_path(self, batch_id: str, table: str) -> str:
+        return f"{self._raw_path(table)}/_batch={quote(batch_id, safe='')}"
+
     def _write_raw(self, batch_id: str, table: str, rows: DataFrame) -> None:
-        df = rows.select(*SCHEMAS[table].fieldNames()).withColumn("_batch", F.lit(batch_id))
-        parts = ["_batch"]
+        """Store a batch's rows in place of all those it had before."""
+        writer = rows.select(*SCHEMAS[table].fieldNames())
         if table in ORDER_KEYED:
-            df = df.withColumn("_bucket", order_bucket(self.buckets))
-            parts.append("_bucket")
-        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(*parts).parquet(self._raw_path(table)))
+            writer = writer.withColumn("_bucket", order_bucket(self.buckets)).write.partitionBy("_bucket")
+        else:
+            writer = writer.write
+        (writer.mode("overwrite").option("partitionOverwriteMode", "static")
+         .parquet(self._batch_path(batch_id, table)))
+
+    def _merged_before(self, batch_id: str, tables) -> dict[str, DataFrame]:
+        """The rows that an earlier merge of the same batch brought."""
+        return {t: self.spark.read.schema(SCHEMAS[t]).parquet(self._batch_path(batch_id, t))
+                for t in tables if self._exists(self._batch_path(batch_id, t))}
 
     def _affected_buckets(self, batch: dict[str, DataFrame]) -> list[int]:
         """Order buckets whose sales rows the batch can change."""
@@ -118,9 +141,10 @@ class IncrementalSalesStore:
         unknown = set(batch) - set(TABLES)
         if unknown:
             raise ValueError(f"unknown tables in batch: {sorted(unknown)}")
+        replaced = self._affected_buckets(self._merged_before(batch_id, batch))
         for table, rows in batch.items():
             self._write_raw(batch_id, table, rows)
-        affected = self._affected_buckets(batch)
+        affected = sorted({*replaced, *self._affected_buckets(batch)})
         if affected:
             self._rebuild(affected)
         (self.spark.createDataFrame([(str(batch_id),)], "batch_id string")

@@ -1,19 +1,22 @@
 """The sales table plan from the seven raw tables to the 43-column fact.
 
-``SalesPlan`` builds every stage lazily once, so reports and audits that need
-several stages (the log, the retention rate) share one plan and Spark reuses
-the shared exchanges within a query.
+``SalesPlan`` builds every stage once. The joined rows are lazy; the
+de-duplicated ones are written as Parquet when a report first needs them, to a
+new folder under the shared checkpoint folder, because the price bounds, the
+median and the report itself each read them.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 from functools import cached_property
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.config import DEFAULT_CONFIG, CleaningConfig
 from marketlens.operators import clean, enrich, features
+from marketlens.session import fresh_folder
 from marketlens.sources.tables import Sources, load_sources
 
 
@@ -23,11 +26,13 @@ class SalesPlan:
 
     sources: Sources
     config: CleaningConfig = DEFAULT_CONFIG
+    stage_dir: str | None = None
 
     @classmethod
     def load(cls, spark: SparkSession, data_dir: str, config: CleaningConfig = DEFAULT_CONFIG,
-             fmt: str = "parquet") -> "SalesPlan":
-        return cls(load_sources(spark, data_dir, fmt), config)
+             fmt: str = "parquet", paths: dict[str, str] | None = None,
+             stage_dir: str | None = None) -> "SalesPlan":
+        return cls(load_sources(spark, data_dir, fmt, paths), config, stage_dir)
 
     @cached_property
     def translated_products(self) -> DataFrame:
@@ -56,9 +61,27 @@ class SalesPlan:
                                        s.category_translation, self.config)
 
     @cached_property
-    def stages(self) -> clean.CleaningStages:
+    def lazy_stages(self) -> clean.CleaningStages:
+        """The cleaning stages as one plan over the raw tables."""
         return clean.clean_stages(self.joined, self.config)
 
+    @cached_property
+    def stages(self) -> clean.CleaningStages:
+        """The cleaning stages over stored de-duplicated rows."""
+        return clean.clean_stages(self.joined, self.config, self._stored)
+
+    @cached_property
+    def counted_stages(self) -> clean.CleaningStages:
+        """As ``stages``, with the joined rows stored as well: the log counts
+        the rows that each filter removes from them."""
+        return clean.clean_stages(self._stored(self.joined), self.config, self._stored)
+
+    def _stored(self, rows: DataFrame) -> DataFrame:
+        spark = rows.sparkSession
+        folder = f"{self.stage_dir}/{uuid4().hex}" if self.stage_dir else fresh_folder(spark, "sales_stages")
+        rows.write.parquet(folder)
+        return spark.read.parquet(folder)
+
     @cached_property
     def cleaned(self) -> DataFrame:
         return self.stages.cleaned

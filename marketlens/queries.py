@@ -93,7 +93,7 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cleaning_log(spark: SparkSession, data_dir: str) -> DataFrame:
     p = _plan(spark, data_dir)
-    return quality.cleaning_log(p.stages, p.config)
+    return quality.cleaning_log(p.counted_stages, p.config)
 
 
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,7 +118,7 @@ def dataset_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duplicate_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.duplicate_count(_plan(spark, data_dir).stages.complete)
+    return quality.duplicate_count(_plan(spark, data_dir).lazy_stages.complete)
 
 
 def translation_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -320,7 +320,7 @@ def approx_category_median_price(spark: SparkSession, data_dir: str) -> DataFram
 
 # Streams: each keeps its checkpoint and sink in a folder per input and per
 # state layout version, so a rerun resumes from where the last run stopped.
-STREAM_STATE_VERSION = "v2"
+STREAM_STATE_VERSION = "v3"
 
 
 def _stream_folders(spark: SparkSession, name: str, data_dir: str) -> tuple[str, str]:
@@ -379,4 +379,6 @@ def low_review_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 def monthly_revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     from marketlens.operators import models
 
-    return models.monthly_revenue_forecast(reports.monthly_trend(_plan(spark, data_dir).fact))
+    fact = _plan(spark, data_dir).fact
+    last_day = fact.agg(F.to_date(F.max("order_purchase_timestamp")).alias("last_day"))
+    return models.monthly_revenue_forecast(reports.monthly_trend(fact), last_day)

@@ -35,7 +35,8 @@ def scan_csv(spark: SparkSession, path: str, schema: T.StructType,
              multiline: bool = True) -> DataFrame:
     """Read a headed CSV file as text, null the missing tokens, then cast.
 
-    Columns are bound by header name, not by position. ``multiline`` allows
+    Columns are bound by header name, not by position; a column of the schema
+    that the file lacks is left out, for the caller to notice. ``multiline`` allows
     quoted line breaks; such files are read whole per file, so disable it for
     large tables without free text.
     """
@@ -45,7 +46,6 @@ def scan_csv(spark: SparkSession, path: str, schema: T.StructType,
     cols = []
     for f in schema.fields:
         if f.name not in present:
-            cols.append(F.lit(None).cast(f.dataType).alias(f.name))
             continue
         text = F.col(f"`{f.name}`")
         value = F.when(~text.isin(*NA_TOKENS), text)

@@ -22,15 +22,6 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isFile())
 
 
-def stamp(spark: SparkSession, path: str):
-    """(modification time, length) of a path, or None if it does not exist."""
-    fs, hpath = _fs_path(spark, path)
-    if not fs.exists(hpath):
-        return None
-    status = fs.getFileStatus(hpath)
-    return status.getModificationTime(), status.getLen()
-
-
 def remove_tree(spark: SparkSession, path: str) -> None:
     """Delete a folder tree. Callers pass only folders they created in the
     same run (stage folders named with a fresh id)."""

@@ -12,7 +12,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.sources import fs
 from marketlens.sources.schemas import SCHEMAS, TABLES
 
 
@@ -51,28 +50,12 @@ FREE_TEXT_TABLES = ("order_reviews",)
 
 
 def load_table(spark: SparkSession, data_dir: str, name: str, fmt: str = "parquet",
-               path: str | None = None, reuse: bool = True) -> DataFrame:
+               path: str | None = None) -> DataFrame:
     """Read one raw table from ``data_dir`` (or an explicit ``path``) and
-    conform it to its schema.
-
-    With ``reuse`` the conformed DataFrame is remembered for the session and
-    returned again while the path's modification time and length are
-    unchanged, which saves listing files and reading Parquet footers when
-    several queries read the same tables.
-    """
+    conform it to its schema. Files are listed anew on every call."""
     if name not in SCHEMAS:
         raise SourceError(f"unknown table {name!r}")
-    path = path or table_path(data_dir, name, fmt)
-    if not reuse:
-        return _read_table(spark, name, fmt, path)
-    stamp = fs.stamp(spark, path)
-    if stamp is None:
-        raise SourceError(f"table {name!r} not found at {path}")
-    memo = spark.__dict__.setdefault("_marketlens_tables", {})
-    key = (name, fmt, path, stamp)
-    if key not in memo:
-        memo[key] = _read_table(spark, name, fmt, path)
-    return memo[key]
+    return _read_table(spark, name, fmt, path or table_path(data_dir, name, fmt))
 
 
 def _read_table(spark: SparkSession, name: str, fmt: str, path: str) -> DataFrame:

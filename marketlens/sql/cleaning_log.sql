@@ -8,7 +8,7 @@ SELECT * FROM (
   UNION ALL SELECT 7, 'price_upper_bound', NULL, (SELECT p99 FROM bounds)
   UNION ALL SELECT 8, 'review_median', NULL, (SELECT median FROM review_med)
   UNION ALL SELECT 9, 'review_score_filled',
-    (SELECT count(*) FROM trimmed, review_med WHERE review_score IS NULL AND median IS NOT NULL), NULL
+    (SELECT count(*) FROM trimmed WHERE review_score IS NULL), NULL
   UNION ALL SELECT 10, 'payment_value_filled',
-    (SELECT count(*) FROM trimmed WHERE payment_value IS NULL AND freight_value IS NOT NULL), NULL
+    (SELECT count(*) FROM trimmed WHERE payment_value IS NULL), NULL
 ) WHERE step_no < 9 OR "rows" > 0 ORDER BY step_no

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -15,19 +17,20 @@ ROCKSDB_PROVIDER = ("org.apache.spark.sql.execution.streaming.state."
                     "RocksDBStateStoreProvider")
 
 
-def source_glob(spark: SparkSession, path: str) -> str:
-    """A file-stream path for ``path``: a folder as is; a single file becomes
-    a glob that also matches later files named after it (``name.parquet*``)."""
-    return f"{path}*" if fs.is_file(spark, path) else path
-
-
 def read_table_stream(spark: SparkSession, path: str, table: str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the Parquet files of a raw table with its declared schema."""
+    """Stream the Parquet files of a raw table with its declared schema.
+
+    ``path`` is the table's folder or its single file. A stream reads folders,
+    so a single file is picked out of its folder by its exact name.
+    """
     reader = spark.readStream.schema(SCHEMAS[table])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(source_glob(spark, path))
+    if fs.is_file(spark, path):
+        folder, _, name = path.rpartition("/")
+        return reader.option("pathGlobFilter", re.sub(r"([\\*?\[\]{}])", r"\\\1", name)).parquet(folder or "/")
+    return reader.parquet(path)
 
 
 def row_digest(columns: list[str]):

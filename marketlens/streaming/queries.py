@@ -61,51 +61,42 @@ def delivered_orders(orders: DataFrame, status: str = "delivered") -> DataFrame:
             .select("order_id", F.to_date(ts).alias("day")).dropDuplicates(["order_id"]))
 
 
-def daily_revenue(distinct_items: DataFrame, delivered: DataFrame) -> DataFrame:
-    """Items and revenue per purchase day (batch or streaming input)."""
-    both = F.col("price").isNotNull() & F.col("freight_value").isNotNull()
-    return (distinct_items.join(delivered, "order_id", "inner")
-            .groupBy("day")
-            .agg(F.count(F.lit(1)).alias("items"),
-                 F.coalesce(F.sum(F.when(both, F.col("price") + F.col("freight_value"))),
-                            F.lit(0).cast("decimal(29,2)")).alias("revenue")))
+ORDER_REVENUE_COLUMNS = ["order_id", "items", "revenue"]
 
 
-def store_delivered_orders(orders: DataFrame, path: str) -> DataFrame:
-    """Write the delivered-order lookup (order_id, day) once and read it back.
-
-    The static side of a stream-static join is evaluated in every micro-batch;
-    storing the two-column lookup means each batch scans it instead of
-    re-parsing and de-duplicating the whole orders table.
-    """
-    delivered_orders(orders).write.mode("overwrite").parquet(path)
-    return orders.sparkSession.read.parquet(path)
-
-
-def start_daily_revenue(spark: SparkSession, items_path: str, orders: DataFrame, checkpoint: str,
-                        sink: str, once: bool = True,
+def start_order_revenue(spark: SparkSession, items_path: str, checkpoint: str, sink: str,
+                        once: bool = True,
                         max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Keep daily revenue of delivered orders current as items arrive.
+    """Keep the item count and revenue of every order current as items arrive.
 
-    Items are de-duplicated (state keeps a digest per distinct row), joined to the
-    stored delivered-order lookup, and aggregated per day; the day table is
-    bounded by the calendar, so complete mode rewrites it idempotently per
-    batch. The lookup is stored next to the sink and refreshed at each start.
+    Items are de-duplicated (state keeps a digest per distinct row). Orders are
+    not looked at here, so an item counts whenever its order arrives or is
+    delivered: ``read_daily_revenue`` joins the orders as they are then.
     """
     use_rocksdb_state(spark)
     items = read_table_stream(spark, items_path, "order_items", max_files_per_trigger)
-    lookup = store_delivered_orders(orders, f"{sink.rstrip('/')}_delivered_orders")
-    agg = daily_revenue(drop_repeated_rows(items), lookup)
-    writer = (agg.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
-              .foreachBatch(overwrite_each_batch(sink)))
+    both = F.col("price").isNotNull() & F.col("freight_value").isNotNull()
+    agg = drop_repeated_rows(items).groupBy("order_id").agg(
+        F.count(F.lit(1)).alias("items"),
+        F.sum(F.when(both, F.col("price") + F.col("freight_value"))).alias("revenue"))
+    writer = (agg.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+              .foreachBatch(upsert_log_writer(sink)))
     return _trigger(writer, once).start()
 
 
+def read_daily_revenue(spark: SparkSession, sink: str, orders: DataFrame) -> DataFrame:
+    """Items and revenue per purchase day of the orders delivered by now."""
+    per_order = read_upserted(spark, sink, ["order_id"], ORDER_REVENUE_COLUMNS)
+    revenue = F.coalesce(F.sum("revenue"), F.lit(0)).cast("decimal(29,2)")
+    return (per_order.join(delivered_orders(orders), "order_id").groupBy("day")
+            .agg(F.sum("items").alias("items"), revenue.alias("revenue")))
+
+
 def run_daily_revenue(spark: SparkSession, items_path: str, orders: DataFrame, checkpoint: str,
                       sink: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    run_until_caught_up(start_daily_revenue(spark, items_path, orders, checkpoint, sink, True,
+    run_until_caught_up(start_order_revenue(spark, items_path, checkpoint, sink, True,
                                             max_files_per_trigger))
-    return spark.read.parquet(sink).select("day", "items", "revenue")
+    return read_daily_revenue(spark, sink, orders)
 
 
 # Daily review scores

@@ -6,7 +6,8 @@ from pathlib import Path
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from marketlens import compare, queries, sql
+from marketlens import queries, sql
+from tests import compare
 from marketlens.operators import validation
 from marketlens.plans.batch_job import OUTPUTS, run_sales_cleaning_job
 from marketlens.sources.csv_io import scan_csv, write_fact_csv

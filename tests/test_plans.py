@@ -1,7 +1,9 @@
 """Physical plans: native expressions only, pushed-down filters, and results
 that do not depend on the number of shuffle partitions."""
 
-from marketlens import compare, queries
+from marketlens import queries
+from marketlens.plans.sales import SalesPlan
+from tests import compare
 
 CORE = ("sales_fact_features", "category_summary", "monthly_trend", "summary_statistics",
         "quality_report", "cleaning_log")
@@ -18,7 +20,7 @@ def test_no_python_evaluation_in_core_plans(spark, sf001):
 
 
 def test_status_filter_reaches_the_scan(spark, sf001):
-    text = plan_text(queries.clean_sales(spark, sf001))
+    text = plan_text(SalesPlan.load(spark, sf001).lazy_stages.cleaned)
     assert "PushedFilters: [IsNotNull(order_status), EqualTo(order_status,delivered)" in text
 
 
@@ -140,7 +142,7 @@ def test_forecast_beats_last_month_on_held_out_months(spark, sf01):
     rows = {r.i: float(r.revenue) for r in monthly.collect()}
     last = max(rows)
     train = monthly.where(F.col("i") <= last - 3).drop("i")
-    fc = models.monthly_revenue_forecast(train, horizon=2, drop_last=False).collect()
+    fc = models.monthly_revenue_forecast(train, horizon=2).collect()
     errors = [abs(r.forecast_revenue - rows[r.year * 12 + r.month]) / rows[r.year * 12 + r.month]
               for r in fc]
     naive = [abs(rows[last - 3] - rows[i]) / rows[i] for i in (last - 2, last - 1)]
@@ -157,7 +159,7 @@ def test_deduplication_reuses_the_order_partitioning(spark, sf001):
     try:
         for k in keys:
             spark.conf.set(k, "-1")
-        text = plan_text(queries.clean_sales(spark, sf001))
+        text = plan_text(SalesPlan.load(spark, sf001).lazy_stages.cleaned)
     finally:
         for k, v in before.items():
             spark.conf.set(k, v)

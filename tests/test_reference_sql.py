@@ -3,7 +3,8 @@ doubles included to the last bit."""
 
 import pytest
 
-from marketlens import compare, queries, sql
+from marketlens import queries, sql
+from tests import compare
 from tests.conftest import duck
 
 NAMES = sql.available()
