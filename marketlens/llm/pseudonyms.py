@@ -21,7 +21,7 @@ _START, _END = r"(?<![\p{L}\p{N}_])", r"(?![\p{L}\p{N}_])"
 # What each kind of value looks like. Alternatives are tried in this order.
 PATTERNS = {
     "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
-    "address": _START + r"\d{1,3}(?:\.\d{1,3}){3}(?![\p{L}\p{N}_]|\.\d)",
+    "address": r"(?<![\p{L}\p{N}_]|\d\.)\d{1,3}(?:\.\d{1,3}){3}(?![\p{L}\p{N}_]|\.\d)",
     "iso_date": _START + r"(?:19|20)\d\d-\d\d-\d\d" + _END,
     "card": _START + r"\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}" + _END,
     "phone": r"(?<![\p{L}\p{N}_+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{2,4})[ .-]\d{3,4}[ .-]\d{3,4}" + _END,

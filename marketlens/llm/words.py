@@ -72,7 +72,7 @@ _ALPHABET = byte_alphabet()
 
 
 def in_byte_alphabet(word: str) -> str:
-    return word if word.isascii() else word.encode().decode("latin-1").translate(_ALPHABET)
+    return word if word.isascii() and word.isprintable() else word.encode().decode("latin-1").translate(_ALPHABET)
 
 
 def normalized(text: str) -> str:
