@@ -4,6 +4,7 @@ import re
 from collections import Counter
 
 import pytest
+import regex
 from hypothesis import given
 from hypothesis import strategies as st
 
@@ -49,8 +50,8 @@ def test_pseudonyms_keep_formats_and_links(spark, empty):
     assert got[4] is None and got[5] == ""
     assert re.sub(r"\d", "0", re.sub("[a-z]", "a", re.sub(r"from \S+", "", got[1]))) == re.sub(
         r"\d", "0", re.sub("[a-z]", "a", re.sub(r"from \S+", "", PRIVATE)))
-    values = re.findall(pseudonyms.ANY, got[1])
-    assert len(values) == 6 and not set(values) & set(re.findall(pseudonyms.ANY, PRIVATE))
+    values = regex.findall(pseudonyms.ANY, got[1])
+    assert len(values) == 6 and not set(values) & set(regex.findall(pseudonyms.ANY, PRIVATE))
     card = [int(x) for x in re.sub(r"\D", "", values[2])][::-1]
     assert (sum(card[::2]) + sum(2 * x - 9 * (x > 4) for x in card[1::2])) % 10 == 0
     other = pseudonyms.pseudonymize(df, "other key").where("doc_id = 1").first().text
