@@ -1,6 +1,6 @@
 """Command line: run the sales cleaning job.
 
-    python -m marketlens --input DIR --output DIR [--format parquet|csv]
+    python -m marketlens --input DIR --output DIR [--format parquet|csv|quoted_csv]
         [--table shop_orders=exports/orders_2018.csv ...] [--categories a,b,c] [--status delivered] [--master local[8]]
 
 Reads the seven raw tables from DIR (``<table>.parquet`` or ``<table>.csv``),
@@ -22,7 +22,7 @@ def main(argv: list[str] | None = None) -> None:
     ap = argparse.ArgumentParser(prog="marketlens", description=__doc__.splitlines()[0])
     ap.add_argument("--input", required=True)
     ap.add_argument("--output", required=True)
-    ap.add_argument("--format", default="parquet", choices=["parquet", "csv"])
+    ap.add_argument("--format", default="parquet", choices=["parquet", "csv", "quoted_csv"])
     ap.add_argument("--table", action="append", default=[], metavar="NAME=PATH",
                     help="file or folder of one table, where its name differs")
     ap.add_argument("--categories", default=",".join(DEFAULT_CONFIG.categories))

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from marketlens.functions.labels import PRICE_BANDS, SEASON_OTHER, SEASONS
+
 # Product categories (English names) that the sales reports cover.
 DEFAULT_CATEGORIES = (
     "health_beauty",
@@ -28,6 +30,10 @@ class CleaningConfig:
     vnd_rate: fixed conversion rate used for the converted amounts.
     payment_type_default: payment type of an order whose types are all missing.
     timestamp_format: the one accepted shape of purchase and delivery texts.
+    price_bands: price segments from the lowest up, as (label, upper end);
+        an upper end belongs to its segment, None stands for no end.
+    seasons / season_other: seasons as (label, months), and the label of all
+        other months.
     null_safe_joins: match NULL keys to NULL keys in the lookups.
     percentile_split_buckets: compute the exact percentiles and the median by
         range selection over about this many value ranges (for columns with
@@ -42,6 +48,9 @@ class CleaningConfig:
     vnd_rate: int = 23000
     payment_type_default: str = "credit_card"
     timestamp_format: str = "yyyy-MM-dd HH:mm:ss"
+    price_bands: tuple[tuple[str, float | None], ...] = PRICE_BANDS
+    seasons: tuple[tuple[str, tuple[int, ...]], ...] = SEASONS
+    season_other: str | None = SEASON_OTHER
     null_safe_joins: bool = False
     percentile_split_buckets: int | None = None
 

@@ -55,14 +55,14 @@ VN_SEASONS = (("Q1-TetSeason", (12, 1, 2)), ("Q2-SummerPrep", (3, 4, 5)),
               ("Q3-MidYear", (6, 7, 8)))
 VN_SEASON_OTHER = "Q4-YearEnd"
 
-# Price segments: right-closed bins (0, 50], (50, 150], (150, 500], above 500.
-PRICE_SEGMENTS = ("Budget", "Mid-range", "Premium", "Luxury")
-PRICE_EDGES = (0, 50, 150, 500)
+# Price segments by their upper ends, which belong to them; the last has none.
+PRICE_BANDS = (("Budget", 50), ("Mid-range", 150), ("Premium", 500), ("Luxury", None))
 
 
-def season(month: str | Column) -> Column:
-    """Southern-hemisphere season of a month number."""
-    return map_labels(month, SEASONS, SEASON_OTHER)
+def season(month: str | Column, seasons: Sequence[tuple[str, Sequence]] = SEASONS,
+           other: str | None = SEASON_OTHER) -> Column:
+    """Season of a month number, by default of the southern hemisphere."""
+    return map_labels(month, seasons, other)
 
 
 def vn_season(month: str | Column) -> Column:
@@ -70,13 +70,15 @@ def vn_season(month: str | Column) -> Column:
     return map_labels(month, VN_SEASONS, VN_SEASON_OTHER)
 
 
-def price_segment(price: str | Column) -> Column:
-    """Price bin label; NULL for a NULL, zero or negative price."""
+def price_segment(price: str | Column,
+                  bands: Sequence[tuple[str, float | None]] = PRICE_BANDS) -> Column:
+    """Label of the first band that reaches up to the price; NULL for a NULL,
+    zero or negative price."""
     c = _col(price)
-    expr = F.when(c <= F.lit(PRICE_EDGES[0]), F.lit(None).cast("string"))
-    for hi, label in zip(PRICE_EDGES[1:], PRICE_SEGMENTS):
-        expr = expr.when(c <= F.lit(hi), F.lit(label))
-    return expr.when(c > F.lit(PRICE_EDGES[-1]), F.lit(PRICE_SEGMENTS[-1]))
+    expr = F.when(c <= 0, F.lit(None).cast("string"))
+    for label, upper in bands:
+        expr = expr.when(c.isNotNull() if upper is None else c <= upper, F.lit(label))
+    return expr
 
 
 def delivery_category(days: str | Column) -> Column:

@@ -27,8 +27,19 @@ def parse_timestamp(col: str | Column, fmt: str = ISO_SECONDS) -> Column:
     date-only text.
     """
     c = F.col(col) if isinstance(col, str) else col
-    parsed = c if fmt == ISO_SECONDS else F.try_to_timestamp(c, F.lit(fmt))
-    return F.when(c.rlike(text_shape(fmt)), parsed.try_cast("timestamp_ntz"))
+    iso = c if fmt == ISO_SECONDS else _in_iso_order(c, fmt)
+    return F.when(c.rlike(text_shape(fmt)), iso.try_cast("timestamp_ntz"))
+
+
+def _in_iso_order(c: Column, fmt: str) -> Column:
+    """Text of the shape ``fmt`` with its parts as ISO text puts them. No time
+    zone is involved, so times that a zone skips stay as they are."""
+    def part(letter: str) -> Column:
+        found = re.search(f"{letter}+", fmt)
+        return F.substring(c, found.start() + 1, len(found[0])) if found else F.lit("00")
+
+    return F.concat(part("y"), F.lit("-"), part("M"), F.lit("-"), part("d"), F.lit(" "),
+                    part("H"), F.lit(":"), part("m"), F.lit(":"), part("s"), F.lit("."), part("S"))
 
 
 def parse_date(col: str | Column) -> Column:

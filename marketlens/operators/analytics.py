@@ -196,6 +196,12 @@ def category_price_stats(distinct_items: DataFrame, translated: DataFrame) -> Da
                                               "median_price", "max_price")
 
 
+def season_segment_revenue(fact: DataFrame) -> DataFrame:
+    """Rows and revenue per purchase season and price segment."""
+    return fact.groupBy("season", "price_segment").agg(
+        F.count(F.lit(1)).alias("rows"), total_of("revenue").cast("decimal(29,2)").alias("revenue"))
+
+
 def seller_scorecard(fact: DataFrame, slow_days: int = 21) -> DataFrame:
     """Per seller: rows, distinct orders, revenue, mean rating over rows, and
     mean delivery days and slow share over the seller's distinct orders.

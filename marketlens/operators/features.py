@@ -31,8 +31,9 @@ def add_features(fact: DataFrame, config: CleaningConfig = DEFAULT_CONFIG) -> Da
     derived = {
         "revenue": rev,
         **{k: cal[k] for k in ("order_year", "order_month", "order_day", "order_dayofweek",
-                               "order_week", "month_name", "quarter", "season", "vn_season")},
-        "price_segment": labels.price_segment("price"),
+                               "order_week", "month_name", "quarter", "vn_season")},
+        "season": labels.season(cal["order_month"], config.seasons, config.season_other),
+        "price_segment": labels.price_segment("price", config.price_bands),
         "price_vnd": convert_whole("price", config.vnd_rate),
         "revenue_vnd": convert_whole(rev, config.vnd_rate),
         "delivery_days": days,

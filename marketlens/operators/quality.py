@@ -11,9 +11,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType, FractionalType, NumericType
 
 from marketlens.config import DEFAULT_CONFIG, CleaningConfig
 from marketlens.functions import formatting as fmt
+from marketlens.functions.stats import exact_median
 from marketlens.functions.timestamps import whole_days_between
 from marketlens.operators.clean import CleaningStages
 from marketlens.operators.reports import mean, total_of
@@ -48,6 +50,24 @@ def value_ranges(fact: DataFrame, cols: Sequence[str] = ("price", "review_score"
     return agg.select(_rows(rows)).orderBy("_pos").drop("_pos")
 
 
+def column_statistics(fact: DataFrame) -> DataFrame:
+    """Count, mean, exact median, sample standard deviation, minimum and
+    maximum of every numeric column, over its values that are neither NULL nor
+    NaN. A column without values has count 0 and NULLs."""
+    numeric = [f for f in fact.schema.fields if isinstance(f.dataType, NumericType)]
+    names = [f.name for f in numeric]
+    values = fact.select(*(
+        F.nullif(F.col(f.name), F.lit(float("nan"))).alias(f.name) if isinstance(f.dataType, FractionalType)
+        and not isinstance(f.dataType, DecimalType) else F.col(f.name) for f in numeric))
+    figures = values.agg(*(F.struct(
+        F.lit(c).alias("column"), F.count(c).alias("count"), mean(c).alias("mean"), F.stddev_samp(c).alias("std"),
+        F.min(c).cast("double").alias("min"), F.max(c).cast("double").alias("max")).alias(c) for c in names))
+    doubles = values.select(*(F.col(c).cast("double") for c in names))
+    medians = exact_median(doubles.unpivot([], names, "column", "value"), "value", group_by=["column"])
+    return (figures.select(F.inline(F.array(*names))).join(medians, "column", "left")
+            .select("column", "count", "mean", "median", "std", "min", "max"))
+
+
 def date_range(fact: DataFrame, ts: str = "order_purchase_timestamp") -> DataFrame:
     """First and last purchase date and whole days between the extreme times."""
     agg = fact.agg(F.min(ts).alias("_first"), F.max(ts).alias("_last"))

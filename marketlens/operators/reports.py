@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.functions import formatting as fmt
-from marketlens.functions.labels import PRICE_SEGMENTS
+from marketlens.functions.labels import PRICE_BANDS
 from marketlens.functions.stats import most_frequent_value
 
 CATEGORY = "product_category_name_english"
@@ -61,14 +61,14 @@ def _category_mode() -> Column:
     return most_frequent_value(CATEGORY)
 
 
-def _segment_mode() -> Column:
-    return most_frequent_value("price_segment", labels=PRICE_SEGMENTS)
+def _segment_mode(bands) -> Column:
+    return most_frequent_value("price_segment", labels=[label for label, _ in bands])
 
 
-def most_common_values(fact: DataFrame) -> DataFrame:
+def most_common_values(fact: DataFrame, bands=PRICE_BANDS) -> DataFrame:
     """Most frequent category (ties to the smallest name) and price segment
-    (ties to the lower bin), in one aggregate."""
-    return fact.agg(_category_mode().alias("category"), _segment_mode().alias("price_segment"))
+    (ties to the lower of the ``bands``), in one aggregate."""
+    return fact.agg(_category_mode().alias("category"), _segment_mode(bands).alias("price_segment"))
 
 
 def _chosen_rows(chosen_items: DataFrame) -> DataFrame:
@@ -93,7 +93,7 @@ SUMMARY_METRICS = (
 )
 
 
-def summary_statistics(fact: DataFrame, chosen_items: DataFrame) -> DataFrame:
+def summary_statistics(fact: DataFrame, chosen_items: DataFrame, bands=PRICE_BANDS) -> DataFrame:
     """Ten formatted headline figures as (Metric, Value) text, in fixed order.
 
     The counts and sums come from one aggregate. The two modes have their own:
@@ -109,7 +109,7 @@ def summary_statistics(fact: DataFrame, chosen_items: DataFrame) -> DataFrame:
         mean("revenue").alias("avg_revenue"),
         F.avg("review_score").alias("avg_score"),
         F.count(F.lit(1)).alias("final_rows"))
-    both = figures.crossJoin(most_common_values(fact)).crossJoin(_chosen_rows(chosen_items))
+    both = figures.crossJoin(most_common_values(fact, bands)).crossJoin(_chosen_rows(chosen_items))
     values = [
         fmt.grouped_integer("orders"),
         fmt.grouped_integer("customers"),

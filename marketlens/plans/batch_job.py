@@ -22,7 +22,7 @@ from marketlens.operators import features, quality, reports
 from marketlens.plans.sales import SalesPlan
 from marketlens.session import fresh_folder
 from marketlens.sources import fs
-from marketlens.sources.csv_io import write_fact_csv, write_report_csv
+from marketlens.sources.csv_io import read_written_csv, write_fact_csv, write_report_csv
 
 log = logging.getLogger(__name__)
 
@@ -31,10 +31,12 @@ OUTPUTS = ("sales_fact", "category_summary", "monthly_trend", "summary_statistic
 
 @dataclass(frozen=True)
 class JobResult:
-    """Row counts of the written outputs (read back from the files) and the
-    rows of the two audit tables, which are small and bounded."""
+    """Row counts of the written outputs and the sales table (both read back
+    from the files), and the rows of the two audit tables, which are small and
+    bounded."""
 
     outputs: DataFrame
+    sales: DataFrame
     quality_report: list
     cleaning_log: list
 
@@ -74,7 +76,7 @@ def run_sales_cleaning_job(spark: SparkSession, data_dir: str, output_dir: str,
         write_report_csv(reports.category_summary(fact), f"{out}/category_summary",
                          [F.desc("total_revenue"), F.asc("category")])
         write_report_csv(reports.monthly_trend(fact), f"{out}/monthly_trend", ["year", "month"])
-        write_report_csv(reports.summary_statistics(fact, plan.chosen_items),
+        write_report_csv(reports.summary_statistics(fact, plan.chosen_items, config.price_bands),
                          f"{out}/summary_statistics",
                          [F.array_position(F.lit(list(reports.SUMMARY_METRICS)), F.col("Metric"))])
 
@@ -85,6 +87,8 @@ def run_sales_cleaning_job(spark: SparkSession, data_dir: str, output_dir: str,
         for row in log_rows:
             log.info("cleaning step %s %s rows=%s value=%s", row["step_no"], row["step"],
                      row["rows"], row["value"])
-        return JobResult(written_row_counts(spark, out), quality_rows, log_rows)
+        return JobResult(written_row_counts(spark, out),
+                         read_written_csv(spark, f"{out}/sales_fact", fact.schema),
+                         quality_rows, log_rows)
     finally:
         fs.remove_tree(spark, stage_dir)

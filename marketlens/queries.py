@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.config import DEFAULT_CONFIG
-from marketlens.operators import (analytics, approx, enrich, features, quality, reports,
-                                  validation)
+from marketlens.operators import (analytics, approx, baskets, comments, enrich, features, quality,
+                                  reports, validation)
 from marketlens.plans.sales import SalesPlan
 from marketlens.session import job_folder, path_token
 from marketlens.sources import tables
@@ -104,6 +104,10 @@ def value_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.value_ranges(_plan(spark, data_dir).fact)
 
 
+def column_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.column_statistics(_plan(spark, data_dir).fact)
+
+
 def date_range(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.date_range(_plan(spark, data_dir).fact)
 
@@ -300,6 +304,30 @@ def category_price_stats(spark: SparkSession, data_dir: str) -> DataFrame:
                                                                     s.category_translation))
 
 
+def category_reorder_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    return baskets.category_reorder_gaps(_plan(spark, data_dir).fact)
+
+
+def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    return baskets.products_bought_together(_table(spark, data_dir, "order_items"))
+
+
+def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return baskets.product_recommendations(
+        *(_table(spark, data_dir, t) for t in ("shop_orders", "order_items", "products")))
+
+
+def low_review_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    return comments.low_review_words(_table(spark, data_dir, "order_reviews"))
+
+
+def dashboard_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    from marketlens.plans.star_schema import write_star_schema
+
+    return write_star_schema(_plan(spark, data_dir).fact,
+                             job_folder(spark, "dashboard_star_schema", path_token(data_dir)))
+
+
 # Approximate statistics
 
 def approx_price_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:

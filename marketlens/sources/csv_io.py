@@ -56,6 +56,16 @@ def scan_csv(spark: SparkSession, path: str, schema: T.StructType,
     return raw.select(*cols, *extra)
 
 
+def scan_quoted_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read a headed CSV file in which only an unquoted empty field is missing:
+    quoted empty text and words such as NA stay text. Columns are bound by name
+    and cast; one that the file lacks is left out, for the caller to notice."""
+    header = spark.read.options(**CSV_OPTIONS).csv(path).columns
+    text = read_written_csv(spark, path, T.StructType([T.StructField(c, T.StringType()) for c in header]))
+    return text.select(*(F.col(f.name).try_cast(f.dataType).alias(f.name)
+                         for f in schema.fields if f.name in header))
+
+
 def _csv_writer(df: DataFrame):
     return (df.write.mode("overwrite")
             .option("header", "true")

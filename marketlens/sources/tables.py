@@ -20,7 +20,7 @@ class SourceError(ValueError):
 
 
 def table_path(data_dir: str, name: str, fmt: str = "parquet") -> str:
-    ext = {"parquet": ".parquet", "csv": ".csv"}[fmt]
+    ext = {"parquet": ".parquet", "csv": ".csv", "quoted_csv": ".csv"}[fmt]
     return f"{data_dir.rstrip('/')}/{name}{ext}"
 
 
@@ -64,6 +64,10 @@ def _read_table(spark: SparkSession, name: str, fmt: str, path: str) -> DataFram
             from marketlens.sources.csv_io import scan_csv
 
             df = scan_csv(spark, path, SCHEMAS[name], multiline=name in FREE_TEXT_TABLES)
+        elif fmt == "quoted_csv":
+            from marketlens.sources.csv_io import scan_quoted_csv
+
+            df = scan_quoted_csv(spark, path, SCHEMAS[name])
         else:
             df = spark.read.parquet(path)
     except Exception as exc:  # the reader reports a missing path as AnalysisException
