@@ -5,17 +5,17 @@ Layout under the store folder:
 * ``raw/<table>/`` holds every merged batch of each raw table, partitioned by
   ``_batch``; order-keyed tables (orders, items, reviews, payments) are also
   partitioned by ``_bucket``, a hash bucket of ``order_id``.
-* ``fact/`` holds the joined sales table partitioned by ``_bucket``.
-* ``batches/`` records the merged batch ids.
-
-Merging batch N writes its raw partitions (replacing them if N is merged
-again), works out which order buckets its rows can change (its own orders,
-the orders of arriving buyers, the items of arriving products or category
-names), rebuilds the sales rows of just those buckets from all merged raw
-rows, and replaces those bucket partitions with a dynamic partition
-overwrite. Each rebuilt bucket also gets one marker row, so a bucket that
-becomes empty is still replaced. A rerun after a stop, or of a merged batch,
-writes the same partitions again and leaves the table unchanged.
+* ``orders/version=N/`` names the orders that merge N could change, and
+  ``sales/version=N/`` holds their joined sales rows.
+* ``versions/`` records the finished merges.
+
+A merge writes its raw rows (replacing those of the same batch), works out
+which orders they can change (their own, those of arriving buyers, those with
+arriving products or category names), and joins the sales rows of just these
+orders anew. The current table is each order's rows from the last merge that
+touched it. After ``compact_every`` merges the current table is written whole
+and earlier versions are no longer read. A merge that stopped leaves no
+version; the next one takes its number and also covers the orders it named.
 """
 
 from __future__ import annotations
@@ -41,17 +41,20 @@ class IncrementalSalesStore:
     """A stored joined sales table with batch-wise, idempotent merges."""
 
     def __init__(self, spark: SparkSession, root: str, buckets: int = 64,
-                 config: CleaningConfig = DEFAULT_CONFIG):
+                 config: CleaningConfig = DEFAULT_CONFIG, compact_every: int = 32):
         self.spark = spark
         self.root = root.rstrip("/")
         self.buckets = buckets
         self.config = config
+        self.compact_every = compact_every
         self._check_settings()
 
     def _check_settings(self) -> None:
-        """Keep the bucket count and config with the store; refuse others, as
-        rows merged under different ones would not meet."""
-        path, own = f"{self.root}/settings", (self.buckets, repr(self.config))
+        """Keep the bucket count and the join settings with the store; refuse
+        others, as rows merged under different ones would not meet."""
+        c = self.config
+        path = f"{self.root}/settings"
+        own = (self.buckets, repr((c.categories, c.payment_type_default, c.null_safe_joins)))
         if not self._exists(path):
             self.spark.createDataFrame([own], "buckets int, config string").coalesce(1).write.parquet(path)
             return
@@ -76,18 +79,34 @@ class IncrementalSalesStore:
         return self.spark.read.parquet(path).select(*cols, *(["_bucket"] if table in ORDER_KEYED
                                                           else []))
 
-    def merged_batches(self) -> DataFrame:
-        path = f"{self.root}/batches"
+    def _versions(self) -> DataFrame:
+        """Finished merges; a compaction has no batch."""
+        schema, path = "version long, batch_id string", f"{self.root}/versions"
         if not self._exists(path):
-            return self.spark.createDataFrame([], "batch_id string")
-        return self.spark.read.parquet(path).select("batch_id").distinct()
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(path)
+
+    def _current_versions(self) -> tuple[int, int]:
+        """The first and last version that make up the current table."""
+        return tuple(self._versions().agg(
+            F.coalesce(F.max(F.when(F.col("batch_id").isNull(), F.col("version"))), F.lit(1)),
+            F.coalesce(F.max("version"), F.lit(0))).first())
+
+    def merged_batches(self) -> DataFrame:
+        return self._versions().where("batch_id is not null").select("batch_id").distinct()
 
     def read_fact(self) -> DataFrame:
         """The current sales table (24 columns, multiset of rows)."""
-        if not self._exists(f"{self.root}/fact"):
+        first, last = self._current_versions()
+        if not last:
             return self.spark.createDataFrame([], build_schema())
-        return (self.spark.read.parquet(f"{self.root}/fact")
-                .where(F.col("_live")).select(*FACT_COLUMNS))
+        current = F.col("version").between(first, last)
+        rows = self.spark.read.schema(build_schema().add("version", "long")).parquet(f"{self.root}/sales")
+        newest = (self.spark.read.schema("order_id string, _bucket int, version long").parquet(f"{self.root}/orders")
+                  .where(current).groupBy(F.col("order_id").alias("_order")).agg(F.max("version").alias("_newest")))
+        return rows.where(current).join(
+            newest, F.col("order_id").eqNullSafe(F.col("_order")) & (F.col("version") == F.col("_newest")),
+            "left_semi").select(*FACT_COLUMNS)
 
     # Merging
 
@@ -109,62 +128,70 @@ class IncrementalSalesStore:
         return {t: self.spark.read.schema(SCHEMAS[t]).parquet(self._batch_path(batch_id, t))
                 for t in tables if self._exists(self._batch_path(batch_id, t))}
 
-    def _affected_buckets(self, batch: dict[str, DataFrame]) -> list[int]:
-        """Order buckets whose sales rows the batch can change."""
-        b = order_bucket(self.buckets)
-        parts = [batch[t].select(b) for t in ORDER_KEYED if t in batch]
+    def _affected_orders(self, batch: dict[str, DataFrame]) -> DataFrame:
+        """(order_id, _bucket) of orders whose sales rows the batch can change."""
+        found = self.spark.createDataFrame([], "order_id string")
+        for table in ORDER_KEYED:
+            if table in batch:
+                found = found.unionByName(batch[table].select("order_id"))
         if "buyers" in batch:
-            customers = batch["buyers"].select("customer_id").distinct()
-            parts.append(self._raw("shop_orders").join(customers, "customer_id", "left_semi")
-                         .select("_bucket"))
-        products = None
+            found = found.unionByName(self._raw("shop_orders").join(
+                batch["buyers"].select("customer_id"), "customer_id", "left_semi").select("order_id"))
+        products = self.spark.createDataFrame([], "product_id string")
         if "products" in batch:
-            products = batch["products"].select("product_id")
+            products = products.unionByName(batch["products"].select("product_id"))
         if "category_translation" in batch:
-            names = batch["category_translation"].select("product_category_name").distinct()
-            by_name = self._raw("products").join(names, "product_category_name",
-                                                 "left_semi").select("product_id")
-            products = by_name if products is None else products.unionByName(by_name)
-        if products is not None:
-            parts.append(self._raw("order_items").join(products.distinct(), "product_id",
-                                                       "left_semi").select("_bucket"))
-        if not parts:
-            return []
-        union = parts[0]
-        for p in parts[1:]:
-            union = union.unionByName(p)
-        # At most ``buckets`` small integers reach the driver.
-        return sorted(r["_bucket"] for r in union.distinct().collect())
+            products = products.unionByName(self._raw("products").join(
+                batch["category_translation"], "product_category_name", "left_semi").select("product_id"))
+        if "products" in batch or "category_translation" in batch:
+            found = found.unionByName(self._raw("order_items").join(products, "product_id", "left_semi")
+                                      .select("order_id"))
+        return found.distinct().select("order_id", order_bucket(self.buckets))
 
     def merge_batch(self, batch_id: str, batch: dict[str, DataFrame]) -> None:
         """Merge one batch of raw rows (any subset of the seven tables)."""
         unknown = set(batch) - set(TABLES)
         if unknown:
             raise ValueError(f"unknown tables in batch: {sorted(unknown)}")
-        replaced = self._affected_buckets(self._merged_before(batch_id, batch))
+        first, last = self._current_versions()
+        version = last + 1
+        # Orders are only ever added to a version, so what a stopped merge
+        # had already replaced is joined anew as well.
+        orders = f"{self.root}/orders/version={version}"
+        self._affected_orders(self._merged_before(batch_id, batch)).write.mode("append").parquet(orders)
         for table, rows in batch.items():
             self._write_raw(batch_id, table, rows)
-        affected = sorted({*replaced, *self._affected_buckets(batch)})
-        if affected:
-            self._rebuild(affected)
-        (self.spark.createDataFrame([(str(batch_id),)], "batch_id string")
-         .write.mode("append").parquet(f"{self.root}/batches"))
-
-    def _rebuild(self, affected: list[int]) -> None:
-        in_scope = F.col("_bucket").isin(*affected)
-        keyed = {t: self._raw(t).where(in_scope).drop("_bucket") for t in ORDER_KEYED}
-        fact = build_sales_fact(keyed["order_items"], self._raw("products"), keyed["shop_orders"],
-                                self._raw("buyers"), keyed["order_reviews"],
-                                keyed["order_payments"], self._raw("category_translation"),
-                                self.config)
-        live = fact.select(*FACT_COLUMNS, order_bucket(self.buckets), F.lit(True).alias("_live"))
-        schema = build_schema()
-        markers = (self.spark.createDataFrame([(b,) for b in affected], "_bucket int")
-                   .select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields],
-                           "_bucket", F.lit(False).alias("_live")))
-        (live.unionByName(markers).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("_bucket")
-         .parquet(f"{self.root}/fact"))
+        self._affected_orders(batch).write.mode("append").parquet(orders)
+        self._join_orders(self.spark.read.parquet(orders)).write.mode("overwrite").parquet(
+            f"{self.root}/sales/version={version}")
+        self._finish(version, str(batch_id))
+        if version - first >= self.compact_every:
+            self._compact()
+
+    def _finish(self, version: int, batch_id: str | None) -> None:
+        (self.spark.createDataFrame([(version, batch_id)], "version long, batch_id string").coalesce(1)
+         .write.mode("append").parquet(f"{self.root}/versions"))
+
+    def _join_orders(self, orders: DataFrame) -> DataFrame:
+        """The sales rows of the given orders, from all merged raw rows."""
+        # At most ``buckets`` small integers reach the driver, to prune the scans.
+        buckets = [r["_bucket"] for r in orders.select("_bucket").distinct().collect()]
+        wanted = orders.select(F.col("order_id").alias("_order"))
+        keyed = {t: self._raw(t).where(F.col("_bucket").isin(*buckets)).drop("_bucket").join(
+            wanted, F.col("order_id").eqNullSafe(F.col("_order")), "left_semi") for t in ORDER_KEYED}
+        return build_sales_fact(keyed["order_items"], self._raw("products"), keyed["shop_orders"],
+                                self._raw("buyers"), keyed["order_reviews"], keyed["order_payments"],
+                                self._raw("category_translation"), self.config).select(*FACT_COLUMNS)
+
+    def _compact(self) -> None:
+        """Write the current table whole, so that reads skip earlier versions."""
+        version = self._current_versions()[1] + 1
+        path = f"{self.root}/sales/version={version}"
+        self.read_fact().write.mode("overwrite").parquet(path)
+        (self.spark.read.schema(build_schema()).parquet(path).select("order_id").distinct()
+         .select("order_id", order_bucket(self.buckets))
+         .write.mode("append").parquet(f"{self.root}/orders/version={version}"))
+        self._finish(version, None)
 
 
 def build_schema():

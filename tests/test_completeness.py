@@ -96,6 +96,25 @@ def test_store_refuses_other_settings_and_replaces_a_corrected_batch(spark, sf00
     assert {r[0] for r in store.read_fact().select("order_id").collect()} == {one}
 
 
+def test_merge_joins_only_the_orders_it_touches(spark, sf001, tmp_dir):
+    tables = {t: load_table(spark, sf001, t) for t in TABLES}
+    store = IncrementalSalesStore(spark, f"{tmp_dir}/store", buckets=4, compact_every=2)
+    store.merge_batch("all", tables)
+    before = store.read_fact()
+    one = before.select("order_id").first()[0]
+    paid = spark.createDataFrame([(one, 99, "voucher", 24, 1000)], tables["order_payments"].columns)
+    paid = paid.select(*(paid[f.name].cast(f.dataType) for f in tables["order_payments"].schema))
+    others = rows(before.where(f"order_id <> '{one}'"))
+    store.merge_batch("late", {"order_payments": paid})
+    assert {r[0] for r in spark.read.parquet(f"{tmp_dir}/store/sales/version=2").select("order_id").collect()} == {one}
+    for _ in range(2):  # before and after the table is written whole
+        now = store.read_fact()
+        assert rows(now.where(f"order_id <> '{one}'")) == others
+        assert {r[0] for r in now.where(f"order_id = '{one}'").select("payment_installments").collect()} == {24}
+        store.merge_batch("late", {"order_payments": paid})
+    assert store._current_versions() == (4, 5)
+
+
 def test_log_counts_the_cells_that_stay_missing(spark, sf001):
     plan = SalesPlan.load(spark, sf001)
     log = {r.step: r.rows for r in quality.cleaning_log(plan.counted_stages).collect()}
