@@ -26,7 +26,7 @@ WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 NORMAL_FORMS = ["NFC", "Replace", "Lowercase"]
 _NOT_LETTERS = r"'(?:s|t|re|ve|m|ll|d)|[^\s\p{L}\p{N}]+|\p{N}"
 # White space outside ASCII, as the tokenizers' own patterns define it.
-_WIDE_SPACE = re.compile("[\x85\xa0  -     　]")
+_WIDE_SPACE = re.compile("[\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
 
 KEPT_WORDS = 300_000
 
