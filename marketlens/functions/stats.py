@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketlens.session import checkpointed
+
 
 def exact_percentiles(df: DataFrame, value: str | Column, probs: Sequence[float],
                       names: Sequence[str], group_by: Sequence[str] = (),
@@ -29,10 +31,10 @@ def exact_percentiles(df: DataFrame, value: str | Column, probs: Sequence[float]
     aggregated shuffle) and the two values around each rank are picked by a
     running count over the distinct values, which then appear once each:
     this suits bounded domains (money in cents, scores). With
-    ``split_buckets`` the distinct values are split into about that many value
-    ranges per group and only the ranges holding the needed ranks are sorted,
-    so no task holds all distinct values of a group (for high-cardinality
-    columns). ``count_first=False`` skips the counting shuffle for columns of
+    ``split_buckets`` the distinct values are stored in about that many value
+    ranges of similar size and only the ranges holding the needed ranks are
+    sorted, so no task holds all distinct values of a group (for
+    high-cardinality columns). ``count_first=False`` skips the counting shuffle for columns of
     a handful of values (review scores), where each task's partial map is
     already tiny.
     """
@@ -46,7 +48,7 @@ def exact_percentiles(df: DataFrame, value: str | Column, probs: Sequence[float]
     counted = (keyed.where(F.col("_v").isNotNull())
                .groupBy(*group_by, "_v").agg(F.count(F.lit(1)).alias("_n")))
     if split_buckets:
-        return _bucketed_percentiles(counted, probs, names, list(group_by), split_buckets)
+        return _ranged_percentiles(counted, probs, names, list(group_by), split_buckets)
     return _selected_percentiles(counted, probs, names, list(group_by))
 
 
@@ -65,15 +67,25 @@ def _selected_percentiles(counted: DataFrame, probs: Sequence[float], names: Seq
     The window holds each distinct value of a group once, so its size is
     bounded by the value domain, like the count-first merge it replaces.
     """
-    g = group_by
-    running = Window.partitionBy(*g).orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
-    whole = Window.partitionBy(*g)
+    running = Window.partitionBy(*group_by).orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
+    whole = Window.partitionBy(*group_by)
     ranked = (counted.withColumn("_end", F.sum("_n").over(running))
               .withColumn("_total", F.sum("_n").over(whole)))
+    return _values_at_ranks(ranked, probs, names, group_by)
+
+
+def _ranks(p: float) -> tuple[Column, Column]:
+    """The zero-based ranks on both sides of (n - 1) p."""
+    low = F.floor((F.col("_total") - 1).cast("double") * F.lit(float(p)))
+    return low, F.least(low + 1, F.col("_total") - 1)
+
+
+def _values_at_ranks(ranked: DataFrame, probs: Sequence[float], names: Sequence[str],
+                     g: list[str]) -> DataFrame:
+    """Percentiles from values that know the rank after their last copy."""
     picks = []
     for i, p in enumerate(probs):
-        k_lo = F.floor((F.col("_total") - 1).cast("double") * F.lit(float(p)))
-        k_hi = F.least(k_lo + 1, F.col("_total") - 1)
+        k_lo, k_hi = _ranks(p)
         start = F.col("_end") - F.col("_n")
         picks.append(F.max(F.when((k_lo >= start) & (k_lo < F.col("_end")), F.col("_v")))
                      .alias(f"_lo{i}"))
@@ -84,59 +96,35 @@ def _selected_percentiles(counted: DataFrame, probs: Sequence[float], names: Seq
                             .alias(n) for i, (p, n) in enumerate(zip(probs, names))])
 
 
-def _bucketed_percentiles(counted: DataFrame, probs: Sequence[float], names: Sequence[str],
-                          group_by: list[str], buckets: int) -> DataFrame:
+def _ranged_percentiles(counted: DataFrame, probs: Sequence[float], names: Sequence[str],
+                        group_by: list[str], ranges: int) -> DataFrame:
     """Exact percentiles from (group, value, count) rows by range selection.
 
-    1. Each group's [min, max] is cut into ``buckets`` equal-width value
-       ranges; a value's range number is a monotone function of the value, so
-       ranges are ordered like their values, and it is deterministic, so every
-       use of it agrees.
-    2. Counts per range (at most ``buckets`` rows per group) give each range's
-       first rank with a window per group over those few rows.
-    3. The two ranks around each p (n - 1) p are located in their ranges; only
-       those ranges' distinct values are ranked, with a window per
-       (group, range).
+    Spark's range partitioning cuts the sorted distinct values into ``ranges``
+    parts of similar size, however unevenly they lie. It samples the values, so
+    the parts are checkpointed: a second sample could cut elsewhere. Counts per
+    part tell which ones hold the needed ranks, and only these are sorted.
     """
     g = group_by
-    extent = counted.groupBy(*g).agg(F.min("_v").alias("_min"), F.max("_v").alias("_max"),
-                                     F.sum("_n").alias("_total"))
-    ranged = counted.join(extent, g, "inner") if g else counted.crossJoin(extent)
-    width = F.col("_max") - F.col("_min")
-    scaled = F.floor((F.col("_v") - F.col("_min")) / width * F.lit(float(buckets)))
-    ranged = ranged.withColumn(
-        "_range", F.when(width > 0, F.least(scaled, F.lit(buckets - 1))).otherwise(F.lit(0))
-    ).drop("_min", "_max")
-    per_range = ranged.groupBy(*g, "_range", "_total").agg(F.sum("_n").alias("_rn"))
-    w = Window.partitionBy(*g).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    per_range = per_range.withColumn("_start", F.coalesce(F.sum("_rn").over(w), F.lit(0)))
-    # Zero-based positions needed per probability: floor(h) and floor(h) + 1.
-    want = F.explode(F.array(*[
-        F.struct(F.lit(i).alias("_pi"), F.lit(j).alias("_side"),
-                 F.least(F.floor((F.col("_total") - 1) * F.lit(float(p))) + F.lit(j),
-                         F.col("_total") - 1).alias("_pos"))
-        for i, p in enumerate(probs) for j in (0, 1)]))
-    positions = per_range.select(*g, "_range", "_start", "_rn", "_total", want.alias("_w")) \
-        .select(*g, "_range", "_start", "_rn", "_total", "_w.*") \
-        .where((F.col("_pos") >= F.col("_start")) & (F.col("_pos") < F.col("_start") + F.col("_rn")))
-    needed = positions.select(*g, "_range").distinct()
-    wv = Window.partitionBy(*g, "_range").orderBy("_v")
-    ranked = (ranged.join(needed, [*g, "_range"], "left_semi")
-              .withColumn("_end", F.sum("_n").over(wv.rowsBetween(Window.unboundedPreceding, 0))))
-    located = (positions.join(ranked.select(*g, "_range", "_v", "_n", "_end"), [*g, "_range"])
-               .where((F.col("_pos") - F.col("_start") < F.col("_end"))
-                      & (F.col("_pos") - F.col("_start") >= F.col("_end") - F.col("_n"))))
-    picked = located.groupBy(*g, "_total").pivot("_pi", list(range(len(probs)))).agg(
-        F.max(F.when(F.col("_side") == 0, F.col("_v"))).alias("lo"),
-        F.max(F.when(F.col("_side") == 1, F.col("_v"))).alias("hi"))
-    cols = [_interpolate(F.col(f"{i}_lo"), F.col(f"{i}_hi"), F.col("_total"), p).alias(n)
-            for i, (p, n) in enumerate(zip(probs, names))]
-    result = picked.select(*g, *cols)
-    if g:
-        return result
-    # Keep one row (of NULLs) when there is no value at all.
-    one = counted.sparkSession.range(1).select()
-    return one.join(result, how="left")
+    parts = checkpointed(counted.repartitionByRange(ranges, *g, "_v")
+                         .withColumn("_range", F.spark_partition_id()))
+    whole = Window.partitionBy(*g)
+    before = whole.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    starts = parts.groupBy(*g, "_range").agg(F.sum("_n").alias("_size")).select(
+        *[F.col(c).alias(f"_g{i}") for i, c in enumerate(g)], F.col("_range").alias("_part"), "_size",
+        F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_start"),
+        F.sum("_size").over(whole).alias("_total"))
+    needed = F.lit(False)
+    for p in probs:
+        low, high = _ranks(p)
+        needed |= (low < F.col("_start") + F.col("_size")) & (high >= F.col("_start"))
+    same = F.col("_range") == F.col("_part")
+    for i, c in enumerate(g):
+        same &= F.col(c).eqNullSafe(F.col(f"_g{i}"))
+    running = Window.partitionBy(*g, "_range").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
+    ranked = (parts.join(starts.where(needed), same)
+              .withColumn("_end", F.col("_start") + F.sum("_n").over(running)))
+    return _values_at_ranks(ranked, probs, names, g)
 
 
 def exact_median(df: DataFrame, value: str | Column, name: str = "median",

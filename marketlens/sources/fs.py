@@ -22,6 +22,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isFile())
 
 
+def names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders in a folder; none if it does not exist."""
+    fs, hpath = _fs_path(spark, path)
+    return [entry.getPath().getName() for entry in fs.listStatus(hpath)] if fs.exists(hpath) else []
+
+
 def remove_tree(spark: SparkSession, path: str) -> None:
     """Delete a folder tree. Callers pass only folders they created in the
     same run (stage folders named with a fresh id)."""

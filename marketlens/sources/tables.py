@@ -7,6 +7,7 @@ required column stops the job with an error before any data is read.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -98,11 +99,13 @@ def load_sources(spark: SparkSession, data_dir: str, fmt: str = "parquet",
     """Load and check all seven tables; any failure stops the job.
 
     ``paths`` may name the file or folder of any table explicitly (for
-    exports whose file names differ from the table names).
+    exports whose file names differ from the table names). The tables' files
+    are listed and their schemas read side by side.
     """
     paths = paths or {}
-    return Sources(**{name: load_table(spark, data_dir, name, fmt, paths.get(name))
-                      for name in TABLES})
+    with ThreadPoolExecutor(len(TABLES)) as pool:
+        tables = pool.map(lambda name: load_table(spark, data_dir, name, fmt, paths.get(name)), TABLES)
+        return Sources(**dict(zip(TABLES, tables)))
 
 
 def source_row_counts(sources: Sources) -> DataFrame:

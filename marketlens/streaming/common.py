@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -71,23 +72,43 @@ def overwrite_each_batch(path: str):
     return write
 
 
-def upsert_log_writer(path: str):
+def upsert_log_writer(path: str, key: list[str], compact_every: int = 50):
     """A ``foreachBatch`` writer for update-mode rows: the changed rows of
     batch N go to ``path/batch_id=N`` (overwritten if the batch is replayed).
-    ``read_upserted`` keeps the latest row per key."""
+
+    After every ``compact_every`` batches the current table is stored beside
+    them, so ``read_upserted`` reads that and the batches since, however long
+    the stream has run. Older batches are no longer read and may be deleted.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+        if (batch_id + 1) % compact_every == 0:
+            current = read_upserted(batch.sparkSession, path, key, batch.columns, batch_id)
+            current.write.mode("overwrite").parquet(f"{path}/_current/{batch_id}")
 
     return write
 
 
-def read_upserted(spark: SparkSession, path: str, key: list[str], columns: list[str]) -> DataFrame:
-    """The current table of an upsert log: per key, the row of the latest batch.
+def read_upserted(spark: SparkSession, path: str, key: list[str], columns: list[str],
+                  last_batch: int | None = None) -> DataFrame:
+    """The table of an upsert log: per key, the row of the latest batch (up to
+    and with ``last_batch``, if given).
 
     A grouped ``max_by`` keeps one row per key without collecting groups.
     """
-    log = spark.read.parquet(path)
+    batches = [int(name.partition("=")[2]) for name in fs.names(spark, path) if name.startswith("batch_id=")]
+    stored = [int(name) for name in fs.names(spark, f"{path}/_current")
+              if fs.exists(spark, f"{path}/_current/{name}/_SUCCESS")]
+    if last_batch is not None:
+        batches = [b for b in batches if b <= last_batch]
+        stored = [s for s in stored if s < last_batch]
+    start = max(stored, default=-1)
+    parts = [f"{path}/batch_id={b}" for b in sorted(batches) if b > start]
+    tables = [spark.read.option("basePath", path).parquet(*(parts or [path]))] if parts or not stored else []
+    if stored:
+        tables.append(spark.read.parquet(f"{path}/_current/{start}").withColumn("batch_id", F.lit(start)))
+    log = reduce(DataFrame.unionByName, tables)
     latest = F.max_by(F.struct(*[F.col(c) for c in columns if c not in key]), F.col("batch_id"))
     return (log.groupBy(*key).agg(latest.alias("_row"))
             .select(*key, *[F.col(f"_row.{c}").alias(c) for c in columns if c not in key])

@@ -80,7 +80,7 @@ def start_order_revenue(spark: SparkSession, items_path: str, checkpoint: str, s
         F.count(F.lit(1)).alias("items"),
         F.sum(F.when(both, F.col("price") + F.col("freight_value"))).alias("revenue"))
     writer = (agg.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-              .foreachBatch(upsert_log_writer(sink)))
+              .foreachBatch(upsert_log_writer(sink, ["order_id"])))
     return _trigger(writer, once).start()
 
 
@@ -149,7 +149,7 @@ def start_payment_totals(spark: SparkSession, payments_path: str, checkpoint: st
     p = payments.where(F.col("order_id").isNotNull())
     agg = p.groupBy("order_id").agg(*payment_summary_aggregates())
     writer = (agg.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-              .foreachBatch(upsert_log_writer(sink)))
+              .foreachBatch(upsert_log_writer(sink, ["order_id"])))
     return _trigger(writer, once).start()
 
 

@@ -14,6 +14,7 @@ from marketlens.sources.csv_io import scan_csv, write_fact_csv
 from marketlens.sources.schemas import SCHEMAS
 from marketlens.sources.tables import SourceError, load_table
 from marketlens.streaming import queries as streams
+from marketlens.streaming.common import read_upserted, upsert_log_writer
 from tests.conftest import duck
 
 
@@ -250,3 +251,17 @@ def test_reports_over_the_stored_fact_equal_the_lazy_ones(spark, sf001, tmp_dir)
         got = compare.rows_of([tuple(r) for r in report(stored).collect()])
         want = compare.rows_of([tuple(r) for r in report(plan.fact).collect()])
         assert not compare.diff_multisets(got, want, ordered=True, tolerance=0)
+
+
+def test_upsert_log_is_compacted(spark, tmp_dir):
+    """The current table equals the whole log, read from few files."""
+    write = upsert_log_writer(tmp_dir, ["k"], compact_every=3)
+    expected = {}
+    for batch in [0, 1, 2, 3, 2, 3, 4, 5]:  # batches 2 and 3 are replayed
+        changed = {batch: f"new {batch}", batch // 2: f"changed by {batch}"}
+        expected |= changed
+        write(spark.createDataFrame(list(changed.items()), "k int, v string"), batch)
+        current = read_upserted(spark, tmp_dir, ["k"], ["k", "v"])
+        if batch >= 4:
+            assert {r.k: r.v for r in current.collect()} == expected
+    assert all("/_current/5/" in name for name in current.inputFiles())

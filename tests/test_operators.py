@@ -217,6 +217,28 @@ def test_range_selection_is_exact_on_many_distinct_values(spark):
         assert (r.a, r.m, r.b) == (brute(0.01), brute(0.5), brute(0.99))
 
 
+def test_range_selection_splits_crowded_ranges(spark):
+    """One far value must not leave all others in a single range."""
+    from marketlens.functions import stats
+
+    df = spark.range(20000).selectExpr("id / 1e6 as x").union(spark.sql("select 1e12"))
+    stored = []
+    original = stats.checkpointed
+    stats.checkpointed = lambda parts: stored.append(original(parts)) or stored[-1]
+    try:
+        found = exact_percentiles(df, "x", [0.5], ["m"], split_buckets=16).first()
+    finally:
+        stats.checkpointed = original
+    assert found.m == 0.01
+    assert max(r["count"] for r in stored[0].groupBy("_range").count().collect()) < 4000
+
+
+def test_percentiles_of_no_values_are_null(spark):
+    df = spark.createDataFrame([(None,)], "x double")
+    for buckets in (None, 4):
+        assert exact_percentiles(df, "x", [0.5], ["m"], split_buckets=buckets).first().m is None
+
+
 def test_cleaning_with_range_selection_matches(spark, sf001):
     import dataclasses
 
@@ -228,6 +250,7 @@ def test_cleaning_with_range_selection_matches(spark, sf001):
     assert plain.cleaned.count() == ranged.cleaned.count()
     a, b = plain.stages.bounds.first(), ranged.stages.bounds.first()
     assert abs(a._p_low - b._p_low) < 1e-9 and abs(a._p_high - b._p_high) < 1e-9
+    assert "CartesianProduct" not in ranged.cleaned._jdf.queryExecution().toString()
 
 
 def test_cleaning_log_follows_the_config(spark):
