@@ -4,7 +4,8 @@ The first pass decides blocks: those in menus, footers, adverts, forms and the
 like are not main text, those of an article are. Where a page marks no
 article, the share of stop words, the length and the share of linked text
 decide. In the second pass short blocks that the rules leave open take the
-label of the nearest decided neighbours.
+label of the nearest decided neighbours: a heading that of what follows it,
+others that of the blocks beside them in the same element.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from marketlens.llm.arrow_columns import add_columns
 from marketlens.llm.quality_rules import STOP_WORDS
 
 # Elements whose content is never text.
-_UNSEEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|iframe|svg|head|textarea|select|button|object)"
+_UNSEEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|iframe|svg|title|textarea|select|button|object)"
                      r"(?=[\s/>]).*?(?:</\1\s*>|\Z)", re.I | re.S)
 _TAG = re.compile(r"""<(/?)([a-zA-Z][\w:-]*)((?:[^<>"']|"[^"]*"|'[^']*')*+)>|<[!?/][^>]*>""")
 _NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
@@ -29,6 +30,8 @@ _NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'
 BLOCKS = frozenset("""address article aside blockquote body center dd details dialog div dl dt fieldset
 figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr html legend li main menu nav ol option p pre
 section summary table tbody td tfoot th thead tr ul""".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+LINES = HEADINGS | frozenset("p li dt dd td th pre blockquote figcaption".split())
 NEVER_TEXT = frozenset("nav footer aside form dialog menu".split())
 ARTICLE = frozenset("article main".split())
 # Words in class, id and role names that mark other content than the text.
@@ -48,13 +51,15 @@ class Block:
     text: str
     linked: int
     label: bool | None  # main text, other content, or not marked by the page
+    parent: int  # number of the element that holds the block and its like
+    heading: bool
 
 
 def blocks(page: str) -> list[Block]:
     """The page's non-empty blocks in order."""
     found, words, linked = [], [], 0
-    nesting: list[tuple[str, bool | None]] = []
-    label, in_link, breaks, at = None, 0, 0, 0
+    nesting: list[tuple[str, bool | None, int]] = []
+    label, parent, elements, in_link, breaks, at = None, 0, 0, 0, 0, 0
     page = _UNSEEN.sub(" ", page)
 
     def add(raw: str) -> None:
@@ -69,7 +74,7 @@ def blocks(page: str) -> list[Block]:
         nonlocal words, linked, breaks
         text = " ".join(html.unescape("".join(words)).split())
         if text:
-            found.append(Block(text, linked, label))
+            found.append(Block(text, linked, label, parent, bool(nesting) and nesting[-1][0] in HEADINGS))
         words, linked, breaks = [], 0, 0
 
     for tag in _TAG.finditer(page):
@@ -86,15 +91,18 @@ def blocks(page: str) -> list[Block]:
         elif name in BLOCKS:
             close()
             if tag[1]:
-                if any(n == name for n, _ in nesting):
+                if any(x[0] == name for x in nesting):
                     while nesting:
-                        last, label = nesting.pop()
+                        last, label, parent = nesting.pop()
                         if last == name:
                             break
             elif name not in _VOID and not tag[3].endswith("/"):
                 if name in ("p", "li") and nesting and nesting[-1][0] == name:
-                    label = nesting.pop()[1]
-                nesting.append((name, label))
+                    _, label, parent = nesting.pop()
+                nesting.append((name, label, parent))
+                if name not in LINES:
+                    elements += 1
+                    parent = elements
                 label = _marked(name, tag[3], label)
             in_link = 0
     add(page[at:])
@@ -135,16 +143,29 @@ def main_text(page: str | None) -> str:
     if any(b.label for b in found):
         return "\n".join(b.text for b in found if b.label)
     labels = [b.label if b.label is not None else by_rules(b) for b in found]
-    before, after = [None] * len(labels), [None] * len(labels)
-    for i in range(1, len(labels)):
-        before[i] = labels[i - 1] if labels[i - 1] is not None else before[i - 1]
-    for i in range(len(labels) - 2, -1, -1):
-        after[i] = labels[i + 1] if labels[i + 1] is not None else after[i + 1]
-    # An open block joins the text if its decided neighbours agree that it does;
-    # at the edge of a page the only neighbour decides.
-    kept = [label if label is not None else {b, a} - {None} == {True}
-            for label, b, a in zip(labels, before, after)]
-    return "\n".join(b.text for b, keep in zip(found, kept) if keep)
+    before = _nearest(found, labels, range(len(found)))
+    after = _nearest(found, labels, range(len(found) - 1, -1, -1))
+    return "\n".join(b.text for b, label, x, y in zip(found, labels, before, after[::-1])
+                     if (label if label is not None else _inherited(b, x, y)))
+
+
+def _nearest(found: list[Block], labels: list[bool | None], order: range) -> list[tuple]:
+    """For each block, in the given order, the labels of the last decided block
+    before it: of the same element, and of the whole page."""
+    inside, last, nearest = {}, None, []
+    for i in order:
+        nearest.append((inside.get(found[i].parent), last))
+        if labels[i] is not None:
+            inside[found[i].parent] = last = labels[i]
+    return nearest
+
+
+def _inherited(block: Block, before: tuple, after: tuple) -> bool:
+    """The label of an open block; neighbours that disagree make it other content."""
+    if block.heading:
+        return after[1] is True
+    beside = {before[0], after[0]} - {None} or {before[1], after[1]} - {None}
+    return beside == {True}
 
 
 def extract_text(df: DataFrame, page: str = "html", text: str = "text") -> DataFrame:

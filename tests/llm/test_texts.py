@@ -85,6 +85,15 @@ def test_densities_decide_where_no_article_is_marked():
     assert html_text.main_text(page) == f"{prose.strip()}\nShort.\n{prose.strip()}"
 
 
+def test_short_blocks_go_with_their_element_and_headings_with_what_follows():
+    """A page that marks no article and leaves out the end of its head."""
+    prose = "It was the first of the days that they had for it, and the end of a year as well. " * 2
+    page = (f"<head><title>T</title><body><div><a href=/>Home</a></div><div>Buy now</div><div><h1>Title</h1></div>"
+            f"<div><p>By Ann</p><p>{prose}</p><p>The end.</p><h3>More</h3></div>"
+            f"<ul><li><a href=/a>Another story</a></li></ul><div>All rights reserved</div>")
+    assert html_text.main_text(page) == f"Title\nBy Ann\n{prose.strip()}\nThe end."
+
+
 def test_odd_pages(spark):
     pages = [None, "", "<", "plain & simple", "<p", "<article>unclosed <b>text", "<!-- x", "<nav>only</nav>"]
     df = spark.createDataFrame([(i, p, "old") for i, p in enumerate(pages)], "page_id long, html string, text string")
