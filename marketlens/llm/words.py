@@ -3,7 +3,8 @@
 Tokenizers that lower-case a text, drop its white space and merge inside words
 only give the same tokens for a word wherever it stands. So each Python worker
 works out every distinct word once, and a text is put together from its words'
-values with vector operations.
+values with vector operations. Letters are those that Arrow's Unicode tables
+know; letters of newer scripts count as symbols.
 """
 
 from __future__ import annotations
