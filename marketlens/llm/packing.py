@@ -1,8 +1,13 @@
 """Packing documents into training sequences of related text.
 
-Each task packs the documents of its partition, shard by shard. A shard has an
-inverted BM25 index over token ids. The next unused document seeds a sequence;
-its nearest unused neighbours follow until the window is full. The document
+Token ids weigh as in BM25, by how many documents of the whole table hold them.
+Documents are first sorted over the table by their heaviest shared ids, so that
+those with the same rare content meet wherever they were stored; where many
+share the first id, the next ones part them. Each task then packs its range of
+that order, shard by shard. A shard has an inverted index over token ids; a
+related document whose own heaviest ids put it into another shard is not found.
+The next unused document seeds a sequence; its nearest unused neighbours in the
+shard follow until the window is full. The document
 that crosses the border is cut there and seeds the next window with the rest,
 so windows have no padding. What is left at the end of a partition goes into
 sequences whose lengths are powers of two, which need none either.
@@ -11,42 +16,79 @@ sequences whose lengths are powers of two, which need none either.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
-from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField, StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, IntegerType, LongType, StructField, StructType
 
 from marketlens.llm.arrow_columns import int_lists, slices
 from marketlens.llm.shipping import ship_package
 from marketlens.llm.token_store import with_end
 from marketlens.llm.words import TokenizerFile, library_ids
+from marketlens.session import fresh_folder
 
 K1, B = 1.2, 0.75
 SHARD_TOKENS = 1_000_000
 QUERY_TERMS = 24
+PLACE_TERMS = 6
+SLICE_BYTES = 1 << 20
+STORE_FORMAT = {"compression": "zstd", "parquet.enable.dictionary": "false", "parquet.block.size": str(16 << 20)}
+
+
+def distinct_ids(ids: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(document, id, count) of every distinct id of each document, in order."""
+    width = int(ids.max(initial=0)) + 1
+    keys = np.repeat(np.arange(len(offsets) - 1) * width, np.diff(offsets)) + ids
+    keys.sort()
+    first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])) if len(keys) else keys
+    return *np.divmod(keys[first], width), np.diff(np.append(first, len(keys)))
+
+
+@dataclass(frozen=True)
+class Frequencies:
+    """How many documents there are, their mean length, and how many hold each id."""
+
+    documents: int
+    mean_length: float
+    found: np.ndarray
+
+    def weights(self, docs: np.ndarray, terms: np.ndarray, counts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """BM25 weights; ids found in more than half of the documents have none."""
+        found = self.found[terms]
+        rarity = np.log(np.maximum((self.documents - found + 0.5) / (found + 0.5), 1.0))
+        norm = K1 * (1 - B + B * lengths / max(self.mean_length, 1))
+        return rarity * counts * (K1 + 1) / (counts + norm[docs])
+
+
+def places(ids: np.ndarray, offsets: np.ndarray, table: Frequencies) -> list[bytes]:
+    """Sort keys: each document's heaviest ids that others hold too, heaviest first."""
+    docs, terms, counts = distinct_ids(ids, offsets)
+    weights = table.weights(docs, terms, counts, np.diff(offsets))
+    shared = (weights > 0) & (table.found[terms] > 1)
+    docs, terms, weights = docs[shared], terms[shared], weights[shared]
+    order = np.lexsort((-weights, docs))
+    starts = np.searchsorted(docs, np.arange(len(offsets)))
+    heaviest = terms[order].astype(">u4")
+    return [heaviest[a:min(a + PLACE_TERMS, b)].tobytes() for a, b in zip(starts[:-1].tolist(), starts[1:].tolist())]
 
 
 class ShardIndex:
     """BM25 weights of the token ids of a shard's documents.
 
-    A document asks with its ``QUERY_TERMS`` heaviest ids; ids found in more
-    than half of the documents carry no weight.
+    A document asks with its ``QUERY_TERMS`` heaviest ids. Ids weigh by their
+    frequencies in the whole ``table``, by default the shard itself.
     """
 
-    def __init__(self, ids: np.ndarray, offsets: np.ndarray):
+    def __init__(self, ids: np.ndarray, offsets: np.ndarray, table: Frequencies | None = None):
         self.size, lengths = len(offsets) - 1, np.diff(offsets)
         width = int(ids.max(initial=0)) + 1
-        keys = np.repeat(np.arange(self.size) * width, lengths) + ids
-        keys.sort()
-        first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])) if len(keys) else keys
-        counts = np.diff(np.append(first, len(keys)))
-        docs, terms = np.divmod(keys[first], width)
-        found = np.bincount(terms, minlength=width)
-        rarity = np.log(np.maximum((self.size - found + 0.5) / (found + 0.5), 1.0))
-        norm = K1 * (1 - B + B * lengths / max(lengths.mean(), 1)) if self.size else lengths
-        weights = rarity[terms] * counts * (K1 + 1) / (counts + norm[docs])
+        docs, terms, counts = distinct_ids(ids, offsets)
+        table = table or Frequencies(self.size, len(ids) / max(self.size, 1), np.bincount(terms, minlength=width))
+        weights = table.weights(docs, terms, counts, lengths)
         useful = weights > 0
         docs, terms, weights = docs[useful], terms[useful], weights[useful]
         self.terms, self.weights = terms, weights
@@ -70,10 +112,11 @@ class ShardIndex:
         return near[np.argsort(-score[near], kind="stable")]
 
 
-def packing_order(ids: np.ndarray, offsets: np.ndarray, length: int, filled: int) -> list[int]:
+def packing_order(ids: np.ndarray, offsets: np.ndarray, length: int, filled: int,
+                  table: Frequencies | None = None) -> list[int]:
     """The order in which a shard's documents fill windows of ``length``, the
     first of which already holds ``filled`` ids."""
-    index, unused = ShardIndex(ids, offsets), np.ones(len(offsets) - 1, bool)
+    index, unused = ShardIndex(ids, offsets, table), np.ones(len(offsets) - 1, bool)
     sizes, order, seed = np.diff(offsets).tolist(), [], 0
     while len(order) < len(sizes):
         if order and filled:
@@ -135,6 +178,87 @@ class Packer:
         return done
 
 
+def _encoded(df: DataFrame, key: str, text: str, tokenizer: str | None, end_id: int) -> DataFrame:
+    """(key, number, doc_tokens, ids) of every row, stored in a new folder."""
+    spark = df.sparkSession
+    file = spark.sparkContext.broadcast(TokenizerFile.read(tokenizer))
+    source = df.select(F.col(key).alias("key"), F.col(text).alias("text"))
+    schema = StructType([source.schema[0], StructField("number", LongType()), StructField("doc_tokens", LongType()),
+                         StructField("ids", BinaryType())])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table, number = library_ids(file.value.text), TaskContext.get().partitionId() << 40
+        for batch in batches:
+            for part in slices(batch, "text"):
+                ids, at = with_end(*table.values(part.column(1)), end_id)
+                numbers = np.arange(number, number + len(part))
+                number += len(part)
+                yield pa.RecordBatch.from_arrays(
+                    [part.column(0), pa.array(numbers), pa.array(np.diff(at)), id_bytes(ids, at)], names=schema.names)
+
+    ship_package(spark)
+    path = fresh_folder(spark, "packing")
+    source.mapInArrow(run, schema).write.options(**STORE_FORMAT).parquet(path)
+    return spark.read.schema(schema).parquet(path)
+
+
+def id_bytes(ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """Lists of ids as bytes: all low halves of a list, then all high halves,
+    which are mostly zero and so take next to no space once compressed."""
+    halves = ids.astype("<u4").view("<u2").reshape(-1, 2)
+    return pa.array([halves[a:b].T.tobytes() for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist())], pa.binary())
+
+
+def ids_of(column: pa.Array) -> list[np.ndarray]:
+    """The lists that ``id_bytes`` stored."""
+    halves = [np.frombuffer(x.as_buffer(), "<u2").reshape(2, -1) for x in column]
+    return [low.astype(np.int32) | high.astype(np.int32) << 16 for low, high in halves]
+
+
+def joined(lists: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """(items, offsets) of the lists put together."""
+    return np.concatenate(lists), np.concatenate([[0], np.cumsum([len(x) for x in lists])])
+
+
+def table_frequencies(encoded: DataFrame) -> Frequencies:
+    """Frequencies of the ids over all documents; there are as many as the
+    tokenizer has ids, whatever the size of the table."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        library_ids.cache_clear()  # all texts are encoded; leaves its memory to the next steps
+        found = np.zeros(0, np.int64)
+        for batch in batches:
+            for part in slices(batch, "ids", SLICE_BYTES):
+                more = np.bincount(distinct_ids(*joined(ids_of(part.column(0))))[1])
+                if len(more) > len(found):
+                    found, more = more, found
+                found[:len(more)] += more
+        held = np.flatnonzero(found)
+        yield pa.RecordBatch.from_arrays([pa.array(held), pa.array(found[held])], names=["id", "found"])
+
+    rows = encoded.select("ids").mapInArrow(run, "id long, found long").groupBy("id").agg(F.sum("found")).collect()
+    documents, tokens = encoded.agg(F.count("*"), F.sum("doc_tokens")).first()
+    found = np.zeros(max((r[0] for r in rows), default=0) + 1, np.int64)
+    for term, count in rows:
+        found[term] = count
+    return Frequencies(documents, (tokens or 0) / max(documents, 1), found)
+
+
+def _placed(encoded: DataFrame, table) -> DataFrame:
+    """(key, ids) sorted over the whole table by ``places``, then by number."""
+    schema = StructType([encoded.schema["key"], encoded.schema["number"], encoded.schema["ids"],
+                         StructField("place", BinaryType())])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        library_ids.cache_clear()
+        for batch in batches:
+            for part in slices(batch, "ids", SLICE_BYTES):
+                place = places(*joined(ids_of(part.column(2))), table.value)
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(place, pa.binary())], names=schema.names)
+
+    placed = encoded.select("key", "number", "ids").mapInArrow(run, schema)
+    return placed.repartitionByRange("place", "number").sortWithinPartitions("place", "number").select("key", "ids")
+
+
 def pack_documents(df: DataFrame, length: int = 2048, key: str = "doc_id", text: str = "text",
                    tokenizer: str | None = None, end_id: int = 1) -> DataFrame:
     """One row per piece of a document: its key, ``start`` in the document,
@@ -147,10 +271,10 @@ def pack_documents(df: DataFrame, length: int = 2048, key: str = "doc_id", text:
     """
     if length < 1 or length & (length - 1):
         raise ValueError("length must be a power of two")
-    file = df.sparkSession.sparkContext.broadcast(TokenizerFile.read(tokenizer))
-    source = df.select(key, text)
+    encoded = _encoded(df, key, text, tokenizer, end_id)
+    table = df.sparkSession.sparkContext.broadcast(table_frequencies(encoded))
     longs = ("start", "length", "doc_tokens", "sequence_id", "offset")
-    schema = StructType([source.schema[0], *(StructField(x, LongType()) for x in longs),
+    schema = StructType([df.select(key).schema[0], *(StructField(x, LongType()) for x in longs),
                          StructField("token_ids", ArrayType(IntegerType()))])
     arrow_key = None
 
@@ -166,22 +290,20 @@ def pack_documents(df: DataFrame, length: int = 2048, key: str = "doc_id", text:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         nonlocal arrow_key
-        table = library_ids(file.value.text)
         packer = Packer(length, TaskContext.get().partitionId() << 40)
         keys, shard, held = [], [], 0
 
         def pack() -> list[tuple]:
-            offsets = np.concatenate([[0], np.cumsum([len(x) for x in shard])])
-            order = packing_order(np.concatenate(shard), offsets, length, packer.filled)
+            order = packing_order(*joined(shard), length, packer.filled, table.value)
             return [piece for doc in order for piece in packer.place(keys[doc], shard[doc])]
 
         for batch in batches:
             arrow_key = batch.schema.field(0).type
-            for part in slices(batch, text):
-                ids, at = with_end(*table.values(part.column(text)), end_id)
+            for part in slices(batch, "ids", SLICE_BYTES):
+                ids = ids_of(part.column(1))
                 keys += part.column(0).to_pylist()
-                shard += np.split(ids, at[1:-1])
-                held += len(ids)
+                shard += ids
+                held += sum(map(len, ids))
                 if held >= SHARD_TOKENS:
                     yield from rows(pack())
                     keys, shard, held = [], [], 0
@@ -189,5 +311,4 @@ def pack_documents(df: DataFrame, length: int = 2048, key: str = "doc_id", text:
             yield from rows(pack())
         yield from rows(packer.close())
 
-    ship_package(df.sparkSession)
-    return source.mapInArrow(run, schema)
+    return _placed(encoded, table).mapInArrow(run, schema)

@@ -73,6 +73,17 @@ def test_neighbours_share_rare_ids():
     assert index.neighbours(0, np.array([False, True, True, True, True])).tolist() == [3]
 
 
+def test_related_documents_meet_from_anywhere_in_the_table(spark):
+    """Made-up texts: each of 40 has a twin with the same rare words, stored far away."""
+    texts = [" ".join(f"{a}{b}x{c}" for c in "abcdefghij") for a in "bcdfghjk" for b in "aeiou"]
+    rows = [(i + 100 * half, text) for half in (0, 1) for i, text in enumerate(texts)]
+    docs = spark.createDataFrame(spark.sparkContext.parallelize(rows, 8), "doc_id long, text string")
+    found = defaultdict(set)
+    for r in packing.pack_documents(docs, 128).collect():
+        found[r.doc_id].add(r.sequence_id)
+    assert all(found[i] & found[i + 100] for i in range(len(texts)))
+
+
 def greedy(word: str, first: set, later: set) -> int:
     at, count = 0, 0
     while at < len(word):
