@@ -1,9 +1,9 @@
 """The main text of web pages, by two passes over their blocks.
 
 The first pass decides blocks: those in menus, footers, adverts, forms and the
-like are not main text, those of an article are. Where a page marks no
-article, the share of stop words, the length and the share of linked text
-decide. In the second pass short blocks that the rules leave open take the
+like are not main text, those of an article are. For blocks that the page does
+not mark, beside an article or without one, the share of stop words, the length
+and the share of linked text decide. In the second pass short blocks that the rules leave open take the
 label of the nearest decided neighbours: a heading that of what follows it,
 others that of the blocks beside them in the same element.
 """
@@ -140,8 +140,6 @@ _STOP = frozenset(STOP_WORDS)
 def main_text(page: str | None) -> str:
     """The main blocks of a page, one per line; empty if it has none."""
     found = blocks(page or "")
-    if any(b.label for b in found):
-        return "\n".join(b.text for b in found if b.label)
     labels = [b.label if b.label is not None else by_rules(b) for b in found]
     before = _nearest(found, labels, range(len(found)))
     after = _nearest(found, labels, range(len(found) - 1, -1, -1))

@@ -85,6 +85,12 @@ def test_densities_decide_where_no_article_is_marked():
     assert html_text.main_text(page) == f"{prose.strip()}\nShort.\n{prose.strip()}"
 
 
+def test_a_story_beside_a_teaser_article_is_kept():
+    prose = "This is the story of a house that was on the hill and of the people who lived in it for years. "
+    page = f"<body><div><p>{prose * 3}</p><p>Short.</p><p>{prose}</p></div><article>Teaser</article></body>"
+    assert html_text.main_text(page) == f"{(prose * 3).strip()}\nShort.\n{prose.strip()}\nTeaser"
+
+
 def test_short_blocks_go_with_their_element_and_headings_with_what_follows():
     """A page that marks no article and leaves out the end of its head."""
     prose = "It was the first of the days that they had for it, and the end of a year as well. " * 2
