@@ -13,6 +13,7 @@ from __future__ import annotations
 import html
 import re
 from dataclasses import dataclass
+from enum import Enum
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -34,7 +35,8 @@ HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 LINES = HEADINGS | frozenset("p li dt dd td th pre blockquote figcaption".split())
 NEVER_TEXT = frozenset("nav footer aside form dialog menu".split())
 ARTICLE = frozenset("article main".split())
-# Words in class, id and role names that mark other content than the text.
+# Class, id and role names that mark other content than the text. Longer names
+# that hold one of these words ("has-sidebar") only cast doubt.
 OTHER_CONTENT = frozenset("""ad ads advert adverts advertisement sponsored promo banner cookie cookies consent
 notice alert popup modal newsletter subscribe sidebar menu navigation nav navbar breadcrumb breadcrumbs footer
 comment comments disqus respond related recommended share sharing social toolbar widget pagination pager
@@ -44,6 +46,19 @@ _VOID = frozenset("br hr img input link meta area base col embed source track wb
 STOP_LOW, STOP_HIGH, LINKS_HIGH, SHORT, LONG = 0.05, 0.12, 0.2, 70, 200
 
 
+class Mark(Enum):
+    """What the elements around a block say about it."""
+
+    OPEN = "nothing"
+    TEXT = "main text"
+    DOUBTFUL = "other content, unless it reads like prose"
+    NAMED = "other content, by a name; an article inside may still be text"
+    OTHER = "other content"
+
+
+LABELS = {Mark.TEXT: True, Mark.NAMED: False, Mark.OTHER: False}
+
+
 @dataclass
 class Block:
     """The text between two block borders, and how much of it is linked."""
@@ -53,13 +68,14 @@ class Block:
     label: bool | None  # main text, other content, or not marked by the page
     parent: int  # number of the element that holds the block and its like
     heading: bool
+    doubtful: bool = False
 
 
 def blocks(page: str) -> list[Block]:
     """The page's non-empty blocks in order."""
     found, words, linked = [], [], 0
-    nesting: list[tuple[str, bool | None, int]] = []
-    label, parent, elements, in_link, breaks, at = None, 0, 0, 0, 0, 0
+    nesting: list[tuple[str, Mark, int]] = []
+    mark, parent, elements, in_link, breaks, at = Mark.OPEN, 0, 0, 0, 0, 0
     page = _UNSEEN.sub(" ", page)
 
     def add(raw: str) -> None:
@@ -74,7 +90,8 @@ def blocks(page: str) -> list[Block]:
         nonlocal words, linked, breaks
         text = " ".join(html.unescape("".join(words)).split())
         if text:
-            found.append(Block(text, linked, label, parent, bool(nesting) and nesting[-1][0] in HEADINGS))
+            found.append(Block(text, linked, LABELS.get(mark), parent,
+                               bool(nesting) and nesting[-1][0] in HEADINGS, mark is Mark.DOUBTFUL))
         words, linked, breaks = [], 0, 0
 
     for tag in _TAG.finditer(page):
@@ -93,36 +110,42 @@ def blocks(page: str) -> list[Block]:
             if tag[1]:
                 if any(x[0] == name for x in nesting):
                     while nesting:
-                        last, label, parent = nesting.pop()
+                        last, mark, parent = nesting.pop()
                         if last == name:
                             break
             elif name not in _VOID and not tag[3].endswith("/"):
                 if name in ("p", "li") and nesting and nesting[-1][0] == name:
-                    _, label, parent = nesting.pop()
-                nesting.append((name, label, parent))
+                    _, mark, parent = nesting.pop()
+                nesting.append((name, mark, parent))
                 if name not in LINES:
                     elements += 1
                     parent = elements
-                label = _marked(name, tag[3], label)
+                if name == "header" and mark is not Mark.TEXT and not any(x[0] in ARTICLE for x in nesting):
+                    mark = Mark.OTHER
+                mark = _marked(name, tag[3], mark)
             in_link = 0
     add(page[at:])
     close()
     return found
 
 
-def _marked(name: str, attributes: str, outer: bool | None) -> bool | None:
-    """What an element says about its content; other content stays so inside."""
-    if outer is False or name in NEVER_TEXT or name == "header" and outer is None:
-        return False
-    if name not in ("html", "body", "article", "main") and "=" in attributes:
-        for value in _NAMED.findall(attributes):
-            if OTHER_CONTENT.intersection(re.split(r"[\s_-]+", "".join(value).lower())):
-                return False
-    return True if name in ARTICLE else outer
+def _marked(name: str, attributes: str, outer: Mark) -> Mark:
+    """What an element says about its content, given what those around it say."""
+    if outer is Mark.OTHER or name in NEVER_TEXT:
+        return Mark.OTHER
+    if name in ARTICLE:
+        return Mark.DOUBTFUL if outer is Mark.NAMED else Mark.TEXT
+    if outer is Mark.NAMED or name in ("html", "body") or name in HEADINGS or "=" not in attributes:
+        return outer
+    names = " ".join("".join(x) for x in _NAMED.findall(attributes)).lower()
+    if not OTHER_CONTENT.isdisjoint(names.split()):
+        return Mark.NAMED
+    return outer if OTHER_CONTENT.isdisjoint(re.split(r"[\s_-]+", names)) else Mark.DOUBTFUL
 
 
 def by_rules(block: Block) -> bool | None:
-    """Main text or not by densities; None where a block is too short to tell."""
+    """Main text or not by densities; None where a block is too short to tell,
+    or lies between the limits and nothing casts doubt on it."""
     size, words = len(block.text), block.text.lower().split()
     if block.linked > LINKS_HIGH * size:
         return False
@@ -131,7 +154,7 @@ def by_rules(block: Block) -> bool | None:
     share = sum(w in _STOP for w in words) / len(words)
     if share >= STOP_HIGH:
         return True
-    return None if share >= STOP_LOW or size < LONG else False
+    return None if not block.doubtful and (share >= STOP_LOW or size < LONG) else False
 
 
 _STOP = frozenset(STOP_WORDS)

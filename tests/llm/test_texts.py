@@ -91,6 +91,16 @@ def test_a_story_beside_a_teaser_article_is_kept():
     assert html_text.main_text(page) == f"{(prose * 3).strip()}\nShort.\n{prose.strip()}\nTeaser"
 
 
+def test_names_that_hold_a_listed_word_do_not_hide_the_text():
+    prose = "This is the story of a house that was on the hill and of the people who lived in it for years."
+    story = f"<h2 id='related-work'>Others</h2><p>{prose}</p>"
+    for page in (f"<div class='has-sidebar'><article>{story}</article></div>", f"<div class='has-sidebar'>{story}</div>",
+                 f"<div class='widget'><article>{story}</article></div>", f"<article>{story}</article>"):
+        assert html_text.main_text(page) == f"Others\n{prose}"
+    links = "<div class='related-posts'><h3>More</h3><a href='/'>Another story</a></div><div class='ad'>Buy this.</div>"
+    assert html_text.main_text(f"<article>{story}{links}</article>") == f"Others\n{prose}"
+
+
 def test_short_blocks_go_with_their_element_and_headings_with_what_follows():
     """A page that marks no article and leaves out the end of its head."""
     prose = "It was the first of the days that they had for it, and the end of a year as well. " * 2
