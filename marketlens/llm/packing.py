@@ -33,7 +33,6 @@ from marketlens.session import fresh_folder
 
 K1, B = 1.2, 0.75
 SHARD_TOKENS = 1_000_000
-QUERY_TERMS = 24
 PLACE_TERMS = 6
 SLICE_BYTES = 1 << 20
 STORE_FORMAT = {"compression": "zstd", "parquet.enable.dictionary": "false", "parquet.block.size": str(16 << 20)}
@@ -79,7 +78,7 @@ def places(ids: np.ndarray, offsets: np.ndarray, table: Frequencies) -> list[byt
 class ShardIndex:
     """BM25 weights of the token ids of a shard's documents.
 
-    A document asks with its ``QUERY_TERMS`` heaviest ids. Ids weigh by their
+    A document asks with all its ids that have a weight. Ids weigh by their
     frequencies in the whole ``table``, by default the shard itself.
     """
 
@@ -91,7 +90,7 @@ class ShardIndex:
         weights = table.weights(docs, terms, counts, lengths)
         useful = weights > 0
         docs, terms, weights = docs[useful], terms[useful], weights[useful]
-        self.terms, self.weights = terms, weights
+        self.terms = terms
         self.of_doc = np.searchsorted(docs, np.arange(self.size + 1))
         order = np.argsort(terms, kind="stable")
         self.docs, self.scores = docs[order], weights[order]
@@ -99,10 +98,7 @@ class ShardIndex:
 
     def neighbours(self, doc: int, unused: np.ndarray) -> np.ndarray:
         """Unused documents that share weighty ids with ``doc``, best first."""
-        own = slice(self.of_doc[doc], self.of_doc[doc + 1])
-        terms, weights = self.terms[own], self.weights[own]
-        if len(terms) > QUERY_TERMS:
-            terms = terms[np.argpartition(-weights, QUERY_TERMS)[:QUERY_TERMS]]
+        terms = self.terms[self.of_doc[doc]:self.of_doc[doc + 1]]
         if not len(terms):
             return terms
         lists = [slice(self.of_term[t], self.of_term[t + 1]) for t in terms.tolist()]

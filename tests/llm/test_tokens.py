@@ -73,6 +73,14 @@ def test_neighbours_share_rare_ids():
     assert index.neighbours(0, np.array([False, True, True, True, True])).tolist() == [3]
 
 
+def test_neighbours_are_found_by_any_weighty_id():
+    import numpy as np
+
+    docs = [[*range(10, 60), *range(10, 60), 5], [5, 1], [2], [3], [4], [6]]
+    index = packing.ShardIndex(np.concatenate(docs), np.cumsum([0, *map(len, docs)]))
+    assert index.neighbours(0, np.arange(6) > 0).tolist() == [1]
+
+
 def test_related_documents_meet_from_anywhere_in_the_table(spark):
     """Made-up texts: each of 40 has a twin with the same rare words, stored far away."""
     texts = [" ".join(f"{a}{b}x{c}" for c in "abcdefghij") for a in "bcdfghjk" for b in "aeiou"]
