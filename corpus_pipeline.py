@@ -23,9 +23,20 @@ def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The first document, by id, of each group of near duplicates."""
-    surplus = near_duplicates(docs).where("doc_id <> component_id").select("doc_id")
-    return docs.join(surplus, "doc_id", "left_anti").select(*docs.columns)
+    """One row, that with the least id, of each group of near duplicates.
+
+    Ids need not be unique or filled: rows are told apart by a number of their
+    own. A row without an id is kept if no other of its group has one; of rows
+    with equal ids, or none, the first stays.
+    """
+    path = fresh_folder(spark, "numbered_documents")
+    docs.withColumn("row_number", F.monotonically_increasing_id()).write.parquet(path)
+    rows = spark.read.parquet(path)
+    groups = near_duplicates(rows, "row_number").select("row_number", "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_number"))
+    kept = (rows.select("doc_id", "row_number").join(groups, "row_number")
+            .groupBy("component_id").agg(first["row_number"].alias("row_number")))
+    return rows.join(kept, "row_number", "left_semi").select(*docs.columns)
 
 
 def privacy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
