@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from marketlens.llm import bpe
 from marketlens.llm.checksums import crc32_of_ids
+from marketlens.llm.decontamination import find_passages
 from marketlens.llm.embedding_links import near_vectors
 from marketlens.llm.html_text import extract_text
 from marketlens.llm.packing import pack_documents
@@ -78,6 +79,14 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
         "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")), "base_failed", "kept")
 
 
+def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents hold passages of benchmark items, and how many words of them."""
+    found = find_passages(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+                        (F.col("n_hit") > 0).alias("contaminated"))
+
+
 def pseudonymous_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its personal data replaced by pseudonyms."""
     return pseudonymize(read(spark, data_dir, "documents").select("doc_id", "text"),
