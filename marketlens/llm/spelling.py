@@ -25,8 +25,8 @@ from marketlens.session import checkpointed, fresh_folder
 LETTERS = r"[A-Za-zÀ-ÿ]+"
 CAPITALS, SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 SLICE_BYTES = 1 << 20
-# Nodes up to this depth are numbered by their letters, of 21 bits each.
-SPELT_DEPTH = 3
+# Bits for a letter of Latin-1, and for any other; a node's number has 63.
+LATIN_BITS, WIDE_BITS = 9, 21
 
 
 def lower_ascii(word: Column) -> Column:
@@ -41,14 +41,16 @@ def letter_runs(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
     return runs.withColumn("word", lower_ascii(F.col("word")))
 
 
-def trie_nodes(words: DataFrame, word: str) -> DataFrame:
+def trie_nodes(words: DataFrame, word: str, bits: int) -> DataFrame:
     """(id, nodes): the numbers of the trie nodes on the way to each word, the
     root first.
 
     Words are taken in order, so a word only adds the nodes below the part that
     it shares with the one before. Those that begin with the same letters lie
-    in one task; what depth that covers is numbered by the letters themselves.
+    in one task. As far down as letters of so many ``bits`` fit into a number,
+    the letters themselves are the number.
     """
+    spelt = 63 // bits
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last, path, before = TaskContext.get().partitionId() << 40, [0], ""
@@ -62,8 +64,8 @@ def trie_nodes(words: DataFrame, word: str) -> DataFrame:
                             break
                         shared += 1
                     del path[shared + 1:]
-                    for depth in range(shared + 1, min(SPELT_DEPTH, len(own)) + 1):
-                        path.append(-sum(ord(c) + 1 << 21 * i for i, c in enumerate(own[:depth])))
+                    for depth in range(shared + 1, min(spelt, len(own)) + 1):
+                        path.append(-sum(ord(c) + 1 << bits * i for i, c in enumerate(own[:depth])))
                     more = len(own) + 1 - len(path)
                     path += range(last + 1, last + more + 1)
                     last, before = last + more, own
@@ -73,7 +75,7 @@ def trie_nodes(words: DataFrame, word: str) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([part.column(0), lists], names=["id", "nodes"])
 
     ship_package(words.sparkSession)
-    ordered = (words.select("id", F.col(word).alias("word")).repartition(F.substring("word", 1, SPELT_DEPTH))
+    ordered = (words.select("id", F.col(word).alias("word")).repartition(F.substring("word", 1, spelt))
                .sortWithinPartitions("word"))
     return ordered.mapInArrow(run, "id long, nodes array<long>")
 
@@ -85,8 +87,9 @@ def node_pairs(words: DataFrame) -> DataFrame:
     skipped. A letter that equals the one before it has role 1, others role 2:
     of a run of equal letters only the first can be told from none.
     """
-    both = (trie_nodes(words, "word").withColumnRenamed("nodes", "heads")
-            .join(trie_nodes(words.withColumn("turned", F.reverse("word")), "turned"), "id").join(words, "id"))
+    bits = LATIN_BITS if words.where(F.col("word").rlike(r"[^\x00-\xFF]")).isEmpty() else WIDE_BITS
+    heads = trie_nodes(words, "word", bits).withColumnRenamed("nodes", "heads")
+    both = heads.join(trie_nodes(words.withColumn("turned", F.reverse("word")), "turned", bits), "id").join(words, "id")
     letters, tails = F.split("word", ""), F.reverse("nodes")
     size = F.length("word")
     role = F.transform(F.sequence(F.lit(0), size - 1), lambda i: F.when(

@@ -33,11 +33,11 @@ def plain(words, min_length, ratio):
     return sorted(rows)
 
 
-@pytest.mark.parametrize("min_length,ratio", [(1, 2), (3, 3)])
-def test_variants_equal_all_pairs(spark, min_length, ratio):
+@pytest.mark.parametrize("min_length,ratio,letters", [(1, 2, "aabÿ😀"), (3, 3, "aabÿz")])
+def test_variants_equal_all_pairs(spark, min_length, ratio, letters):
     """Made-up words over few letters, so that most have near ones."""
     rng = random.Random(ratio)
-    kinds = ["".join(rng.choice("aabÿ😀") for _ in range(rng.randrange(1, 8))) for _ in range(300)]
+    kinds = ["".join(rng.choice(letters) for _ in range(rng.randrange(1, 10))) for _ in range(300)]
     words = [w for w in kinds for _ in range(int(2 ** rng.uniform(0, 9)))] + [None, None, "", "", "é" * 3000, "é" * 3000, "é" * 2999, "é" * 2999]
     got = spelling_variants(spark.createDataFrame([(w,) for w in words], "word string").repartition(7),
                             min_length=min_length, ratio=ratio)
