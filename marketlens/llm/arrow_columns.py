@@ -12,6 +12,8 @@ from pyspark.sql.types import StructType
 from marketlens.llm.shipping import ship_package
 
 SLICE_BYTES = 8 << 20
+# For work that takes many times the room of its input, as token ids do.
+SMALL_SLICE_BYTES = 1 << 20
 
 
 def slices(batch: pa.RecordBatch, column: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
@@ -33,7 +35,8 @@ def slices(batch: pa.RecordBatch, column: str, limit: int = SLICE_BYTES) -> Iter
 
 
 def add_columns(df: DataFrame, column: str, added: StructType,
-                open_task: Callable[[], Callable[[pa.RecordBatch], list[pa.Array]]]) -> DataFrame:
+                open_task: Callable[[], Callable[[pa.RecordBatch], list[pa.Array]]],
+                limit: int = SLICE_BYTES) -> DataFrame:
     """``df`` with the columns ``added``, computed from slices of its rows.
 
     ``open_task`` runs once per task and returns the function that gives the
@@ -47,7 +50,7 @@ def add_columns(df: DataFrame, column: str, added: StructType,
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compute = open_task()
         for batch in batches:
-            for part in slices(batch, column):
+            for part in slices(batch, column, limit):
                 columns = [part.column(name) for name in kept] + compute(part)
                 yield pa.RecordBatch.from_arrays(columns, names=[*kept, *added.names])
 

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
-from marketlens.llm.arrow_columns import add_columns, int_lists, list_parts
+from marketlens.llm.arrow_columns import SMALL_SLICE_BYTES, add_columns, int_lists, list_parts
 from marketlens.llm.words import TokenizerFile, WordTable, parsed, special_ids
 
 
@@ -62,7 +62,7 @@ def merged_ids(text: str) -> WordTable:
     model = spec["model"]
     table = MergeTable(model["vocab"], model["merges"], model["end_of_word_suffix"])
     return WordTable(lambda words: [np.array(table.encode(w), "<i4").tobytes() for w in words],
-                     "<i4", special_ids(spec))
+                     "<i4", special_ids(spec), text)
 
 
 @functools.lru_cache(maxsize=2)
@@ -90,7 +90,8 @@ def encode(df: DataFrame, tokenizer: str | None = None, text: str = "text",
         table = merged_ids(file.value.text)
         return lambda rows: [int_lists(*table.values(rows.column(text)))]
 
-    return add_columns(df, text, StructType([StructField(ids, ArrayType(IntegerType()))]), open_task)
+    return add_columns(df, text, StructType([StructField(ids, ArrayType(IntegerType()))]), open_task,
+                       SMALL_SLICE_BYTES)
 
 
 def decode(df: DataFrame, tokenizer: str | None = None, ids: str = "token_ids",
@@ -114,4 +115,4 @@ def decode(df: DataFrame, tokenizer: str | None = None, ids: str = "token_ids",
 
         return compute
 
-    return add_columns(df, ids, StructType([StructField(text, StringType())]), open_task)
+    return add_columns(df, ids, StructType([StructField(text, StringType())]), open_task, SMALL_SLICE_BYTES)

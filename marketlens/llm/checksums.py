@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import LongType, StructField, StructType
 
-from marketlens.llm.arrow_columns import add_columns, list_parts
+from marketlens.llm.arrow_columns import SMALL_SLICE_BYTES, add_columns, list_parts
 
 
 def crc32_of_ids(df: DataFrame, ids: str = "token_ids", checksum: str = "ids_crc32") -> DataFrame:
@@ -22,4 +22,5 @@ def crc32_of_ids(df: DataFrame, ids: str = "token_ids", checksum: str = "ids_crc
         found = [zlib.crc32(data[a:b]) for a, b in zip(bounds, bounds[1:])]
         return [pa.array(np.array(found, np.int64))]
 
-    return add_columns(df, ids, StructType([StructField(checksum, LongType())]), lambda: compute)
+    return add_columns(df, ids, StructType([StructField(checksum, LongType())]), lambda: compute,
+                       SMALL_SLICE_BYTES)

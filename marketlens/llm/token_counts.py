@@ -100,7 +100,7 @@ def piece_counts(text: str) -> WordTable:
     counter = PieceCounter([symbols(piece) for piece in spec["model"]["vocab"]])
     one = np.array([1], "<i4").tobytes()
     return WordTable(lambda words: [np.array([counter.count([*w[:-1], w[-1] + end])], "<i4").tobytes()
-                                    for w in words], "<i4", dict.fromkeys(special_ids(spec), one))
+                                    for w in words], "<i4", dict.fromkeys(special_ids(spec), one), text)
 
 
 def count_tokens(df: DataFrame, text: str = "text", counts: str = "n_tokens",

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField, StructType
 
-from marketlens.llm.arrow_columns import add_columns, int_lists
+from marketlens.llm.arrow_columns import SMALL_SLICE_BYTES, add_columns, int_lists
 from marketlens.llm.words import TokenizerFile, library_ids
 
 FILE_FORMAT = {
@@ -64,7 +64,8 @@ def write_tokens(df: DataFrame, path: str, key: str = "doc_id", text: str = "tex
         return compute
 
     ordered = df.select(key, text).repartitionByRange(key).sortWithinPartitions(key, text)
-    add_columns(ordered, text, STORED, open_task).drop(text).write.options(**FILE_FORMAT).parquet(path)
+    coded = add_columns(ordered, text, STORED, open_task, SMALL_SLICE_BYTES)
+    coded.drop(text).write.options(**FILE_FORMAT).parquet(path)
 
 
 def read_tokens(spark: SparkSession, path: str) -> DataFrame:

@@ -3,8 +3,8 @@
 Tokenizers that lower-case a text, drop its white space and merge inside words
 only give the same tokens for a word wherever it stands. So each Python worker
 works out every distinct word once, and a text is put together from its words'
-values with vector operations. Letters are those that Arrow's Unicode tables
-know; letters of newer scripts count as symbols.
+values with vector operations. Texts with characters that are newer than the
+Unicode tables of Python and Arrow are cut by the tokenizers library instead.
 """
 
 from __future__ import annotations
@@ -32,6 +32,14 @@ _WIDE_SPACE = re.compile("[\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u
 KEPT_WORDS = 300_000
 
 
+@functools.cache
+def _newer_characters() -> re.Pattern:
+    """The code points that Python's Unicode tables don't assign to anything,
+    and those above the planes that its letters came to before Unicode 15."""
+    unknown = [chr(c) for c in range(0x1C80, 0x30000) if unicodedata.category(chr(c)) == "Cn"]
+    return re.compile(f"[{''.join(map(re.escape, unknown))}\U00030000-\U0010ffff]")
+
+
 def default_tokenizer() -> str:
     """The word tokenizer in the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -93,8 +101,8 @@ class WordTable:
     table starts afresh, which changes the time taken but no result.
     """
 
-    def __init__(self, learn: Callable[[list[str]], list[bytes]], dtype, specials: dict[str, bytes]):
-        self.learn, self.dtype, self.specials = learn, np.dtype(dtype), specials
+    def __init__(self, learn: Callable[[list[str]], list[bytes]], dtype, specials: dict[str, bytes], file: str):
+        self.learn, self.dtype, self.specials, self.file = learn, np.dtype(dtype), specials, file
         self.known: dict[str, bytes] = {}
         self.special = re.compile("(" + "|".join(map(re.escape, specials)) + ")") if specials else None
 
@@ -122,6 +130,9 @@ class WordTable:
 
     def _plain(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         spaced = pc.replace_substring_regex(pa.array(texts, pa.large_string()), _NOT_LETTERS, r" \0 ")
+        if any(newer := [not t.isascii() and bool(_newer_characters().search(t)) for t in texts]):
+            cut = [library_words(self.file, t) if new else None for t, new in zip(texts, newer)]
+            spaced = pc.if_else(pa.array(newer), pa.array(cut, pa.large_string()), spaced)
         lists = pc.ascii_split_whitespace(spaced)
         offsets = np.asarray(lists.offsets).astype(np.int64)
         words = lists.flatten().dictionary_encode()
@@ -149,6 +160,20 @@ class WordTable:
         return values
 
 
+@functools.lru_cache(maxsize=2)
+def _library(file: str):
+    from tokenizers import Tokenizer
+
+    return Tokenizer.from_str(file)
+
+
+def library_words(file: str, text: str) -> str:
+    """The words of a text as the tokenizers library cuts it, spaces between."""
+    tokenizer = _library(file)
+    text = tokenizer.normalizer.normalize_str(text)
+    return " ".join(text[a:b] for _, (a, b) in tokenizer.pre_tokenizer.pre_tokenize_str(text))
+
+
 def special_ids(spec: dict) -> dict[str, bytes]:
     return {x["content"]: np.array([x["id"]], "<i4").tobytes() for x in spec["added_tokens"]}
 
@@ -174,4 +199,4 @@ def library_ids(text: str) -> WordTable:
         flat = ids.tobytes()
         return [flat[a:b] for a, b in zip([0, *ends], ends)]
 
-    return WordTable(learn, "<i4", special_ids(spec))
+    return WordTable(learn, "<i4", special_ids(spec), text)

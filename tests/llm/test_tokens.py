@@ -29,6 +29,22 @@ def test_encoding_and_decoding_equal_the_library(spark, documents, library):
     assert got == {k: (v, library.decode(v, skip_special_tokens=False)) for k, v in want.items()}
 
 
+def test_every_character_gets_the_ids_of_the_library(library):
+    """Each code point between two letters, a hundred to a text."""
+    import numpy as np
+    import pyarrow as pa
+
+    from marketlens.llm.words import TokenizerFile, library_ids
+
+    points = [chr(c) for c in range(0x110000) if not 0xD800 <= c < 0xE000]
+    texts = [" ".join(f"a{c}b" for c in points[i:i + 100]) for i in range(0, len(points), 100)]
+    table = library_ids(TokenizerFile.read().text)
+    for at in range(0, len(texts), 1000):
+        ids, ends = table.values(pa.array(texts[at:at + 1000]))
+        for i, want in enumerate(library.encode_batch(texts[at:at + 1000], add_special_tokens=False)):
+            assert np.array_equal(ids[ends[i]:ends[i + 1]], want.ids), texts[at + i]
+
+
 def test_result_columns_replace_equal_names_and_keep_others(documents, empty):
     wide = documents.selectExpr("*", "'kept' AS lang", "1 AS TOKEN_IDS")
     got = bpe.encode(wide)
