@@ -238,3 +238,26 @@ def freight_share_by_state(fact: DataFrame) -> DataFrame:
     share = F.when(F.col("_pf") != 0, F.col("_f").cast("double") / F.col("_pf").cast("double"))
     return agg.select("customer_state", "rows", "price_total", "freight_total",
                       share.alias("freight_share"), "avg_freight")
+
+
+def sales_subtotals(fact: DataFrame) -> DataFrame:
+    """Orders, customers and revenue by category, state and month, with the
+    subtotals of every combination of them.
+
+    ``level`` names the dimensions that a row is grouped by, which tells a
+    missing state in the data from a subtotal over all states. Distinct orders
+    and customers are counted anew on every level.
+    """
+    levels = {"category": "product_category_name_english", "state": "customer_state",
+              "month": F.trunc("order_purchase_timestamp", "month")}
+    # Rows of one order and group are summed up before the eight levels are formed.
+    orders = (fact.groupBy(*(F.col(c).alias(n) if isinstance(c, str) else c.alias(n) for n, c in levels.items()),
+                           "order_id", "customer_id").agg(F.sum("revenue").alias("revenue")))
+    level = F.concat_ws("+", *(F.when(F.grouping(n) == 0, F.lit(n)) for n in levels))
+    found = orders.cube(*levels).agg(
+        F.when(level == "", "total").otherwise(level).alias("level"), F.count_distinct("order_id").alias("orders"),
+        F.count_distinct("customer_id").alias("customers"),
+        F.coalesce(F.sum("revenue"), F.lit(0)).cast("decimal(29,2)").alias("revenue"))
+    return found.select(
+        "level", *levels, "orders", "customers", "revenue",
+        F.try_divide(F.col("revenue").cast("double"), "orders").alias("avg_order_value"))

@@ -55,7 +55,7 @@ def parse_order_timestamps(orders: DataFrame, fmt: str = "yyyy-MM-dd HH:mm:ss")
         purchase.isNotNull().alias("purchase_valid"))
 
 
-def _distinct_orders(orders: DataFrame) -> DataFrame:
+def distinct_order_times(orders: DataFrame) -> DataFrame:
     """One parsed row per order id (repeated order rows are copies)."""
     parsed = parse_order_timestamps(orders)
     return parsed.groupBy("order_id").agg(
@@ -65,7 +65,7 @@ def _distinct_orders(orders: DataFrame) -> DataFrame:
 
 def order_calendar_features(orders: DataFrame) -> DataFrame:
     """Calendar parts, seasons and weekend flag of each order's purchase time."""
-    o = _distinct_orders(orders).where(F.col("purchase_ts").isNotNull())
+    o = distinct_order_times(orders).where(F.col("purchase_ts").isNotNull())
     cal = calendar_columns("purchase_ts")
     names = ("order_year", "order_month", "order_day", "order_dayofweek", "order_week",
              "month_name", "quarter", "season", "vn_season", "is_weekend")
@@ -74,7 +74,7 @@ def order_calendar_features(orders: DataFrame) -> DataFrame:
 
 def order_delivery_features(orders: DataFrame) -> DataFrame:
     """Whole delivery days and delivery speed class of each order."""
-    o = _distinct_orders(orders)
+    o = distinct_order_times(orders)
     days = whole_days_between("purchase_ts", "delivered_ts")
     return o.select("order_id", days.alias("delivery_days"),
                     labels.delivery_category(days).alias("delivery_category"))

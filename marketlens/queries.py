@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from marketlens.config import DEFAULT_CONFIG
 from marketlens.operators import (analytics, approx, baskets, comments, enrich, features, quality,
-                                  reports, validation)
+                                  reports, timelines, validation)
 from marketlens.plans.sales import SalesPlan
-from marketlens.session import job_folder, path_token
+from marketlens.session import fresh_folder, job_folder, path_token
 from marketlens.sources import tables
 
 
@@ -328,6 +328,19 @@ def dashboard_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
                              job_folder(spark, "dashboard_star_schema", path_token(data_dir)))
 
 
+def sales_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.sales_subtotals(_plan(spark, data_dir).fact)
+
+
+def seller_rating_at_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
+    return timelines.seller_rating_at_purchase(
+        *(_table(spark, data_dir, t) for t in ("order_items", "shop_orders", "order_reviews")))
+
+
+def seller_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    return timelines.seller_backlog(*(_table(spark, data_dir, t) for t in ("order_items", "shop_orders")))
+
+
 # Approximate statistics
 
 def approx_price_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -346,6 +359,14 @@ def approx_category_median_price(spark: SparkSession, data_dir: str) -> DataFram
 
 
 
+def customers_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    from marketlens.plans import customer_summaries
+
+    path = fresh_folder(spark, "customers_by_period")
+    customer_summaries.store_daily_summaries(_plan(spark, data_dir).fact, path)
+    return customer_summaries.customers_by_period(spark, path)
+
+
 # Streams: each keeps its checkpoint and sink in a folder per input and per
 # state layout version, so a rerun resumes from where the last run stopped.
 STREAM_STATE_VERSION = "v3"
@@ -386,6 +407,42 @@ def streaming_payment_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return sq.run_payment_totals(spark, tables.table_path(data_dir, "order_payments"), ck, sink)
 
 
+def streaming_weekly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    from marketlens.streaming import feeds
+
+    folders = _stream_folders(spark, "streaming_weekly_sales", data_dir)
+    return feeds.run_weekly_sales(spark, tables.table_path(data_dir, "item_arrivals"), *folders)
+
+
+def streaming_payment_match(spark: SparkSession, data_dir: str) -> DataFrame:
+    from marketlens.streaming import feeds
+
+    folders = _stream_folders(spark, "streaming_payment_match", data_dir)
+    return feeds.run_payment_matches(spark, tables.table_path(data_dir, "item_arrivals"),
+                                     tables.table_path(data_dir, "order_updates"), *folders)
+
+
+def streaming_overdue_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    from marketlens.streaming import feeds
+
+    folders = _stream_folders(spark, "streaming_overdue_orders", data_dir)
+    return feeds.run_overdue_orders(spark, tables.table_path(data_dir, "order_updates"), *folders)
+
+
+def order_tracking_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    from marketlens.streaming import feeds
+
+    folders = _stream_folders(spark, "order_tracking_job", data_dir)
+    return feeds.run_order_history(spark, tables.table_path(data_dir, "order_updates"), *folders)
+
+
+def streaming_shop_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    from marketlens.streaming import feeds
+
+    folders = _stream_folders(spark, "streaming_shop_visits", data_dir)
+    return feeds.run_shop_visits(spark, tables.table_path(data_dir, "events"), *folders)
+
+
 # Models
 
 def customer_segments_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -40,6 +40,17 @@ SCHEMAS: dict[str, T.StructType] = {
 
 TABLES = tuple(SCHEMAS)
 
+# Feeds that arrive row by row, with real timestamps without time zone.
+_T, _L = T.TimestampNTZType(), T.LongType()
+FEEDS: dict[str, T.StructType] = {
+    "item_arrivals": _schema(
+        ("order_id", _S), ("order_item_id", _I), ("price", _M), ("freight_value", _M),
+        ("purchased_at", _T), ("arrived_at", _T)),
+    "order_updates": _schema(("order_id", _S), ("status", _S), ("happened_at", _T), ("arrived_at", _T)),
+    "events": _schema(
+        ("event_id", _L), ("ts", _T), ("user_id", _L), ("event_type", _S), ("value", _D), ("props", _S)),
+}
+
 # Natural key of each table: the columns that should name one distinct row.
 NATURAL_KEYS: dict[str, tuple[str, ...]] = {
     "shop_orders": ("order_id",),

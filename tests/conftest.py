@@ -10,7 +10,7 @@ if str(ROOT) not in sys.path:
     sys.path.insert(0, str(ROOT))
 
 TABLES = ("shop_orders", "order_items", "order_payments", "order_reviews", "buyers", "products",
-          "category_translation")
+          "category_translation", "item_arrivals", "order_updates", "events")
 
 
 def data_root() -> Path:
