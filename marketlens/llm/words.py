@@ -33,11 +33,14 @@ KEPT_WORDS = 300_000
 
 
 @functools.cache
-def _newer_characters() -> re.Pattern:
-    """The code points that Python's Unicode tables don't assign to anything,
-    and those above the planes that its letters came to before Unicode 15."""
-    unknown = [chr(c) for c in range(0x1C80, 0x30000) if unicodedata.category(chr(c)) == "Cn"]
-    return re.compile(f"[{''.join(map(re.escape, unknown))}\U00030000-\U0010ffff]")
+def _newer_characters() -> str:
+    """A pattern of the code points that Python's Unicode tables don't assign to
+    anything, and of the planes that its letters had not come to by Unicode 15."""
+    unknown = np.array([c for c in range(0x1C80, 0x30000) if unicodedata.category(chr(c)) == "Cn"] + [0x30000])
+    first = unknown[np.diff(unknown, prepend=0) > 1]
+    last = unknown[np.diff(unknown, append=0x110000) > 1]
+    last[-1] = 0x10FFFF
+    return "[" + "".join(f"\\x{{{a:x}}}-\\x{{{b:x}}}" for a, b in zip(first, last)) + "]"
 
 
 def default_tokenizer() -> str:
@@ -130,9 +133,10 @@ class WordTable:
 
     def _plain(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         spaced = pc.replace_substring_regex(pa.array(texts, pa.large_string()), _NOT_LETTERS, r" \0 ")
-        if any(newer := [not t.isascii() and bool(_newer_characters().search(t)) for t in texts]):
-            cut = [library_words(self.file, t) if new else None for t, new in zip(texts, newer)]
-            spaced = pc.if_else(pa.array(newer), pa.array(cut, pa.large_string()), spaced)
+        newer = pc.match_substring_regex(spaced, _newer_characters())
+        if pc.any(newer).as_py():
+            cut = [library_words(self.file, t) if new else None for t, new in zip(texts, newer.to_pylist())]
+            spaced = pc.if_else(newer, pa.array(cut, pa.large_string()), spaced)
         lists = pc.ascii_split_whitespace(spaced)
         offsets = np.asarray(lists.offsets).astype(np.int64)
         words = lists.flatten().dictionary_encode()
