@@ -34,14 +34,15 @@ from marketlens.session import fresh_folder
 K1, B = 1.2, 0.75
 SHARD_TOKENS = 1_000_000
 PLACE_TERMS = 6
-SLICE_BYTES = 1 << 20
+SLICE_BYTES, TEXT_SLICE_BYTES = 1 << 20, 2 << 20
 STORE_FORMAT = {"compression": "zstd", "parquet.enable.dictionary": "false", "parquet.block.size": str(16 << 20)}
 
 
 def distinct_ids(ids: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(document, id, count) of every distinct id of each document, in order."""
     width = int(ids.max(initial=0)) + 1
-    keys = np.repeat(np.arange(len(offsets) - 1) * width, np.diff(offsets)) + ids
+    small = np.int32 if len(offsets) * width < 1 << 31 else np.int64
+    keys = np.repeat(np.arange(len(offsets) - 1, dtype=small) * small(width), np.diff(offsets)) + ids
     keys.sort()
     first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])) if len(keys) else keys
     return *np.divmod(keys[first], width), np.diff(np.append(first, len(keys)))
@@ -101,9 +102,10 @@ class ShardIndex:
         terms = self.terms[self.of_doc[doc]:self.of_doc[doc + 1]]
         if not len(terms):
             return terms
-        lists = [slice(self.of_term[t], self.of_term[t + 1]) for t in terms.tolist()]
-        score = np.bincount(np.concatenate([self.docs[x] for x in lists]),
-                            np.concatenate([self.scores[x] for x in lists]), self.size)
+        starts, ends = self.of_term[terms], self.of_term[terms + 1]
+        at = np.repeat(ends - np.cumsum(ends - starts), ends - starts)
+        at += np.arange(len(at))
+        score = np.bincount(self.docs[at], self.scores[at], self.size)
         near = np.flatnonzero((score > 0) & unused)
         return near[np.argsort(-score[near], kind="stable")]
 
@@ -185,7 +187,7 @@ def _encoded(df: DataFrame, key: str, text: str, tokenizer: str | None, end_id:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table, number = library_ids(file.value.text), TaskContext.get().partitionId() << 40
         for batch in batches:
-            for part in slices(batch, "text", SLICE_BYTES):
+            for part in slices(batch, "text", TEXT_SLICE_BYTES):
                 ids, at = with_end(*table.values(part.column(1)), end_id)
                 numbers = np.arange(number, number + len(part))
                 number += len(part)

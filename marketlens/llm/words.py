@@ -29,7 +29,7 @@ _NOT_LETTERS = r"'(?:s|t|re|ve|m|ll|d)|[^\s\p{L}\p{N}]+|\p{N}"
 # White space outside ASCII, as the tokenizers' own patterns define it.
 _WIDE_SPACE = re.compile("[\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
 
-KEPT_WORDS = 300_000
+KEPT_WORDS = 500_000
 
 
 @functools.cache
@@ -80,11 +80,16 @@ def byte_alphabet() -> dict[int, str]:
     return {b: chr(b) for b in own} | {b: chr(256 + i) for i, b in enumerate(others)}
 
 
-_ALPHABET = byte_alphabet()
+_ALPHABET = byte_alphabet() | {0x20: " "}
 
 
-def in_byte_alphabet(word: str) -> str:
-    return word if word.isascii() and word.isprintable() else word.encode().decode("latin-1").translate(_ALPHABET)
+def in_byte_alphabet(words: list[str]) -> list[str]:
+    """Words without spaces, spelt in the byte alphabet; all at once, as most
+    new words of a text are rare."""
+    line = " ".join(words)
+    if line.isascii() and line.isprintable():
+        return words
+    return line.encode().decode("latin-1").translate(_ALPHABET).split(" ")
 
 
 def normalized(text: str) -> str:
@@ -106,7 +111,7 @@ class WordTable:
 
     def __init__(self, learn: Callable[[list[str]], list[bytes]], dtype, specials: dict[str, bytes], file: str):
         self.learn, self.dtype, self.specials, self.file = learn, np.dtype(dtype), specials, file
-        self.known: dict[str, bytes] = {}
+        self.known: dict[str, bytes] = {"": b""}
         self.special = re.compile("(" + "|".join(map(re.escape, specials)) + ")") if specials else None
 
     def values(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -146,21 +151,22 @@ class WordTable:
         codes = np.asarray(words.indices)
         lengths = sizes[codes]
         ends = np.cumsum(lengths)
-        index = np.repeat(starts[codes] - (ends - lengths), lengths)
-        index += np.arange(len(index))
+        index = np.repeat((starts[codes] - (ends - lengths)).astype(np.int32), lengths)
+        index += np.arange(len(index), dtype=np.int32)
         return flat[index], np.concatenate([[0], ends])[offsets - offsets[0]]
 
     def _lookup(self, words: list[str]) -> list[bytes]:
         values = list(map(self.known.get, words))
-        if None in values:
-            new = [w for w, v in zip(words, values) if v is None and w]
-            if len(self.known) + len(new) > KEPT_WORDS:
-                self.known, new = {}, [w for w in words if w]
-            self.known[""] = b""
-            for at in range(0, len(new), 100_000):
-                part = new[at:at + 100_000]
-                self.known.update(zip(part, self.learn([in_byte_alphabet(w) for w in part])))
-            values = list(map(self.known.__getitem__, words))
+        missing = [i for i, v in enumerate(values) if v is None]
+        if len(self.known) + len(missing) > KEPT_WORDS:
+            self.known = {"": b""}
+        for at in range(0, len(missing), 100_000):
+            part = missing[at:at + 100_000]
+            new = [words[i] for i in part]
+            learnt = self.learn(in_byte_alphabet(new))
+            self.known.update(zip(new, learnt))
+            for i, value in zip(part, learnt):
+                values[i] = value
         return values
 
 
