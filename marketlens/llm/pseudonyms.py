@@ -4,7 +4,8 @@ Values found by pattern and validated are permuted under a key by a Feistel
 network within their own format: digits stay digits, letters stay letters,
 separators stay where they are, card numbers keep a right check digit, dates
 and network addresses stay valid. Equal values get equal pseudonyms in every
-document, so links between documents survive. All of it is built from Spark's
+document, however a card or phone number is spaced and whichever way a date is
+written, so links between documents survive. All of it is built from Spark's
 own functions.
 """
 
@@ -23,7 +24,8 @@ PATTERNS = {
     "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
     "address": r"(?<![\p{L}\p{N}_]|\d\.)\d{1,3}(?:\.\d{1,3}){3}(?![\p{L}\p{N}_]|\.\d)",
     "iso_date": _START + r"(?:19|20)\d\d-\d\d-\d\d" + _END,
-    "card": _START + r"\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}" + _END,
+    "day_first_date": _START + r"[0-3]\d/[01]\d/(?:19|20)\d\d" + _END,
+    "card": _START + r"(?:\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}|\d{4}[ -]\d{6}[ -]\d{5})" + _END,
     "phone": r"(?<![\p{L}\p{N}_+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{2,4})[ .-]\d{3,4}[ .-]\d{3,4}" + _END,
     "social": _START + r"\d{3}-\d\d-\d{4}" + _END,
     "secret": _START + r"(?:[0-9a-f]{32,64}|[0-9A-F]{32,64})" + _END,
@@ -99,21 +101,40 @@ def luhn_sum(digits: Column, doubled_from_last: int) -> Column:
     return F.aggregate(F.transform(F.sequence(F.lit(1), size), weigh), F.lit(0), lambda total, d: total + d)
 
 
+def _digits(value: Column) -> Column:
+    return F.regexp_replace(value, "[^0-9]", "")
+
+
+def _spaced_like(value: Column, digits: Column) -> Column:
+    """``value`` with its digits replaced, in order, by those of ``digits``."""
+    def one(i: Column) -> Column:
+        own = value.substr(i, F.lit(1))
+        return F.when(own.between("0", "9"), digits.substr(F.length(_digits(value.substr(F.lit(1), i))), F.lit(1))).otherwise(own)
+
+    return F.array_join(F.transform(F.sequence(F.lit(1), F.length(value)), one), "")
+
+
 def _card(value: Column, key: str) -> Column:
-    digits = F.regexp_replace(value, "[^0-9]", "")
+    digits = _digits(value)
     valid = F.length(digits).between(13, 19) & (luhn_sum(digits, 1) % 10 == 0)
 
     def with_check(body: Column) -> Column:
-        return F.concat(body, F.pmod(-luhn_sum(F.regexp_replace(body, "[^0-9]", ""), 0), F.lit(10)).cast("string"))
+        return F.concat(body, F.pmod(-luhn_sum(body, 0), F.lit(10)).cast("string"))
+
+    body = permuted_text(digits.substr(F.lit(1), F.length(digits) - 1), key, "card")
+    return F.when(valid, let(let(body, with_check), lambda new: _spaced_like(value, new))).otherwise(value)
 
-    body = value.substr(F.lit(1), F.length(value) - 1)
-    return F.when(valid, let(permuted_text(body, key, "card"), with_check)).otherwise(value)
 
+def _phone(value: Column, key: str) -> Column:
+    prefix = F.regexp_extract(value, r"^\+\d{1,3}[ .-]?", 0)
+    local = value.substr(F.length(prefix) + 1, F.length(value))
+    return F.concat(prefix, let(permuted_text(_digits(local), key, "phone"), lambda new: _spaced_like(local, new)))
 
-def _date(value: Column, key: str) -> Column:
-    day = F.datediff(F.try_to_date(value, "yyyy-MM-dd"), F.lit("1900-01-01").cast("date"))
+
+def _date(value: Column, key: str, form: str = "yyyy-MM-dd") -> Column:
+    day = F.datediff(F.try_to_date(value, form), F.lit("1900-01-01").cast("date"))
     moved = F.date_add(F.lit("1900-01-01").cast("date"), permuted_number(day, *DAYS, key, "date").cast("int"))
-    return F.when(day.isNotNull(), F.date_format(moved, "yyyy-MM-dd")).otherwise(value)
+    return F.when(day.isNotNull(), F.date_format(moved, form)).otherwise(value)
 
 
 def _address(value: Column, key: str) -> Column:
@@ -131,7 +152,6 @@ def _address(value: Column, key: str) -> Column:
 def pseudonym(value: Column, key: str) -> Column:
     """The pseudonym of one value found by ``ANY``; an invalid one stays."""
     name, at = F.substring_index(value, "@", 1), F.instr(value, "@")
-    prefix = F.regexp_extract(value, r"^\+\d{1,3}[ .-]?", 0)
 
     def like(kind: str) -> Column:
         return value.rlike(f"^(?:{PATTERNS[kind]})$")
@@ -139,9 +159,9 @@ def pseudonym(value: Column, key: str) -> Column:
     return (F.when(at > 0, F.concat(permuted_text(name, key, "email"), value.substr(at, F.length(value))))
             .when(like("address"), _address(value, key))
             .when(like("iso_date"), _date(value, key))
+            .when(like("day_first_date"), _date(value, key, "dd/MM/yyyy"))
             .when(like("card"), _card(value, key))
-            .when(like("phone"), F.concat(prefix, permuted_text(
-                value.substr(F.length(prefix) + 1, F.length(value)), key, "phone")))
+            .when(like("phone"), _phone(value, key))
             .when(like("social"), permuted_text(value, key, "social"))
             .otherwise(permuted_text(value, key, "secret", letters=6)))
 
@@ -149,12 +169,13 @@ def pseudonym(value: Column, key: str) -> Column:
 def pseudonymize(df: DataFrame, key: str, text: str = "text", found: str | None = None) -> DataFrame:
     """Replace personal data in the whole text: mail addresses (the name before
     the @), phone numbers, card and social security numbers, network addresses,
-    ISO dates and hexadecimal secrets.
+    dates (1984-02-29 or 29/02/1984) and hexadecimal secrets.
 
     ``key`` is secret: who has it can undo the pseudonyms. It becomes part of
     the query plan, so keep plans and event logs as safe as the key. A null
     text stays null; a text without such values stays as it is. ``found`` names
-    a column for the number of values that match a pattern, valid or not.
+    a column for the number of values that match a pattern, valid or not; a
+    column of that name is replaced.
     """
     values = F.regexp_extract_all(F.col(text), F.lit(ANY), F.lit(0))
     between = F.split(F.col(text), ANY, -1)

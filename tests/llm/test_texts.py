@@ -59,6 +59,21 @@ def test_pseudonyms_keep_formats_and_links(spark, empty):
     assert pseudonyms.pseudonymize(empty, "key").count() == 0
 
 
+def test_equal_values_stay_linked_in_every_spelling(spark):
+    """Made-up numbers and dates, each written in several ways."""
+    same = [["4111 1111 1111 1111", "4111111111111111", "4111-1111-1111-1111"], ["3782 822463 10005", "378282246310005"],
+            ["+1 (407) 555-7710", "407.555.7710", "407-555-7710"]]
+    df = spark.createDataFrame([(i, v) for i, group in enumerate(same) for v in group], "n int, text string")
+    found = {}
+    for r in pseudonyms.pseudonymize(df.selectExpr("n", "text AS old", "text"), "key").collect():
+        assert re.sub(r"\d", "0", r.text) == re.sub(r"\d", "0", r.old) and r.text != r.old
+        found.setdefault(r.n, set()).add(re.sub(r"^\+1|\D", "", r.text))
+    assert [len(found[n]) for n in range(3)] == [1, 1, 1]
+    dates = spark.createDataFrame([("1984-02-29",), ("29/02/1984",), ("30/02/1984",)], "text string")
+    iso, other, wrong = (r.text for r in pseudonyms.pseudonymize(dates, "key").collect())
+    assert other == "/".join(reversed(iso.split("-"))) != "29/02/1984" and wrong == "30/02/1984"
+
+
 def test_numbers_are_permuted_one_to_one(spark):
     from pyspark.sql import functions as F
 
