@@ -32,7 +32,7 @@ def products_bought_together(items: DataFrame) -> DataFrame:
             .join(sold.select(F.col("product_id").alias("product_b"), F.col("n").alias("b")), "product_b")
             .crossJoin(total)
             .select("product_a", "product_b", "orders",
-                    (F.col("orders") * F.col("total") / (F.col("a") * F.col("b"))).alias("lift")))
+                    (F.col("orders").cast("double") * F.col("total") / (F.col("a") * F.col("b"))).alias("lift")))
 
 
 def category_reorder_gaps(fact: DataFrame) -> DataFrame:

@@ -24,6 +24,7 @@ from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from marketlens.config import DEFAULT_CONFIG, CleaningConfig
 from marketlens.operators.enrich import FACT_COLUMNS, build_sales_fact
@@ -73,11 +74,11 @@ class IncrementalSalesStore:
     def _raw(self, table: str) -> DataFrame:
         """All merged rows of a raw table (empty before the first merge)."""
         path = self._raw_path(table)
-        cols = SCHEMAS[table].fieldNames()
+        bucket = [T.StructField("_bucket", T.IntegerType())] if table in ORDER_KEYED else []
+        schema = T.StructType(SCHEMAS[table].fields + bucket)
         if not self._exists(path):
-            return self.spark.createDataFrame([], SCHEMAS[table])
-        return self.spark.read.parquet(path).select(*cols, *(["_bucket"] if table in ORDER_KEYED
-                                                          else []))
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(path).select(*schema.names)
 
     def _versions(self) -> DataFrame:
         """Finished merges; a compaction has no batch."""
@@ -162,7 +163,7 @@ class IncrementalSalesStore:
         for table, rows in batch.items():
             self._write_raw(batch_id, table, rows)
         self._affected_orders(batch).write.mode("append").parquet(orders)
-        self._join_orders(self.spark.read.parquet(orders)).write.mode("overwrite").parquet(
+        self._join_orders(self.spark.read.schema("order_id string, _bucket int").parquet(orders)).write.mode("overwrite").parquet(
             f"{self.root}/sales/version={version}")
         self._finish(version, str(batch_id))
         if version - first >= self.compact_every:
@@ -196,8 +197,6 @@ class IncrementalSalesStore:
 
 def build_schema():
     """Schema of the 24-column joined sales table."""
-    from pyspark.sql import types as T
-
     types = {**{f.name: f.dataType for t in TABLES for f in SCHEMAS[t].fields},
              "payment_value": T.DecimalType(28, 2)}
     types["product_category_name_english"] = T.StringType()

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.calendar import calendar_columns
 from marketlens.operators.reports import CATEGORY
+from marketlens.session import fresh_folder
 
 # Each dimension table and the column that the sales rows find it by.
 KEYS = {"products": "product_id", "customers": "customer_id", "calendar": "day"}
@@ -38,9 +39,12 @@ def star_schema(fact: DataFrame) -> dict[str, DataFrame]:
 def write_star_schema(fact: DataFrame, folder: str) -> DataFrame:
     """Write the four tables as Parquet under ``folder``, replacing earlier
     ones, and return for each, read back, its ``rows`` and ``matched``: the
-    sales rows that find exactly one row in it."""
+    sales rows that find exactly one row in it. The sales rows are worked out
+    and stored once, as all four tables read them."""
     spark, stored = fact.sparkSession, {}
-    for name, table in star_schema(fact).items():
+    path = fresh_folder(spark, "star_schema")
+    fact.write.parquet(path)
+    for name, table in star_schema(spark.read.parquet(path)).items():
         table.write.mode("overwrite").parquet(f"{folder}/{name}")
         stored[name] = spark.read.parquet(f"{folder}/{name}")
     sales, count = stored["sales"], F.count(F.lit(1))

@@ -56,12 +56,13 @@ def scan_csv(spark: SparkSession, path: str, schema: T.StructType,
     return raw.select(*cols, *extra)
 
 
-def scan_quoted_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def scan_quoted_csv(spark: SparkSession, path: str, schema: T.StructType, multiline: bool = True) -> DataFrame:
     """Read a headed CSV file in which only an unquoted empty field is missing:
     quoted empty text and words such as NA stay text. Columns are bound by name
-    and cast; one that the file lacks is left out, for the caller to notice."""
+    and cast; one that the file lacks is left out, for the caller to notice.
+    Without ``multiline``, a large file is read by many tasks."""
     header = spark.read.options(**CSV_OPTIONS).csv(path).columns
-    text = read_written_csv(spark, path, T.StructType([T.StructField(c, T.StringType()) for c in header]))
+    text = read_written_csv(spark, path, T.StructType([T.StructField(c, T.StringType()) for c in header]), multiline)
     return text.select(*(F.col(f.name).try_cast(f.dataType).alias(f.name)
                          for f in schema.fields if f.name in header))
 
@@ -101,13 +102,13 @@ def write_report_csv(report: DataFrame, path: str, order_by: list | None = None)
 _QUOTED_EMPTY = "\u0000quoted-empty\u0000"
 
 
-def read_written_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def read_written_csv(spark: SparkSession, path: str, schema: T.StructType, multiline: bool = True) -> DataFrame:
     """Read CSV written by ``write_fact_csv`` / ``write_report_csv`` back with
     its schema: an unquoted empty field is NULL, a quoted empty field is the
     empty string, and quoted fields may span lines."""
     raw = (spark.read.schema(schema)
            .option("header", "true").option("quote", '"').option("escape", '"')
-           .option("multiLine", "true").option("emptyValue", _QUOTED_EMPTY)
+           .option("multiLine", str(multiline).lower()).option("emptyValue", _QUOTED_EMPTY)
            .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
            .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss").option("dateFormat", "yyyy-MM-dd")
            .option("mode", "FAILFAST")

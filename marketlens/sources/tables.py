@@ -68,7 +68,7 @@ def _read_table(spark: SparkSession, name: str, fmt: str, path: str) -> DataFram
         elif fmt == "quoted_csv":
             from marketlens.sources.csv_io import scan_quoted_csv
 
-            df = scan_quoted_csv(spark, path, SCHEMAS[name])
+            df = scan_quoted_csv(spark, path, SCHEMAS[name], multiline=name in FREE_TEXT_TABLES)
         else:
             df = spark.read.parquet(path)
     except Exception as exc:  # the reader reports a missing path as AnalysisException

@@ -45,3 +45,17 @@ def test_price_bands_and_seasons_are_parameters(spark, sf001):
     wrong = rows.where((F.col("price_segment") != F.when(F.col("price") <= 100, "Low").otherwise("High"))
                        | (F.col("season") != F.when(F.col("order_month").between(4, 9), "Warm").otherwise("Cold")))
     assert rows.count() > 0 and wrong.count() == 0
+
+
+def test_a_large_export_is_read_by_several_tasks(spark, tmp_dir):
+    """Made-up products; only tables with free text need whole files."""
+    file = Path(tmp_dir) / "products.csv"
+    file.write_text("product_id,product_category_name,product_weight_g,product_length_cm,product_height_cm,product_width_cm\n"
+                    + "".join(f'p{i},"",{i},1,1,1\n' for i in range(50000)))
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "200KB")
+    try:
+        products = load_table(spark, tmp_dir, "products", "quoted_csv", str(file))
+        assert products.rdd.getNumPartitions() > 1 and products.where("product_category_name = ''").count() == 50000
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)

@@ -212,3 +212,19 @@ def test_hot_product_join_is_split(spark, sf01, tmp_dir):
                 spark.conf.set(k, v)
     assert rows == queries.build_sales_fact(spark, sf01).count()
     assert "SortMergeJoin(skew=true) [product_id" in text
+
+
+def test_a_first_batch_may_be_empty(spark, tmp_dir):
+    """Made-up rows: tables without rows come first, then one order's item."""
+    from decimal import Decimal
+
+    from marketlens.plans.incremental import IncrementalSalesStore
+    from tests import helpers
+
+    store = IncrementalSalesStore(spark, f"{tmp_dir}/store", buckets=2)
+    store.merge_batch("1", {t: helpers.table(spark, t) for t in ("order_items", "products", "shop_orders")})
+    assert store.read_fact().count() == 0
+    store.merge_batch("2", {
+        "order_items": helpers.table(spark, "order_items", [("o", 1, "p", "s", None, Decimal(3), Decimal(1))]),
+        "products": helpers.table(spark, "products", [("p", "perfumery", None, None, None, None)])})
+    assert [r.order_id for r in store.read_fact().collect()] == ["o"]
