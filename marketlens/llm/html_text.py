@@ -23,9 +23,9 @@ from marketlens.llm.arrow_columns import add_columns
 from marketlens.llm.quality_rules import STOP_WORDS
 
 # Elements whose content is never text.
-_UNSEEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|iframe|svg|title|textarea|select|button|object)"
+_UNSEEN = re.compile(r"<!--.*?(?:-->|\Z)|<svg(?:\s[^<>]*)?/>|<(script|style|noscript|template|iframe|svg|title|textarea|select|button|object)"
                      r"(?=[\s/>]).*?(?:</\1\s*>|\Z)", re.I | re.S)
-_TAG = re.compile(r"""<(/?)([a-zA-Z][\w:-]*)((?:[^<>"']|"[^"]*"|'[^']*')*+)>|<[!?/][^>]*>""")
+_TAG = re.compile(r"""<(/?)([a-zA-Z][\w:-]*)((?:=\s*[^\s"'<>][^\s<>]*|[^<>"']|"[^"]*"|'[^']*')*+)>|<[!?/][^>]*>""")
 _NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
 BLOCKS = frozenset("""address article aside blockquote body center dd details dialog div dl dt fieldset

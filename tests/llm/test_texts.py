@@ -93,6 +93,11 @@ def test_article_text_without_the_page_around_it():
     assert html_text.main_text(PAGE) == "A & B\nOne two. Three\nFour <five>"
 
 
+def test_unquoted_attributes_and_empty_drawings_hide_nothing():
+    page = "<article><p title=it's>One.</p><svg/><p>Two.</p><svg width='1' /><p>Three.</p></article>"
+    assert html_text.main_text(page) == "One.\nTwo.\nThree."
+
+
 def test_densities_decide_where_no_article_is_marked():
     prose = "This is the story of a man who was in the town for a day, and of the people that he met there. " * 3
     page = (f"<body><div><a href=1>News</a> <a href=2>Sport and more of it</a></div><p>{prose}</p><p>Short.</p><p>{prose}</p>"
