@@ -1,18 +1,20 @@
 """The main text of web pages, by two passes over their blocks.
 
-The first pass decides blocks: those in menus, footers, adverts, forms and the
-like are not main text, those of an article are. For blocks that the page does
-not mark, beside an article or without one, the share of stop words, the length
-and the share of linked text decide. In the second pass short blocks that the rules leave open take the
-label of the nearest decided neighbours: a heading that of what follows it,
-others that of the blocks beside them in the same element.
+The first pass decides blocks by their share of stop words, their length and
+their share of linked text. What the page says about a block shifts these
+limits: nothing in an article is rejected for its words alone, and nothing in
+menus, footers, adverts, reader comments and the like is accepted. In the
+second pass the blocks left open take the label of the nearest decided
+neighbours: a heading that of what follows it, others that of the blocks beside
+them in the same element. An article without any decided block is text unless
+most of it is linked.
 """
 
 from __future__ import annotations
 
 import html
 import re
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from enum import Enum
 
 import pyarrow as pa
@@ -22,9 +24,11 @@ from pyspark.sql.types import StringType, StructField, StructType
 from marketlens.llm.arrow_columns import add_columns
 from marketlens.llm.quality_rules import STOP_WORDS
 
-# Elements whose content is never text.
-_UNSEEN = re.compile(r"<!--.*?(?:-->|\Z)|<svg(?:\s[^<>]*)?/>|<(script|style|noscript|template|iframe|svg|title|textarea|select|button|object)"
+# Content that is never text: up to its end tag or, without one, the end of the page.
+_UNSEEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|iframe|title|textarea)"
                      r"(?=[\s/>]).*?(?:</\1\s*>|\Z)", re.I | re.S)
+# Elements that are not text either, but end with the element around them.
+HIDDEN = frozenset("template svg select button object".split())
 _TAG = re.compile(r"""<(/?)([a-zA-Z][\w:-]*)((?:=\s*[^\s"'<>][^\s<>]*|[^<>"']|"[^"]*"|'[^']*')*+)>|<[!?/][^>]*>""")
 _NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
@@ -33,14 +37,18 @@ figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr html legend li main me
 section summary table tbody td tfoot th thead tr ul""".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 LINES = HEADINGS | frozenset("p li dt dd td th pre blockquote figcaption".split())
-NEVER_TEXT = frozenset("nav footer aside form dialog menu".split())
+NEVER_TEXT = frozenset("nav footer aside dialog menu".split())
 ARTICLE = frozenset("article main".split())
-# Class, id and role names that mark other content than the text. Longer names
-# that hold one of these words ("has-sidebar") only cast doubt.
-OTHER_CONTENT = frozenset("""ad ads advert adverts advertisement sponsored promo banner cookie cookies consent
+# Class, id and role names that mark other content than the text, alone or as the
+# first or last word of a longer name ("cookie-banner"). Elsewhere in a name they
+# only cast doubt.
+OTHER_CONTENT = frozenset("""ad ads advert adverts advertisement sponsored promo banner cookie cookies consent gdpr
 notice alert popup modal newsletter subscribe sidebar menu navigation nav navbar breadcrumb breadcrumbs footer
-comment comments disqus respond related recommended share sharing social toolbar widget pagination pager
+masthead topbar related recommended share sharing social toolbar widget pagination pager
 search login signup copyright complementary contentinfo""".split())
+COMMENTS = frozenset("comment comments commentlist disqus respond replies".split())
+# Longer names with these words tell how a page is laid out ("has-sidebar").
+STATES = frozenset("has no with without open closed on off enabled disabled".split())
 _VOID = frozenset("br hr img input link meta area base col embed source track wbr".split())
 
 STOP_LOW, STOP_HIGH, LINKS_HIGH, SHORT, LONG = 0.05, 0.12, 0.2, 70, 200
@@ -52,12 +60,11 @@ class Mark(Enum):
     OPEN = "nothing"
     TEXT = "main text"
     DOUBTFUL = "other content, unless it reads like prose"
-    NAMED = "other content, by a name; an article inside may still be text"
+    HELD = "text only if the page has none elsewhere"
+    NAMED = "other content, but an article inside is held back"
     OTHER = "other content"
 
 
-LABELS = {Mark.TEXT: True, Mark.NAMED: False, Mark.OTHER: False}
-
 
 @dataclass
 class Block:
@@ -65,10 +72,9 @@ class Block:
 
     text: str
     linked: int
-    label: bool | None  # main text, other content, or not marked by the page
-    parent: int  # number of the element that holds the block and its like
+    mark: Mark
+    parent: int  # number of the article or other element that holds the block and its like
     heading: bool
-    doubtful: bool = False
 
 
 def blocks(page: str) -> list[Block]:
@@ -76,6 +82,7 @@ def blocks(page: str) -> list[Block]:
     found, words, linked = [], [], 0
     nesting: list[tuple[str, Mark, int]] = []
     mark, parent, elements, in_link, breaks, at = Mark.OPEN, 0, 0, 0, 0, 0
+    hidden: list[str] = []  # the open hidden element and the blocks opened in it
     page = _UNSEEN.sub(" ", page)
 
     def add(raw: str) -> None:
@@ -90,15 +97,31 @@ def blocks(page: str) -> list[Block]:
         nonlocal words, linked, breaks
         text = " ".join(html.unescape("".join(words)).split())
         if text:
-            found.append(Block(text, linked, LABELS.get(mark), parent,
-                               bool(nesting) and nesting[-1][0] in HEADINGS, mark is Mark.DOUBTFUL))
+            found.append(Block(text, linked, mark, parent, bool(nesting) and nesting[-1][0] in HEADINGS))
         words, linked, breaks = [], 0, 0
 
     for tag in _TAG.finditer(page):
-        add(page[at:tag.start()])
+        if not hidden:
+            add(page[at:tag.start()])
         at = tag.end()
         name = (tag[2] or "").lower()
-        if name == "br":
+        if hidden:
+            if not tag[1]:
+                if (name in BLOCKS or name == hidden[0]) and name not in _VOID and not tag[3].endswith("/"):
+                    hidden.append(name)
+                continue
+            if name in hidden:
+                while hidden.pop() != name:
+                    pass
+                continue
+            if name not in BLOCKS or all(x[0] != name for x in nesting):
+                continue
+            hidden = []
+        if name in HIDDEN:
+            if not tag[1] and not tag[3].endswith("/"):
+                add(" ")
+                hidden = [name]
+        elif name == "br":
             add(" ")
             breaks += 1
             if breaks == 2:
@@ -117,14 +140,15 @@ def blocks(page: str) -> list[Block]:
                 if name in ("p", "li") and nesting and nesting[-1][0] == name:
                     _, mark, parent = nesting.pop()
                 nesting.append((name, mark, parent))
-                if name not in LINES:
-                    elements += 1
-                    parent = elements
                 if name == "header" and mark is not Mark.TEXT and not any(x[0] in ARTICLE for x in nesting):
                     mark = Mark.OTHER
                 mark = _marked(name, tag[3], mark)
+                if name in ARTICLE or name not in LINES and mark is not Mark.TEXT:
+                    elements += 1
+                    parent = elements
             in_link = 0
-    add(page[at:])
+    if not hidden:
+        add(page[at:])
     close()
     return found
 
@@ -133,28 +157,53 @@ def _marked(name: str, attributes: str, outer: Mark) -> Mark:
     """What an element says about its content, given what those around it say."""
     if outer is Mark.OTHER or name in NEVER_TEXT:
         return Mark.OTHER
+    said = Mark.NAMED if name == "form" else Mark.OPEN
+    # Names of headings and of an article's sections are often made from their titles ("related-work").
+    titled = name == "section" and outer is Mark.TEXT
+    if said is Mark.OPEN and "=" in attributes and name not in ("html", "body") and name not in HEADINGS:
+        names = [n for found in _NAMED.findall(attributes) for n in "".join(found).split()]
+        said = max((_said(n, outer) for n in names if not titled or n.lower() in OTHER_CONTENT | COMMENTS),
+                   key=_STRENGTH.index, default=said)
+    if said is Mark.OTHER:
+        return said
     if name in ARTICLE:
-        return Mark.DOUBTFUL if outer is Mark.NAMED else Mark.TEXT
-    if outer is Mark.NAMED or name in ("html", "body") or name in HEADINGS or "=" not in attributes:
-        return outer
-    names = " ".join("".join(x) for x in _NAMED.findall(attributes)).lower()
-    if not OTHER_CONTENT.isdisjoint(names.split()):
+        return Mark.HELD if outer in (Mark.NAMED, Mark.HELD) else Mark.TEXT
+    return outer if said is Mark.OPEN or outer in (Mark.NAMED, Mark.HELD) else said
+
+
+_STRENGTH = [Mark.OPEN, Mark.DOUBTFUL, Mark.HELD, Mark.NAMED, Mark.OTHER]
+
+
+def _said(name: str, outer: Mark) -> Mark:
+    """What one class, id or role name says."""
+    words = re.sub(r"(?<=[a-z])(?=[A-Z])", "-", name).lower().replace("_", "-").strip("-").split("-")
+    if len(words) > 1 and not STATES.isdisjoint(words):
+        return Mark.OPEN
+    ends = {words[0], words[-1]}
+    if not COMMENTS.isdisjoint(ends):
+        return Mark.OTHER
+    if len(words) > 1 and words[-1] == "sidebar" and outer is not Mark.TEXT:
+        return Mark.HELD  # "right-sidebar" may name the side column or the layout of the whole page
+    if not OTHER_CONTENT.isdisjoint(ends):
         return Mark.NAMED
-    return outer if OTHER_CONTENT.isdisjoint(re.split(r"[\s_-]+", names)) else Mark.DOUBTFUL
+    return Mark.OPEN if OTHER_CONTENT.isdisjoint(words) else Mark.DOUBTFUL
 
 
 def by_rules(block: Block) -> bool | None:
     """Main text or not by densities; None where a block is too short to tell,
     or lies between the limits and nothing casts doubt on it."""
+    if block.mark in (Mark.NAMED, Mark.OTHER, Mark.HELD):
+        return False
     size, words = len(block.text), block.text.lower().split()
+    article = block.mark is Mark.TEXT
     if block.linked > LINKS_HIGH * size:
-        return False
+        return None if article else False
     if size < SHORT:
         return None
     share = sum(w in _STOP for w in words) / len(words)
     if share >= STOP_HIGH:
-        return True
-    return None if not block.doubtful and (share >= STOP_LOW or size < LONG) else False
+        return True if size >= LONG or block.mark is not Mark.DOUBTFUL else None
+    return None if article or block.mark is Mark.OPEN and (share >= STOP_LOW or size < LONG) else False
 
 
 _STOP = frozenset(STOP_WORDS)
@@ -163,11 +212,24 @@ _STOP = frozenset(STOP_WORDS)
 def main_text(page: str | None) -> str:
     """The main blocks of a page, one per line; empty if it has none."""
     found = blocks(page or "")
-    labels = [b.label if b.label is not None else by_rules(b) for b in found]
+    labels = [by_rules(b) for b in found]
+    if True not in labels and any(b.mark is Mark.HELD for b in found):
+        found = [replace(b, mark=Mark.OPEN) if b.mark is Mark.HELD else b for b in found]
+        labels = [by_rules(b) for b in found]
+    linked = _linked_articles(found)
     before = _nearest(found, labels, range(len(found)))
     after = _nearest(found, labels, range(len(found) - 1, -1, -1))
     return "\n".join(b.text for b, label, x, y in zip(found, labels, before, after[::-1])
-                     if (label if label is not None else _inherited(b, x, y)))
+                     if (label if label is not None else _inherited(b, x, y, linked)))
+
+
+def _linked_articles(found: list[Block]) -> set[int]:
+    """The articles that mostly consist of linked text, such as teasers."""
+    plain: dict[int, int] = {}
+    for b in found:
+        if b.mark is Mark.TEXT:
+            plain[b.parent] = plain.get(b.parent, 0) + len(b.text) - 2 * b.linked
+    return {parent for parent, size in plain.items() if size < 0}
 
 
 def _nearest(found: list[Block], labels: list[bool | None], order: range) -> list[tuple]:
@@ -181,8 +243,10 @@ def _nearest(found: list[Block], labels: list[bool | None], order: range) -> lis
     return nearest
 
 
-def _inherited(block: Block, before: tuple, after: tuple) -> bool:
+def _inherited(block: Block, before: tuple, after: tuple, linked: set[int]) -> bool:
     """The label of an open block; neighbours that disagree make it other content."""
+    if block.mark is Mark.TEXT:
+        return True in (before[0], after[0]) or block.parent not in linked
     if block.heading:
         return after[1] is True
     beside = {before[0], after[0]} - {None} or {before[1], after[1]} - {None}

@@ -121,6 +121,43 @@ def test_names_that_hold_a_listed_word_do_not_hide_the_text():
     assert html_text.main_text(f"<article>{story}{links}</article>") == f"Others\n{prose}"
 
 
+PROSE = "This is the story of a house that was on the hill and of the people who lived in it for years. " * 3
+
+
+@pytest.mark.parametrize("other", [
+    "<div class='comment-list'><p>{}</p></div>", "<div class='comment-body'>{}</div>", "<div class='commentList'>{}</div>",
+    "<div class='cookie-banner'>{}</div>", "<div class='site-footer'><p>{}</p></div>", "<div id='newsletter_box'>{}</div>",
+    "<div id='comments'><article>{}</article></div>", "<article class='comment-body'><p>{}</p></article>",
+    "<div class='widget'><article>{}</article></div>", "<div class='right-sidebar'>{}</div>", "<form><p>{}</p></form>",
+    "<article class='card'><a href='/'>{}</a></article>"])
+def test_prose_around_the_story_is_left_out(other):
+    other = other.format("It was the best that I have read of this, and I will be back for more of it. " * 4)
+    for story in (f"<article><p>{PROSE}</p><p>End</p></article>", f"<div><p>{PROSE}</p><p>End</p></div>"):
+        for page in (f"{story}{other}", f"{other}{story}", f"<main>{story}{other}</main>"):
+            assert html_text.main_text(page) == f"{PROSE.strip()}\nEnd"
+
+
+def test_wrappers_named_after_other_content_keep_the_story():
+    for wrapper in ("class='right-sidebar'", "class='content-sidebar-wrap'", "class='no-comments'", "id='with-banner'"):
+        for story in (f"<article><p>{PROSE}</p></article>", f"<p>{PROSE}</p>"):
+            assert html_text.main_text(f"<div {wrapper}>{story}</div>") == PROSE.strip()
+    assert html_text.main_text(f"<form id='page'><article>{PROSE}</article></form>") == PROSE.strip()
+    section = f"<article><section id='related-work'><h2>Others</h2>{PROSE}</section></article>"
+    assert html_text.main_text(section) == f"Others\n{PROSE.strip()}"
+
+
+def test_hidden_elements_end_with_the_element_around_them():
+    page = "<article><div>One <svg><g>x</g></svg>more.<object data=a><p>no</p></div><p>Two.</p><button><div>no</div></button>Three."
+    assert html_text.main_text(page) == "One more.\nTwo.\nThree."
+
+
+def test_a_very_long_page_and_an_empty_table(spark):
+    page = f"<nav>Menu</nav><article>{'<p>One of the lines.</p>' * 100_000}</article>" + "<object>" * 10_000
+    df = spark.createDataFrame([(page,)], "html string")
+    assert html_text.extract_text(df).first().text == "\n".join(["One of the lines."] * 100_000)
+    assert html_text.extract_text(df.limit(0)).count() == 0
+
+
 def test_short_blocks_go_with_their_element_and_headings_with_what_follows():
     """A page that marks no article and leaves out the end of its head."""
     prose = "It was the first of the days that they had for it, and the end of a year as well. " * 2
