@@ -15,6 +15,9 @@ sequences whose lengths are powers of two, which need none either.
 
 from __future__ import annotations
 
+import math
+import zlib
+from bisect import bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -34,6 +37,8 @@ from marketlens.session import fresh_folder
 K1, B = 1.2, 0.75
 SHARD_TOKENS = 1_000_000
 PLACE_TERMS = 6
+TASK_TOKENS = 4_000_000  # about as many ids are packed by one task
+SAMPLED_PLACES = 200  # per task, to cut the order into ranges of equal size
 SLICE_BYTES, TEXT_SLICE_BYTES = 1 << 20, 2 << 20
 STORE_FORMAT = {"compression": "zstd", "parquet.enable.dictionary": "false", "parquet.block.size": str(16 << 20)}
 
@@ -177,22 +182,37 @@ class Packer:
 
 
 def _encoded(df: DataFrame, key: str, text: str, tokenizer: str | None, end_id: int) -> DataFrame:
-    """(key, number, doc_tokens, ids) of every row, stored in a new folder."""
+    """(key, number, ids) of every row, stored in a new folder.
+
+    Each task adds one row without a number: how many documents and tokens it
+    encoded, and how many of the documents hold each id."""
     spark = df.sparkSession
     file = spark.sparkContext.broadcast(TokenizerFile.read(tokenizer))
     source = df.select(F.col(key).alias("key"), F.col(text).alias("text"))
-    schema = StructType([source.schema[0], StructField("number", LongType()), StructField("doc_tokens", LongType()),
-                         StructField("ids", BinaryType())])
+    schema = StructType([StructField("key", source.schema[0].dataType), StructField("number", LongType()),
+                         StructField("ids", BinaryType()), StructField("documents", LongType()),
+                         StructField("tokens", LongType()), StructField("found", ArrayType(LongType()))])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table, number = library_ids(file.value.text), TaskContext.get().partitionId() << 40
+        table, first = library_ids(file.value.text), TaskContext.get().partitionId() << 40
+        documents, tokens, found, key_type = 0, 0, np.zeros(0, np.int64), None
         for batch in batches:
+            key_type = batch.schema.field(0).type
             for part in slices(batch, "text", TEXT_SLICE_BYTES):
                 ids, at = with_end(*table.values(part.column(1)), end_id)
-                numbers = np.arange(number, number + len(part))
-                number += len(part)
+                numbers = np.arange(first + documents, first + documents + len(part))
+                documents, tokens = documents + len(part), tokens + len(ids)
+                more = np.bincount(distinct_ids(ids, at)[1])
+                if len(more) > len(found):
+                    found, more = more, found
+                found[:len(more)] += more
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(0), pa.array(numbers), pa.array(np.diff(at)), id_bytes(ids, at)], names=schema.names)
+                    [part.column(0), pa.array(numbers), id_bytes(ids, at), pa.nulls(len(part), pa.int64()),
+                     pa.nulls(len(part), pa.int64()), pa.nulls(len(part), pa.list_(pa.int64()))], names=schema.names)
+        if documents:
+            yield pa.RecordBatch.from_arrays(
+                [pa.nulls(1, key_type), pa.nulls(1, pa.int64()), pa.nulls(1, pa.binary()), pa.array([documents]),
+                 pa.array([tokens]), pa.array([found], pa.list_(pa.int64()))], names=schema.names)
 
     ship_package(spark)
     path = fresh_folder(spark, "packing")
@@ -218,49 +238,53 @@ def joined(lists: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(lists), np.concatenate([[0], np.cumsum([len(x) for x in lists])])
 
 
-def table_frequencies(encoded: DataFrame) -> Frequencies:
-    """Frequencies of the ids over all documents; there are as many as the
-    tokenizer has ids, whatever the size of the table."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        library_ids.cache_clear()  # all texts are encoded; leaves its memory to the next steps
-        found = np.zeros(0, np.int64)
-        for batch in batches:
-            for part in slices(batch, "ids", SLICE_BYTES):
-                more = np.bincount(distinct_ids(*joined(ids_of(part.column(0))))[1])
-                if len(more) > len(found):
-                    found, more = more, found
-                found[:len(more)] += more
-        held = np.flatnonzero(found)
-        yield pa.RecordBatch.from_arrays([pa.array(held), pa.array(found[held])], names=["id", "found"])
-
-    rows = encoded.select("ids").mapInArrow(run, "id long, found long").groupBy("id").agg(F.sum("found")).collect()
-    documents, tokens = encoded.agg(F.count("*"), F.sum("doc_tokens")).first()
+def table_frequencies(encoded: DataFrame) -> tuple[Frequencies, int]:
+    """Frequencies of the ids over all documents, and the number of tokens.
+    There are as many ids as the tokenizer has, whatever the size of the table."""
+    counts = encoded.where("number is null")
+    rows = counts.select(F.posexplode("found").alias("id", "n")).groupBy("id").agg(F.sum("n")).collect()
+    documents, tokens = counts.agg(F.sum("documents"), F.sum("tokens")).first()
     found = np.zeros(max((r[0] for r in rows), default=0) + 1, np.int64)
     for term, count in rows:
         found[term] = count
-    return Frequencies(documents, (tokens or 0) / max(documents, 1), found)
-
-
-def _placed(encoded: DataFrame, table) -> DataFrame:
-    """(key, ids) sorted over the whole table by ``places``, then by number."""
-    schema = StructType([encoded.schema["key"], encoded.schema["number"], encoded.schema["ids"],
-                         StructField("place", BinaryType())])
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        library_ids.cache_clear()
-        for batch in batches:
-            for part in slices(batch, "ids", SLICE_BYTES):
-                place = places(*joined(ids_of(part.column(2))), table.value)
-                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(place, pa.binary())], names=schema.names)
-
-    placed = encoded.select("key", "number", "ids").mapInArrow(run, schema)
-    return placed.repartitionByRange("place", "number").sortWithinPartitions("place", "number").select("key", "ids")
+    return Frequencies(documents or 0, (tokens or 0) / max(documents or 0, 1), found), tokens or 0
+
+
+def _placed(encoded: DataFrame, table, tokens: int) -> DataFrame:
+    """(key, ids) sorted over the whole table by ``places``, then by number.
+
+    The borders of the tasks' ranges come from a sample of the places, so that
+    the places of all documents are worked out only once."""
+    tasks = min(math.ceil(tokens / TASK_TOKENS), int(encoded.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    documents = encoded.where("number is not null").select("key", "number", "ids")
+    schema = StructType([*documents.schema, StructField("place", BinaryType()), StructField("task", IntegerType())])
+
+    def located(borders: list[tuple[bytes, int]]):
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            library_ids.cache_clear()  # all texts are encoded; leaves its memory to this step
+            for batch in batches:
+                for part in slices(batch, "ids", SLICE_BYTES):
+                    place = places(*joined(ids_of(part.column(2))), table.value)
+                    task = [bisect_right(borders, x) for x in zip(place, part.column(1).to_pylist())]
+                    yield pa.RecordBatch.from_arrays(
+                        [*part.columns, pa.array(place, pa.binary()), pa.array(task, pa.int32())], names=schema.names)
+        return run
+
+    borders = []
+    if tasks > 1:
+        share = min(1.0, SAMPLED_PLACES * tasks / table.value.documents)
+        sample = documents.sample(share, seed=7).mapInArrow(located([]), schema).select("place", "number").collect()
+        sample = sorted((bytes(r.place), r.number) for r in sample)
+        borders = [sample[len(sample) * i // tasks] for i in range(1, tasks)] if sample else []
+    return (documents.mapInArrow(located(borders), schema).repartitionById(max(tasks, 1), "task")
+            .sortWithinPartitions("place", "number").select("key", "ids"))
 
 
 def pack_documents(df: DataFrame, length: int = 2048, key: str = "doc_id", text: str = "text",
                    tokenizer: str | None = None, end_id: int = 1) -> DataFrame:
     """One row per piece of a document: its key, ``start`` in the document,
-    ``length``, ``token_ids``, ``doc_tokens``, ``sequence_id`` and ``offset``.
+    ``length``, ``token_ids``, ``doc_tokens``, ``sequence_id`` and ``offset``,
+    and ``ids_crc32``, the checksum of its ids as unsigned 32-bit integers.
 
     Every id of every whole text, and the ``end_id`` after it, lies in exactly
     one piece; a null or empty text is its end id alone. Rows with equal or
@@ -270,8 +294,9 @@ def pack_documents(df: DataFrame, length: int = 2048, key: str = "doc_id", text:
     if length < 1 or length & (length - 1):
         raise ValueError("length must be a power of two")
     encoded = _encoded(df, key, text, tokenizer, end_id)
-    table = df.sparkSession.sparkContext.broadcast(table_frequencies(encoded))
-    longs = ("start", "length", "doc_tokens", "sequence_id", "offset")
+    frequencies, tokens = table_frequencies(encoded)
+    table = df.sparkSession.sparkContext.broadcast(frequencies)
+    longs = ("start", "length", "doc_tokens", "sequence_id", "offset", "ids_crc32")
     schema = StructType([df.select(key).schema[0], *(StructField(x, LongType()) for x in longs),
                          StructField("token_ids", ArrayType(IntegerType()))])
     arrow_key = None
@@ -280,9 +305,10 @@ def pack_documents(df: DataFrame, length: int = 2048, key: str = "doc_id", text:
         for at in range(0, len(pieces), 2000):
             keys, starts, ids, totals, sequences, offsets = zip(*pieces[at:at + 2000])
             sizes = np.array([len(x) for x in ids])
+            checksums = [zlib.crc32(x.astype("<u4")) for x in ids]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(keys, arrow_key), *(pa.array(np.array(x, np.int64)) for x in
-                                              (starts, sizes, totals, sequences, offsets)),
+                                              (starts, sizes, totals, sequences, offsets, checksums)),
                  int_lists(np.concatenate(ids), np.concatenate([[0], np.cumsum(sizes)]))],
                 names=schema.names)
 
@@ -309,4 +335,4 @@ def pack_documents(df: DataFrame, length: int = 2048, key: str = "doc_id", text:
             yield from rows(pack())
         yield from rows(packer.close())
 
-    return _placed(encoded, table).mapInArrow(run, schema)
+    return _placed(encoded, table, tokens).mapInArrow(run, schema)

@@ -49,7 +49,7 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of every document lies in the training sequences."""
-    return crc32_of_ids(pack_documents(read(spark, data_dir, "documents"))).drop("token_ids").select(
+    return pack_documents(read(spark, data_dir, "documents")).select(
         "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
 
 

@@ -2,6 +2,7 @@
 
 import os
 import re
+import zlib
 from collections import defaultdict
 
 import pytest
@@ -64,12 +65,14 @@ def test_store_keeps_order_and_starts(spark, documents, empty, library, tmp_dir)
     assert token_store.read_tokens(spark, f"{tmp_dir}/none").count() == 0
 
 
-@pytest.mark.parametrize("length", [8, 2048])
-def test_packing_places_every_id_once_without_padding(documents, empty, library, length):
+@pytest.mark.parametrize("length, task_tokens", [(8, 4_000_000), (2048, 4_000_000), (16, 50)])
+def test_packing_places_every_id_once_without_padding(documents, empty, library, length, task_tokens, monkeypatch):
+    monkeypatch.setattr(packing, "TASK_TOKENS", task_tokens)
     ids = {k: v + [1] for k, v in expected(library, documents).items()}
     pieces, sequences = defaultdict(list), defaultdict(list)
     for r in packing.pack_documents(documents.repartition(2), length).collect():
         assert r.token_ids == ids[r.doc_id][r.start:r.start + r.length] and r.doc_tokens == len(ids[r.doc_id])
+        assert r.ids_crc32 == zlib.crc32(b"".join(i.to_bytes(4, "little") for i in r.token_ids))
         pieces[r.doc_id].append((r.start, r.length))
         sequences[r.sequence_id].append((r.offset, r.length))
     for parts, total in [*((pieces[k], len(v)) for k, v in ids.items()), *((s, None) for s in sequences.values())]:
