@@ -2,9 +2,9 @@
 
 Values found by pattern and validated are permuted under a key by a Feistel
 network within their own format: digits stay digits, letters stay letters,
-separators stay where they are, card numbers keep a right check digit, dates
+separators stay where they are, card and account numbers keep right check digits, dates
 and network addresses stay valid. Equal values get equal pseudonyms in every
-document, however a card or phone number is spaced and whichever way a date is
+document, however a card, account or phone number is spaced and whichever way a date is
 written, so links between documents survive. All of it is built from Spark's
 own functions.
 """
@@ -29,6 +29,8 @@ PATTERNS = {
     "phone": r"(?<![\p{L}\p{N}_+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{2,4})[ .-]\d{3,4}[ .-]\d{3,4}" + _END,
     "social": _START + r"\d{3}-\d\d-\d{4}" + _END,
     "secret": _START + r"(?:[0-9a-f]{32,64}|[0-9A-F]{32,64})" + _END,
+    # International account number; after the bank each group has a digit, so no following word joins it.
+    "account": _START + r"[A-Z]{2}\d\d ?[A-Z0-9]{4}(?: ?(?=[A-Z]*\d)[A-Z0-9]{4}){1,6}(?: ?(?=[A-Z]*\d)[A-Z0-9]{1,3})?" + _END,
 }
 # Every such value has one of these characters; most texts have none of them.
 HINT = "[0-9@]"
@@ -105,11 +107,16 @@ def _digits(value: Column) -> Column:
     return F.regexp_replace(value, "[^0-9]", "")
 
 
-def _spaced_like(value: Column, digits: Column) -> Column:
-    """``value`` with its digits replaced, in order, by those of ``digits``."""
+def _compact(value: Column) -> Column:
+    return F.regexp_replace(value, " ", "")
+
+
+def _spaced_like(value: Column, symbols: Column, without_separators=_digits) -> Column:
+    """``value`` with all but its separators replaced, in order, by ``symbols``."""
     def one(i: Column) -> Column:
         own = value.substr(i, F.lit(1))
-        return F.when(own.between("0", "9"), digits.substr(F.length(_digits(value.substr(F.lit(1), i))), F.lit(1))).otherwise(own)
+        return F.when(F.length(without_separators(own)) > 0, symbols.substr(
+            F.length(without_separators(value.substr(F.lit(1), i))), F.lit(1))).otherwise(own)
 
     return F.array_join(F.transform(F.sequence(F.lit(1), F.length(value)), one), "")
 
@@ -125,6 +132,34 @@ def _card(value: Column, key: str) -> Column:
     return F.when(valid, let(let(body, with_check), lambda new: _spaced_like(value, new))).otherwise(value)
 
 
+def _remainder(text: Column) -> Column:
+    """The remainder by 97 of digits and letters, which stand for 10 to 35."""
+    def add(total: Column, i: Column) -> Column:
+        c = F.ascii(text.substr(i, F.lit(1)))
+        return F.pmod(F.when(c < 58, total * 10 + c - 48).otherwise(total * 100 + c - 55), F.lit(97))
+
+    return F.aggregate(F.sequence(F.lit(1), F.length(text)), F.lit(0), add)
+
+
+def _account(value: Column, key: str) -> Column:
+    """Country and length stay. Where the check digits are wrong, a card number
+    after the first four characters is still replaced."""
+    compact = _compact(value)
+    country, own = compact.substr(1, 2), compact.substr(F.lit(5), F.length(compact))
+    valid = _remainder(F.concat(own, compact.substr(1, 4))) == 1
+
+    def with_check(new: Column) -> Column:
+        check = 98 - _remainder(F.concat(new, country, F.lit("00")))
+        return F.concat(country, F.lpad(check.cast("string"), 2, "0"), new)
+
+    rest = F.regexp_replace(value, "^.{4} ?", "")
+    return (F.when(valid, let(let(permuted_text(own, key, "account"), with_check),
+                              lambda new: _spaced_like(value, new, _compact)))
+            .when(rest.rlike(f"^(?:{PATTERNS['card']})$"),
+                  F.concat(value.substr(F.lit(1), F.length(value) - F.length(rest)), _card(rest, key)))
+            .otherwise(value))
+
+
 def _phone(value: Column, key: str) -> Column:
     prefix = F.regexp_extract(value, r"^\+\d{1,3}[ .-]?", 0)
     local = value.substr(F.length(prefix) + 1, F.length(value))
@@ -163,12 +198,13 @@ def pseudonym(value: Column, key: str) -> Column:
             .when(like("card"), _card(value, key))
             .when(like("phone"), _phone(value, key))
             .when(like("social"), permuted_text(value, key, "social"))
-            .otherwise(permuted_text(value, key, "secret", letters=6)))
+            .when(like("secret"), permuted_text(value, key, "secret", letters=6))
+            .otherwise(_account(value, key)))
 
 
 def pseudonymize(df: DataFrame, key: str, text: str = "text", found: str | None = None) -> DataFrame:
     """Replace personal data in the whole text: mail addresses (the name before
-    the @), phone numbers, card and social security numbers, network addresses,
+    the @), phone numbers, card, account (IBAN) and social security numbers, network addresses,
     dates (1984-02-29 or 29/02/1984) and hexadecimal secrets.
 
     ``key`` is secret: who has it can undo the pseudonyms. It becomes part of

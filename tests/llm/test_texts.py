@@ -74,6 +74,31 @@ def test_equal_values_stay_linked_in_every_spelling(spark):
     assert other == "/".join(reversed(iso.split("-"))) != "29/02/1984" and wrong == "30/02/1984"
 
 
+def test_account_numbers_keep_country_and_right_check_digits(spark):
+    """Made-up texts with published example numbers, one with wrong check digits."""
+    def remainder(number):
+        number = number.replace(" ", "")
+        return int("".join(str(int(c, 36)) for c in number[4:] + number[:4])) % 97
+
+    numbers = ["GB82 WEST 1234 5698 7654 32", "GB82WEST12345698765432", "BE68 5390 0754 7034", "DE89370400440532013000"]
+    texts = [*(f"Pay {n} FROM now" for n in numbers), "Pay GB83 WEST 1234 5698 7654 32", "Ref AB12 4111 1111 1111 1111."]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "n int, text string")
+    got = {r.n: r.text for r in pseudonyms.pseudonymize(df, "key").collect()}
+    new = [got[i][4:-9] for i in range(4)]
+    for old, n in zip(numbers, new):
+        assert n != old and n[:2] == old[:2] and remainder(n) == 1
+        assert re.sub("[A-Z]", "A", re.sub(r"\d", "0", n)) == re.sub("[A-Z]", "A", re.sub(r"\d", "0", old))
+    assert new[0].replace(" ", "") == new[1]
+    assert got[4] == texts[4] and got[5][:9] == "Ref AB12 " and got[5] != texts[5]
+
+
+def test_a_very_long_text_is_searched_to_its_end(spark):
+    filler = "some words and 12 numbers " * 100_000
+    df = spark.createDataFrame([(filler + PRIVATE,), (PRIVATE,)], "text string")
+    long, short = (r.text for r in pseudonyms.pseudonymize(df, "key").collect())
+    assert long == filler + short
+
+
 def test_numbers_are_permuted_one_to_one(spark):
     from pyspark.sql import functions as F
 
