@@ -3,12 +3,17 @@
 Layout under the store folder:
 
 * ``raw/<table>/`` holds every merged batch of each raw table, partitioned by
-  ``_batch``; order-keyed tables (orders, items, reviews, payments) are also
-  partitioned by ``_bucket``, a hash bucket of ``order_id``.
+  ``_batch``.
 * ``orders/version=N/`` names the orders that merge N could change, and
   ``sales/version=N/`` holds their joined sales rows.
 * ``versions/`` records the finished merges.
 
+Orders are told apart by ``_order``, a hash of ``order_id``. Everything keyed
+by order is stored in hash buckets of it (as external tables of the session's
+catalog), so picking a merge's orders from all merged rows, and the newest
+rows of each order, shuffles none of the stored rows. Orders that share a hash
+are merged together, which costs a little work and changes no result.
+
 A merge writes its raw rows (replacing those of the same batch), works out
 which orders they can change (their own, those of arriving buyers, those with
 arriving products or category names), and joins the sales rows of just these
@@ -20,6 +25,8 @@ version; the next one takes its number and also covers the orders it named.
 
 from __future__ import annotations
 
+import hashlib
+from functools import reduce
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,15 +34,23 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketlens.config import DEFAULT_CONFIG, CleaningConfig
-from marketlens.operators.enrich import FACT_COLUMNS, build_sales_fact
+from marketlens.operators.enrich import (
+    FACT_COLUMNS,
+    build_sales_fact,
+    filter_categories,
+    key_join,
+    translate_categories,
+)
+from marketlens.session import checkpointed
 from marketlens.sources import fs
 from marketlens.sources.schemas import SCHEMAS, TABLES
 
 ORDER_KEYED = ("shop_orders", "order_items", "order_reviews", "order_payments")
 
 
-def order_bucket(buckets: int, col: str = "order_id"):
-    return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int").alias("_bucket")
+def order_key():
+    """The hash that stands for an order (a missing order id has one too)."""
+    return F.xxhash64("order_id").alias("_order")
 
 
 class IncrementalSalesStore:
@@ -44,18 +59,19 @@ class IncrementalSalesStore:
     def __init__(self, spark: SparkSession, root: str, buckets: int = 64,
                  config: CleaningConfig = DEFAULT_CONFIG, compact_every: int = 32):
         self.spark = spark
-        self.root = root.rstrip("/")
+        self.root = fs.absolute(spark, root).rstrip("/")
         self.buckets = buckets
         self.config = config
         self.compact_every = compact_every
         self._check_settings()
+        self._open_tables()
 
     def _check_settings(self) -> None:
         """Keep the bucket count and the join settings with the store; refuse
         others, as rows merged under different ones would not meet."""
         c = self.config
         path = f"{self.root}/settings"
-        own = (self.buckets, repr((c.categories, c.payment_type_default, c.null_safe_joins)))
+        own = (self.buckets, repr((c.categories, c.payment_type_default, c.null_safe_joins, "hashed orders")))
         if not self._exists(path):
             self.spark.createDataFrame([own], "buckets int, config string").coalesce(1).write.parquet(path)
             return
@@ -65,6 +81,33 @@ class IncrementalSalesStore:
 
     # Paths and reads
 
+    def _open_tables(self) -> None:
+        """Make the stored order-keyed tables known to the session's catalog,
+        which alone can read and write buckets."""
+        stored = {f"raw/{t}": (SCHEMAS[t].fields, "_batch string") for t in ORDER_KEYED}
+        stored |= {"orders": ([], "version long"), "sales": (build_schema().fields, "version long")}
+        store = f"{hashlib.sha1(self.root.encode()).hexdigest()}_{self.buckets}"
+        self._names = {}
+        for folder, (fields, part) in stored.items():
+            name = f"spark_catalog.default.marketlens_{store}_{folder.replace('/', '_')}"
+            columns = "".join(f"{f.name} {f.dataType.simpleString()}, " for f in fields)
+            self.spark.sql(
+                f"CREATE TABLE IF NOT EXISTS {name} ({columns}_order long, {part}) USING parquet "
+                f"OPTIONS (compression 'zstd') PARTITIONED BY ({part.split()[0]}) "
+                f"CLUSTERED BY (_order) INTO {self.buckets} BUCKETS LOCATION {_quoted(f'{self.root}/{folder}')}")
+            self._names[folder] = name
+        self._find_parts()
+
+    def _find_parts(self) -> None:
+        """Take in what other sessions merged."""
+        for folder, name in self._names.items():
+            if self._exists(f"{self.root}/{folder}"):
+                self.spark.sql(f"MSCK REPAIR TABLE {name} SYNC PARTITIONS")
+
+    def _write_part(self, folder: str, part: str, rows: DataFrame, how: str = "OVERWRITE TABLE") -> None:
+        part = part.replace("{", "{{").replace("}", "}}")
+        self.spark.sql(f"INSERT {how} {self._names[folder]} PARTITION ({part}) SELECT * FROM {{rows}}", rows=rows)
+
     def _raw_path(self, table: str) -> str:
         return f"{self.root}/raw/{table}"
 
@@ -73,9 +116,9 @@ class IncrementalSalesStore:
 
     def _raw(self, table: str) -> DataFrame:
         """All merged rows of a raw table (empty before the first merge)."""
-        path = self._raw_path(table)
-        bucket = [T.StructField("_bucket", T.IntegerType())] if table in ORDER_KEYED else []
-        schema = T.StructType(SCHEMAS[table].fields + bucket)
+        if table in ORDER_KEYED:
+            return self.spark.table(self._names[f"raw/{table}"]).drop("_batch")
+        path, schema = self._raw_path(table), SCHEMAS[table]
         if not self._exists(path):
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(path).select(*schema.names)
@@ -101,13 +144,15 @@ class IncrementalSalesStore:
         first, last = self._current_versions()
         if not last:
             return self.spark.createDataFrame([], build_schema())
+        self._find_parts()
         current = F.col("version").between(first, last)
-        rows = self.spark.read.schema(build_schema().add("version", "long")).parquet(f"{self.root}/sales")
-        newest = (self.spark.read.schema("order_id string, _bucket int, version long").parquet(f"{self.root}/orders")
-                  .where(current).groupBy(F.col("order_id").alias("_order")).agg(F.max("version").alias("_newest")))
-        return rows.where(current).join(
-            newest, F.col("order_id").eqNullSafe(F.col("_order")) & (F.col("version") == F.col("_newest")),
-            "left_semi").select(*FACT_COLUMNS)
+        newest = (self.spark.table(self._names["orders"]).where(current)
+                  .groupBy("_order").agg(F.max("version").alias("_newest")))
+        # No row is newer than its order's last merge. Asking for equal
+        # versions would make them a join key and shuffle both sides.
+        rows = self.spark.table(self._names["sales"]).where(current).alias("s")
+        return rows.join(newest.alias("n"), F.expr("s._order = n._order AND s.version >= n._newest"),
+                         "left_semi").select(*FACT_COLUMNS)
 
     # Merging
 
@@ -116,38 +161,49 @@ class IncrementalSalesStore:
 
     def _write_raw(self, batch_id: str, table: str, rows: DataFrame) -> None:
         """Store a batch's rows in place of all those it had before."""
-        writer = rows.select(*SCHEMAS[table].fieldNames())
+        rows = rows.select(*SCHEMAS[table].fieldNames())
         if table in ORDER_KEYED:
-            writer = writer.withColumn("_bucket", order_bucket(self.buckets)).write.partitionBy("_bucket")
+            self._write_part(f"raw/{table}", f"_batch = {_quoted(str(batch_id))}", rows.select("*", order_key()))
         else:
-            writer = writer.write
-        (writer.mode("overwrite").option("partitionOverwriteMode", "static")
-         .parquet(self._batch_path(batch_id, table)))
-
-    def _merged_before(self, batch_id: str, tables) -> dict[str, DataFrame]:
-        """The rows that an earlier merge of the same batch brought."""
-        return {t: self.spark.read.schema(SCHEMAS[t]).parquet(self._batch_path(batch_id, t))
-                for t in tables if self._exists(self._batch_path(batch_id, t))}
-
-    def _affected_orders(self, batch: dict[str, DataFrame]) -> DataFrame:
-        """(order_id, _bucket) of orders whose sales rows the batch can change."""
-        found = self.spark.createDataFrame([], "order_id string")
+            (rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+             .parquet(self._batch_path(batch_id, table)))
+
+    def _column(self, batch_id: str, batch: dict[str, DataFrame], table: str, column: str) -> DataFrame:
+        """A column of a batch's rows and of those that it had before."""
+        path = self._batch_path(batch_id, table)
+        rows = batch[table].select(column)
+        return rows.unionByName(self.spark.read.schema(SCHEMAS[table]).parquet(path).select(column)) if self._exists(path) else rows
+
+    def _orders(self, version: int) -> DataFrame:
+        return self.spark.table(self._names["orders"]).where(F.col("version") == version).select("_order")
+
+    def _name_orders(self, version: int, batch_id: str, batch: dict[str, DataFrame]) -> None:
+        """Add the orders whose sales rows the batch can change to a version."""
+        own = self.spark.createDataFrame([], "_order long")
         for table in ORDER_KEYED:
             if table in batch:
-                found = found.unionByName(batch[table].select("order_id"))
+                before = self.spark.table(self._names[f"raw/{table}"]).where(F.col("_batch") == str(batch_id))
+                own = own.unionByName(batch[table].select(order_key())).unionByName(before.select("_order"))
+        self._write_part("orders", f"version = {version}", own.distinct(), "INTO")
+
+        def others(table):
+            return self._raw(table).join(self._orders(version), "_order", "left_anti")
+
+        found = []
         if "buyers" in batch:
-            found = found.unionByName(self._raw("shop_orders").join(
-                batch["buyers"].select("customer_id"), "customer_id", "left_semi").select("order_id"))
-        products = self.spark.createDataFrame([], "product_id string")
+            buyers = self._column(batch_id, batch, "buyers", "customer_id")
+            found.append(others("shop_orders").join(buyers, "customer_id", "left_semi"))
+        products = []
         if "products" in batch:
-            products = products.unionByName(batch["products"].select("product_id"))
+            products.append(self._column(batch_id, batch, "products", "product_id"))
         if "category_translation" in batch:
-            products = products.unionByName(self._raw("products").join(
-                batch["category_translation"], "product_category_name", "left_semi").select("product_id"))
-        if "products" in batch or "category_translation" in batch:
-            found = found.unionByName(self._raw("order_items").join(products, "product_id", "left_semi")
-                                      .select("order_id"))
-        return found.distinct().select("order_id", order_bucket(self.buckets))
+            names = self._column(batch_id, batch, "category_translation", "product_category_name")
+            products.append(self._raw("products").join(names, "product_category_name", "left_semi").select("product_id"))
+        if products:
+            found.append(others("order_items").join(reduce(DataFrame.unionByName, products), "product_id", "left_semi"))
+        if found:
+            rest = reduce(DataFrame.unionByName, [rows.select("_order") for rows in found])
+            self._write_part("orders", f"version = {version}", rest.distinct(), "INTO")
 
     def merge_batch(self, batch_id: str, batch: dict[str, DataFrame]) -> None:
         """Merge one batch of raw rows (any subset of the seven tables)."""
@@ -156,15 +212,13 @@ class IncrementalSalesStore:
             raise ValueError(f"unknown tables in batch: {sorted(unknown)}")
         first, last = self._current_versions()
         version = last + 1
-        # Orders are only ever added to a version, so what a stopped merge
-        # had already replaced is joined anew as well.
-        orders = f"{self.root}/orders/version={version}"
-        self._affected_orders(self._merged_before(batch_id, batch)).write.mode("append").parquet(orders)
+        self._find_parts()
+        # Orders are named before any row is replaced, and only ever added to
+        # a version, so what a stopped merge had changed is joined anew as well.
+        self._name_orders(version, batch_id, batch)
         for table, rows in batch.items():
             self._write_raw(batch_id, table, rows)
-        self._affected_orders(batch).write.mode("append").parquet(orders)
-        self._join_orders(self.spark.read.schema("order_id string, _bucket int").parquet(orders)).write.mode("overwrite").parquet(
-            f"{self.root}/sales/version={version}")
+        self._write_part("sales", f"version = {version}", self._join_orders(self._orders(version)).select("*", order_key()))
         self._finish(version, str(batch_id))
         if version - first >= self.compact_every:
             self._compact()
@@ -175,26 +229,39 @@ class IncrementalSalesStore:
 
     def _join_orders(self, orders: DataFrame) -> DataFrame:
         """The sales rows of the given orders, from all merged raw rows."""
-        # At most ``buckets`` small integers reach the driver, to prune the scans.
-        buckets = [r["_bucket"] for r in orders.select("_bucket").distinct().collect()]
-        wanted = orders.select(F.col("order_id").alias("_order"))
-        keyed = {t: self._raw(t).where(F.col("_bucket").isin(*buckets)).drop("_bucket").join(
-            wanted, F.col("order_id").eqNullSafe(F.col("_order")), "left_semi") for t in ORDER_KEYED}
-        return build_sales_fact(keyed["order_items"], self._raw("products"), keyed["shop_orders"],
+        products, translation, ns = self._raw("products"), self._raw("category_translation"), self.config.null_safe_joins
+        raw = {t: self._raw(t) for t in ORDER_KEYED}
+        # At most ``buckets`` hashes reach the driver, to prune the scans.
+        few = [r["_order"] for r in orders.limit(self.buckets + 1).collect()]
+        if len(few) <= self.buckets:
+            raw = {t: rows.where(F.col("_order").isin(few)) for t, rows in raw.items()}
+        # Only orders with an item of a chosen category have sales rows, so
+        # the others are left out before whole rows are shuffled.
+        chosen = filter_categories(translate_categories(products, translation, ns), self.config.categories)
+        items = raw["order_items"].select("_order", "product_id").join(orders, "_order", "left_semi")
+        wanted = checkpointed(key_join(items, chosen.select("product_id"), "product_id", "left_semi", ns)
+                              .select("_order").distinct())
+        keyed = {t: rows.join(wanted, "_order", "left_semi").drop("_order") for t, rows in raw.items()}
+        return build_sales_fact(keyed["order_items"], products, keyed["shop_orders"],
                                 self._raw("buyers"), keyed["order_reviews"], keyed["order_payments"],
-                                self._raw("category_translation"), self.config).select(*FACT_COLUMNS)
+                                translation, self.config).select(*FACT_COLUMNS)
 
     def _compact(self) -> None:
         """Write the current table whole, so that reads skip earlier versions."""
         version = self._current_versions()[1] + 1
-        path = f"{self.root}/sales/version={version}"
-        self.read_fact().write.mode("overwrite").parquet(path)
-        (self.spark.read.schema(build_schema()).parquet(path).select("order_id").distinct()
-         .select("order_id", order_bucket(self.buckets))
-         .write.mode("append").parquet(f"{self.root}/orders/version={version}"))
+        part = f"version = {version}"
+        # Nothing is stored under this number yet: what a stopped run left
+        # there was replaced by the merge after it.
+        self._write_part("sales", part, self.read_fact().select("*", order_key()), "INTO")
+        self._write_part("orders", part, self.spark.table(self._names["sales"]).where(part).select("_order").distinct(), "INTO")
         self._finish(version, None)
 
 
+def _quoted(text: str) -> str:
+    """``text`` as a SQL string."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def build_schema():
     """Schema of the 24-column joined sales table."""
     types = {**{f.name: f.dataType for t in TABLES for f in SCHEMAS[t].fields},

@@ -228,3 +228,53 @@ def test_a_first_batch_may_be_empty(spark, tmp_dir):
         "order_items": helpers.table(spark, "order_items", [("o", 1, "p", "s", None, Decimal(3), Decimal(1))]),
         "products": helpers.table(spark, "products", [("p", "perfumery", None, None, None, None)])})
     assert [r.order_id for r in store.read_fact().collect()] == ["o"]
+
+
+def test_stored_sales_are_picked_without_a_shuffle(spark, sf001, tmp_dir):
+    """With broadcasts off, as for large tables."""
+    from marketlens.plans.incremental import IncrementalSalesStore
+    from marketlens.sources.tables import TABLES, load_table
+
+    keys = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold")
+    before = {k: spark.conf.get(k, None) for k in keys}
+    try:
+        for k in keys:
+            spark.conf.set(k, "-1")
+        store = IncrementalSalesStore(spark, f"{tmp_dir}/store", buckets=4)
+        store.merge_batch("all", {t: load_table(spark, sf001, t) for t in TABLES})
+        assert "Exchange" not in plan_text(store.read_fact())
+        reviews = store._raw("order_reviews").join(store._orders(1), "_order", "left_semi")
+        assert "Exchange" not in plan_text(reviews)
+        assert store.read_fact().count() == queries.build_sales_fact(spark, sf001).count()
+    finally:
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+
+
+def test_another_session_continues_a_store(spark, tmp_dir):
+    """Made-up rows, one item without an order id; the second opening finds
+    the stored files but no tables in its catalog."""
+    from decimal import Decimal
+
+    from marketlens.plans.incremental import IncrementalSalesStore
+    from tests import helpers
+
+    def item(order):
+        return (order, 1, "p", "s", None, Decimal(3), Decimal(1))
+
+    store = IncrementalSalesStore(spark, f"{tmp_dir}/store's", buckets=2)
+    store.merge_batch("it's {1}", {
+        "order_items": helpers.table(spark, "order_items", [item("a"), item("b"), item(None)]),
+        "products": helpers.table(spark, "products", [("p", "perfumery", None, None, None, None)])})
+    for name in store._names.values():
+        spark.sql(f"DROP TABLE {name}")
+    store = IncrementalSalesStore(spark, f"{tmp_dir}/store's", buckets=2)
+    assert sorted(str(r.order_id) for r in store.read_fact().collect()) == ["None", "a", "b"]
+    store.merge_batch("2", {"order_payments": helpers.table(spark, "order_payments", [("a", 1, "voucher", 2, Decimal(4))])})
+    assert sorted((str(r.order_id), r.payment_type) for r in store.read_fact().collect()) == [
+        ("None", None), ("a", "voucher"), ("b", None)]
+    store.merge_batch("it's {1}", {"order_items": helpers.table(spark, "order_items", [item("b")])})
+    assert [r.order_id for r in store.read_fact().collect()] == ["b"]
